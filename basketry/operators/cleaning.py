@@ -138,14 +138,18 @@ def clean_products(raw_products: DataFrame, category_map: DataFrame, seed: int =
 # ------------------------------------------------------------------- orders
 
 
-def fill_city_state(orders: DataFrame) -> DataFrame:
+def fill_city_state(orders: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Cross-fill city and state from the commonest pairs.
 
     Maps come from rows holding both: each city's commonest state and each
     state's commonest city (ties: smallest).  Both maps are built before any
-    fill; state is filled first, then city.
+    fill; state is filled first, then city.  ``history`` adds (city, state)
+    rows seen earlier (an incremental load passes the orders already loaded).
     """
-    both = orders.where(F.col("city").isNotNull() & F.col("state").isNotNull())
+    both = orders.select("city", "state")
+    if history is not None:
+        both = both.unionByName(history.select("city", "state"))
+    both = both.where(F.col("city").isNotNull() & F.col("state").isNotNull())
     state_of_city = mode_by(both, ["city"], "state", "_state_of_city")
     city_of_state = mode_by(both, ["state"], "city", "_city_of_state")
     o = fill_from_lookup(
@@ -170,25 +174,26 @@ def fill_order_defaults(orders: DataFrame) -> DataFrame:
     """payment -> 'Other'; city and state both missing -> 'unknown'; status -> 'Nonupdated'."""
     both_missing = F.col("city").isNull() & F.col("state").isNull()
     return (
-        orders.withColumn("payment_method", F.coalesce(F.col("payment_method"), F.lit("Other")))
-        .withColumn("city", F.when(both_missing, F.lit("unknown")).otherwise(F.col("city")))
-        .withColumn("state", F.when(both_missing, F.lit("unknown")).otherwise(F.col("state")))
+        orders.withColumn("_no_place", both_missing)
+        .withColumn("payment_method", F.coalesce(F.col("payment_method"), F.lit("Other")))
+        .withColumn("city", F.when(F.col("_no_place"), F.lit("unknown")).otherwise(F.col("city")))
+        .withColumn("state", F.when(F.col("_no_place"), F.lit("unknown")).otherwise(F.col("state")))
         .withColumn("order_status", F.coalesce(F.col("order_status"), F.lit("Nonupdated")))
+        .drop("_no_place")
     )
 
 
-def clean_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def clean_orders(raw_orders: DataFrame, raw_customers: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One clean row per order_id.
 
     Earliest-loaded row survives.  (1) A missing city takes the city of the
     customer's earliest raw customer row.  (2) City and state cross-fill
     from the commonest pairs.  (3) Defaults for payment, location and
-    status.  order_ts becomes text ``yyyy-MM-dd HH:mm``.
+    status.  order_ts becomes text ``yyyy-MM-dd HH:mm``.  ``history``
+    (clean orders loaded earlier) also feeds the city/state maps.
     """
     o = first_loaded(raw_orders, ["order_id"]).drop("loaded_at")
-    home = first_loaded(raw_customers.select("customer_id", "city", "loaded_at"), ["customer_id"]).select(
-        "customer_id", F.col("city").alias("_home_city")
-    )
+    home = first_loaded(raw_customers, ["customer_id"]).select("customer_id", F.col("city").alias("_home_city"))
     o = fill_from_lookup(
         o,
         F.col("city").isNull() & F.col("customer_id").isNotNull(),
@@ -197,7 +202,7 @@ def clean_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
         "city",
         "_home_city",
     )
-    o = fill_city_state(o)
+    o = fill_city_state(o, history)
     o = fill_order_defaults(o)
     o = o.withColumn("order_ts", F.date_format("order_ts", "yyyy-MM-dd HH:mm"))
     return _conform(o, schemas.CLEAN_ORDERS)

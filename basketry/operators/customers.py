@@ -389,8 +389,9 @@ def cohort_matrix(retention: DataFrame) -> DataFrame:
 def retention_summary(retention: DataFrame) -> DataFrame:
     """Per month_number: mean and sample std (2 places), min and max of retention."""
     r = F.col("retention_rate").cast("double")
+    exact_mean = F.sum("retention_rate") / F.count("retention_rate")
     return retention.groupBy("month_number").agg(
-        F.round(F.avg(r), 2).alias("mean_rate"),
+        F.round(exact_mean, 2).cast("double").alias("mean_rate"),
         F.round(F.nanvl(F.stddev_samp(r), F.lit(None).cast("double")), 2).alias("std_rate"),
         F.min(r).alias("min_rate"),
         F.max(r).alias("max_rate"),

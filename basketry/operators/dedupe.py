@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def row_tiebreak(df: DataFrame) -> Column:
-    """A deterministic tie-breaker from the whole row (for 'ties: any' rules)."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def row_tiebreak(df: DataFrame, skip: Sequence[str] = ()) -> list[Column]:
+    """Deterministic tie-breakers for 'ties: any' rules: every other column, ascending, nulls last."""
+    return [F.col(c).asc_nulls_last() for c in df.columns if c not in skip]
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,8 +25,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 
 def first_loaded(df: DataFrame, keys: Sequence[str], *then: Column) -> DataFrame:
-    """Earliest ``loaded_at`` per key; further ties by ``then`` or the whole row."""
-    order = [F.col("loaded_at").asc_nulls_last(), *then, row_tiebreak(df)]
+    """Earliest ``loaded_at`` per key; further ties by ``then``, then by the other columns."""
+    order = [F.col("loaded_at").asc_nulls_last(), *then, *row_tiebreak(df, ["loaded_at", *keys])]
     return keep_first(df, keys, order)
 
 
