@@ -19,6 +19,7 @@ from basketry import schemas
 from basketry.functions.columns import money_text_to_decimal, title_case
 from basketry.operators.dedupe import fill_from_lookup, first_loaded, mode_by
 from basketry.operators.imputation import balanced_impute, with_range_label
+from basketry.session import materialize
 
 AGE_BINS = 30
 MRP_BINS = 30
@@ -62,7 +63,17 @@ def fill_customer_names(customers: DataFrame) -> DataFrame:
     )
 
 
-def clean_customers(raw_customers: DataFrame, raw_orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def first_customers(raw_customers: DataFrame) -> DataFrame:
+    """The earliest-loaded raw row of each customer, written once and read back."""
+    return materialize(first_loaded(raw_customers, ["customer_id"]), "customers-first")
+
+
+def clean_customers(
+    raw_customers: DataFrame,
+    raw_orders: DataFrame,
+    seed: int = DEFAULT_SEED,
+    earliest: DataFrame | None = None,
+) -> DataFrame:
     """One clean row per customer_id.
 
     The earliest-loaded raw row survives.  Missing names and gender follow
@@ -70,15 +81,16 @@ def clean_customers(raw_customers: DataFrame, raw_orders: DataFrame, seed: int =
     non-null city of that customer's raw orders (ties: smallest), else
     'unknown'.  Missing ages are drawn so that the 30 equal-width age bins
     between the smallest and largest known age fill towards equal counts;
-    ``age_range`` labels the right-closed bin of the age.
+    ``age_range`` labels the right-closed bin of the age.  ``earliest`` is
+    :func:`first_customers` of the same input when already computed.
     """
-    c = first_loaded(raw_customers, ["customer_id"]).drop("loaded_at")
+    c = (earliest if earliest is not None else first_customers(raw_customers)).drop("loaded_at")
     c = fill_customer_names(c)
     order_city = mode_by(raw_orders.select("customer_id", "city"), ["customer_id"], "city", "_order_city")
     c = fill_from_lookup(c, F.col("city").isNull(), order_city, ["customer_id"], "city", "_order_city")
     c = c.withColumn("city", F.coalesce(F.col("city"), F.lit("unknown")))
     # Several passes follow (bounds, bin counts, ranking); materialise once.
-    c = c.checkpoint(eager=True)
+    c = materialize(c, "customers-filled")
     bounds = c.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).first()
     if bounds["lo"] is None:
         c = c.withColumn("age_range", F.lit(None).cast("string"))
@@ -129,7 +141,7 @@ def clean_products(raw_products: DataFrame, category_map: DataFrame, seed: int =
         "brand", F.coalesce(F.col("brand"), F.lit("other"))
     )
     edges = linspace_edges(MRP_LOW, MRP_HIGH, MRP_BINS)
-    p = p.checkpoint(eager=True)
+    p = materialize(p, "products-filled")
     p = balanced_impute(p, "mrp", ["product_id"], edges, seed, schemas.MONEY)
     p = with_range_label(p, "mrp", edges, "mrp_range")
     return _conform(p, schemas.CLEAN_PRODUCTS)
@@ -183,7 +195,12 @@ def fill_order_defaults(orders: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw_orders: DataFrame, raw_customers: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def clean_orders(
+    raw_orders: DataFrame,
+    raw_customers: DataFrame,
+    history: DataFrame | None = None,
+    earliest_customers: DataFrame | None = None,
+) -> DataFrame:
     """One clean row per order_id.
 
     Earliest-loaded row survives.  (1) A missing city takes the city of the
@@ -192,8 +209,10 @@ def clean_orders(raw_orders: DataFrame, raw_customers: DataFrame, history: DataF
     status.  order_ts becomes text ``yyyy-MM-dd HH:mm``.  ``history``
     (clean orders loaded earlier) also feeds the city/state maps.
     """
-    o = first_loaded(raw_orders, ["order_id"]).drop("loaded_at")
-    home = first_loaded(raw_customers, ["customer_id"]).select("customer_id", F.col("city").alias("_home_city"))
+    # The survivors feed several fills; write them once instead of recomputing.
+    o = materialize(first_loaded(raw_orders, ["order_id"]).drop("loaded_at"), "orders-first")
+    earliest = earliest_customers if earliest_customers is not None else first_loaded(raw_customers, ["customer_id"])
+    home = earliest.select("customer_id", F.col("city").alias("_home_city"))
     o = fill_from_lookup(
         o,
         F.col("city").isNull() & F.col("customer_id").isNotNull(),

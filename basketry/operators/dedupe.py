@@ -30,6 +30,14 @@ def first_loaded(df: DataFrame, keys: Sequence[str], *then: Column) -> DataFrame
     return keep_first(df, keys, order)
 
 
+BROADCAST_MAX_ROWS = 500_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting past the limit)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def fill_from_lookup(
     df: DataFrame,
     needs: Column,
@@ -37,19 +45,25 @@ def fill_from_lookup(
     on: Sequence[str],
     target: str,
     value: str,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Set ``target`` to ``lookup.value`` (matched on ``on``) where ``needs`` holds.
 
-    Only the rows that need a value go through the join; the rest bypass it.
-    That keeps the shuffle small when few rows are missing, and keeps hot keys
-    of the complete rows (a guest account, a gift-wrap product) out of it.
-    Rows without a match keep their current value.
+    A lookup of at most ``max_broadcast_rows`` rows is broadcast and joined
+    without moving ``df``.  A larger one is joined only by the rows that need
+    a value, while the rest bypass the join: the shuffle stays small when few
+    rows are missing, and hot keys of the complete rows (a guest account, a
+    gift-wrap product) stay out of it.  Rows without a match keep their value.
     """
     columns = df.columns
+    right = lookup.select(*on, F.col(value).alias("_fill"))
+    if fits_broadcast(right, max_broadcast_rows):
+        joined = df.join(F.broadcast(right), list(on), "left")
+        use = F.coalesce(needs, F.lit(False)) & F.col("_fill").isNotNull()
+        return joined.withColumn(target, F.when(use, F.col("_fill")).otherwise(F.col(target))).select(*columns)
     marked = df.withColumn("_needs", F.coalesce(needs, F.lit(False)))
     done = marked.where(~F.col("_needs")).drop("_needs")
     todo = marked.where(F.col("_needs")).drop("_needs")
-    right = lookup.select(*on, F.col(value).alias("_fill"))
     filled = todo.join(right, list(on), "left").withColumn(target, F.coalesce(F.col("_fill"), F.col(target)))
     return done.unionByName(filled.select(*columns))
 

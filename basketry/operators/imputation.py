@@ -86,7 +86,7 @@ def balanced_impute(
     quotas, _leftover = bin_quotas(counts, total, missing)
 
     todo = df.where(F.col(value).isNull()).withColumn("_h", uniform(seed, *[F.col(k) for k in keys]))
-    ranked = global_order(todo, [("_h", True), *[(k, True) for k in keys]], position="_pos")
+    ranked = global_order(todo, [("_h", True), *[(k, True) for k in keys]], position="_pos", n=missing)
     cumulative = []
     running = 0
     for q in quotas:

@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import materialize
+
 ROWS_PER_BUCKET = 2_000_000
 SAMPLE_PER_BUCKET = 40
 
@@ -69,7 +71,8 @@ def global_order(
     running: dict[str, str] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     seed: int = 17,
-    materialize: bool = True,
+    materialize_input: bool = True,
+    n: int | None = None,
 ) -> DataFrame:
     """Attach the 1-based ``position`` of each row within its ``by`` group.
 
@@ -78,14 +81,17 @@ def global_order(
     column names to columns whose running sum, in that order and including
     the row itself, is attached as well.  ``by`` is meant for a handful of
     large groups; for many small groups use a partitioned window instead.
+    ``n`` is the row count when the caller knows it (saves one pass).
     """
     running = dict(running or {})
-    if materialize:
-        df = df.checkpoint(eager=True)
-    n = df.count()
+    if n is None:
+        n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     keys = [(c, True) for c in by] + list(order)
     if buckets > 1:
+        if materialize_input:
+            # Sampling, bucket statistics and the ranking itself each read the input.
+            df = materialize(df, "ranked-input")
         fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
         sample = (
             df.select(*[c for c, _ in keys])
@@ -199,13 +205,13 @@ def previous_in_group(
     group in the bucket before (a group's rows in consecutive buckets are
     consecutive in the order).  ``order`` must make rows unique within a group.
     """
-    df = df.checkpoint(eager=True)
     n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     sort_exprs = _sort_exprs(order)
     if buckets == 1:
         w = Window.partitionBy(*by).orderBy(*sort_exprs)
         return df.withColumn(output, F.lag(value).over(w))
+    df = materialize(df, "lag-input")
     keys = [(c, True) for c in by] + list(order)
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
     sample = (

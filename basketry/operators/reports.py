@@ -350,19 +350,23 @@ def filtered_revenue_report(
     )
 
 
-def approx_daily_active_customers(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct buyers and orders per day and per month (HyperLogLog++).
+def approx_daily_active_customers(fact: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct buyers and orders per day and per month.
 
-    Sketches merge map-side, so the shuffle carries one small sketch per
-    partition and period instead of the ids.
+    Uses mergeable HyperLogLog sketches (Apache DataSketches, ``lg_config_k``
+    = 16: about 0.4 % standard error).  Sketches start as exact lists for
+    small groups and merge map-side, so the shuffle carries one small sketch
+    per partition and period instead of the ids.
     """
+
+    def estimate(col: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
+
     day = fact.groupBy(F.lit("day").alias("grain"), F.col("order_date").alias("period")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("active_customers"),
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
+        estimate("customer_id").alias("active_customers"), estimate("order_id").alias("orders")
     )
     month = fact.groupBy(F.lit("month").alias("grain"), F.trunc("order_date", "month").alias("period")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("active_customers"),
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
+        estimate("customer_id").alias("active_customers"), estimate("order_id").alias("orders")
     )
     return day.unionByName(month)
 

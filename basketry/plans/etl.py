@@ -32,10 +32,11 @@ DIM_NAMES = ["dim_customers", "dim_products", "dim_location", "dim_payment", "di
 
 def clean_all(raw: RawTables, seed: int = cleaning.DEFAULT_SEED) -> dict[str, DataFrame]:
     """The four clean tables of one set of raw extracts (lazy where possible)."""
+    earliest = cleaning.first_customers(raw.customers)
     return {
-        "customers": cleaning.clean_customers(raw.customers, raw.orders, seed),
+        "customers": cleaning.clean_customers(raw.customers, raw.orders, seed, earliest=earliest),
         "products": cleaning.clean_products(raw.products, raw.category_map, seed),
-        "orders": cleaning.clean_orders(raw.orders, raw.customers),
+        "orders": cleaning.clean_orders(raw.orders, raw.customers, earliest_customers=earliest),
         "order_items": cleaning.clean_order_items(raw.order_items),
     }
 

@@ -120,7 +120,8 @@ def dedupe_raw_lines_job(spark: SparkSession, input_dir: str) -> DataFrame:
 def drop_orphan_lines_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean lines whose product and order both exist."""
     c = clean_for(spark, input_dir)
-    return warehouse.drop_orphan_lines(c["order_items"], c["products"], c["orders"])
+    kept = warehouse.drop_orphan_lines(c["order_items"], c["products"], c["orders"])
+    return kept.select(*schemas.CLEAN_ORDER_ITEMS.fieldNames())
 
 
 def flat_order_lines_job(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app_name: str = "basketry") -> SparkSession:
@@ -59,3 +59,15 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     if "://" not in root:
         root = root.replace("file:", "", 1) if root.startswith("file:") else root
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the work root and return a DataFrame reading it.
+
+    Cuts the lineage in one pass (an eager RDD checkpoint computes its input
+    twice) and keeps columnar storage, so later scans prune columns.  The
+    folder is shared storage on a cluster, so a lost executor loses nothing.
+    """
+    path = new_folder(df.sparkSession, prefix)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry import schemas
 from basketry.operators import cleaning, warehouse
 from basketry.operators.dedupe import first_loaded
+from basketry.session import materialize
 from basketry.sources.tables import write_table
 
 ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
@@ -107,7 +108,7 @@ class IncrementalOrderLoader:
         first = first_loaded(raw, ["order_id"])
         if seen is not None:
             first = first.join(seen.select("order_id"), "order_id", "left_anti")
-        first = first.checkpoint(eager=True)
+        first = materialize(first, "arrived-orders")
         clean = cleaning.clean_orders(first, customers, history=seen)
         existing = _read_or_none(spark, self.orders_path)
         if existing is not None:
@@ -125,8 +126,8 @@ class IncrementalOrderLoader:
             last = earlier.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 arrived = arrived.unionByName(earlier.where(F.col("batch_id") == last).drop("batch_id"))
-        candidates = first_loaded(arrived, ["order_id", "product_id"], F.col("order_item_id").asc()).checkpoint(
-            eager=True
+        candidates = materialize(
+            first_loaded(arrived, ["order_id", "product_id"], F.col("order_item_id").asc()), "arrived-lines"
         )
         lines = cleaning.clean_order_items(candidates)
         orders = spark.read.parquet(self.orders_path)
