@@ -116,8 +116,13 @@ def bin_labels(edges: Sequence[float]) -> list[str]:
 
 
 def label_of_bin(bin_col: ColumnOrName, labels: Sequence[str]) -> Column:
-    """Map a 1-based bin index to its label (null index gives null)."""
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), _col(bin_col))
+    """Map a 1-based bin index to its label (null index gives null).
+
+    The null test is explicit: ``element_at`` over a CASE expression that
+    yields null returned the last element in this Spark version.
+    """
+    idx = _col(bin_col)
+    return F.when(idx.isNotNull(), F.element_at(F.array(*[F.lit(s) for s in labels]), idx))
 
 
 def strip_tags(c: ColumnOrName) -> Column:

@@ -102,8 +102,9 @@ def balanced_impute(
     lo_arr = F.array(*[F.lit(float(e)) for e in edges[:-1]])
     hi_arr = F.array(*[F.lit(float(e)) for e in edges[1:]])
     u = uniform(seed + 1, *[F.col(k) for k in keys])
-    lo = F.coalesce(F.element_at(lo_arr, F.col("_slot")), F.lit(float(edges[0])))
-    hi = F.coalesce(F.element_at(hi_arr, F.col("_slot")), F.lit(float(edges[-1])))
+    slot = F.col("_slot")
+    lo = F.when(slot.isNotNull(), F.element_at(lo_arr, slot)).otherwise(F.lit(float(edges[0])))
+    hi = F.when(slot.isNotNull(), F.element_at(hi_arr, slot)).otherwise(F.lit(float(edges[-1])))
     draw = lo + u * (hi - lo)
     draw = F.round(draw, 0) if integral else F.round(draw, 2)
     imputed = (

@@ -432,6 +432,11 @@ def customer_orders_lookup_job(spark: SparkSession, input_dir: str, customer_id:
 # ------------------------------------------------------------------ customers
 
 
+def customer_rollup_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per customer: first and last order date, orders, lines, net and order value."""
+    return customers.customer_rollup(_fact(spark, input_dir))
+
+
 def clv_extremes_job(spark: SparkSession, input_dir: str, n: int = 5) -> DataFrame:
     """Highest and lowest lifetime net revenue customers."""
     return customers.clv_extremes(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), n)
