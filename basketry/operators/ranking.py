@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.session import materialize
 
@@ -146,44 +147,53 @@ def exact_quantiles(
     For n non-null values sorted ascending, quantile p is
     ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])`` with
     ``h = p * (n - 1)`` (0-based).  Values are ranked with
-    :func:`global_order`, so no task ever holds a whole group.  Returns one
-    row per ``by`` group (one row of nulls for empty input without ``by``),
-    with one double column per probability, named by ``names``.
+    :func:`global_order`, so no task holds a whole group; only the two
+    order positions around each quantile reach the driver (``2 x groups x
+    probabilities`` rows), where they are interpolated.  Returns a small
+    DataFrame: one row per ``by`` group (one row of nulls for empty input
+    without ``by``), one double column per probability, named by ``names``.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
+    spark = df.sparkSession
     base = df.select(
         *by,
         F.col(value).cast("double").alias("_v"),
         F.xxhash64(*[F.col(c) for c in df.columns]).alias("_t"),
     ).where(F.col("_v").isNotNull())
-    ranked = global_order(base, [("_v", True), ("_t", True)], by=by, position="_pos", rows_per_bucket=rows_per_bucket)
-    counts = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    prob_array = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])
-    targets = (
-        counts.select(*by, "_n", F.explode(prob_array).alias("_q"))
-        .select(*by, F.col("_q._i").alias("_i"), (F.col("_q._p") * (F.col("_n") - 1)).alias("_h"))
-        .select(
-            *by,
-            "_i",
-            (F.floor("_h") + 1).cast("long").alias("_lo"),
-            (F.ceil("_h") + 1).cast("long").alias("_hi"),
-            (F.col("_h") - F.floor("_h")).alias("_frac"),
-        )
-    )
-    wanted = targets.select(*by, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    # One row per (group, probability, side): bounded by the number of groups.
-    hits = ranked.join(F.broadcast(wanted), [*by, "_pos"], "inner").select(*by, "_pos", "_v")
-    lo = hits.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = hits.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    solved = (
-        targets.join(lo, [*by, "_lo"], "inner")
-        .join(hi, [*by, "_hi"], "inner")
-        .select(*by, "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_qv"))
-    )
-    cols = [F.max(F.when(F.col("_i") == i, F.col("_qv"))).alias(nm) for i, nm in enumerate(names)]
-    if by:
-        return solved.groupBy(*by).agg(*cols)
-    return solved.groupBy().agg(*cols)
+    # One row per group: the caller promises few groups.
+    groups = [g for g in base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect() if g["_n"] > 0]
+    by_fields = [f for f in base.schema.fields if f.name in by]
+    out_schema = T.StructType(by_fields + [T.StructField(nm, T.DoubleType()) for nm in names])
+    if not groups:
+        rows = [] if by else [tuple([None] * len(names))]
+        return spark.createDataFrame(rows, out_schema)
+    total = sum(g["_n"] for g in groups)
+    plan: dict[tuple, list[tuple[int, int, float]]] = {}
+    wanted = set()
+    for g in groups:
+        key = tuple(g[c] for c in by)
+        spots = []
+        for p in probs:
+            h = float(p) * (g["_n"] - 1)
+            lo = math.floor(h)
+            hi = math.ceil(h)
+            spots.append((lo + 1, hi + 1, h - lo))
+            wanted.update({key + (lo + 1,), key + (hi + 1,)})
+        plan[key] = spots
+    ranked = global_order(base, [("_v", True), ("_t", True)], by=by, position="_pos", rows_per_bucket=rows_per_bucket, n=total)
+    wanted_schema = T.StructType(by_fields + [T.StructField("_pos", T.LongType())])
+    # Bounded by 2 x groups x probabilities rows.
+    wanted_df = spark.createDataFrame(sorted(wanted, key=repr), wanted_schema)
+    hits = ranked.join(F.broadcast(wanted_df), [*by, "_pos"], "inner").select(*by, "_pos", "_v").collect()
+    found = {tuple(r[c] for c in by) + (r["_pos"],): r["_v"] for r in hits}
+    rows = []
+    for key, spots in plan.items():
+        values = []
+        for lo, hi, frac in spots:
+            v_lo, v_hi = found[key + (lo,)], found[key + (hi,)]
+            values.append(v_lo + frac * (v_hi - v_lo))
+        rows.append(key + tuple(values))
+    return spark.createDataFrame(rows, out_schema)
 
 
 def previous_in_group(

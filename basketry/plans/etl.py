@@ -8,6 +8,8 @@ survive executor loss) and Parquet pushdown applies.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -30,17 +32,37 @@ RAW_OF_CLEAN = {
 DIM_NAMES = ["dim_customers", "dim_products", "dim_location", "dim_payment", "dim_status", "dim_time"]
 
 
-def clean_all(raw: RawTables, seed: int = cleaning.DEFAULT_SEED) -> dict[str, DataFrame]:
-    """The four clean tables of one set of raw extracts (lazy where possible)."""
+PARALLEL_JOBS = 4
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = PARALLEL_JOBS) -> dict[str, object]:
+    """Run independent Spark actions from a few driver threads.
+
+    Each task submits its own jobs; the scheduler interleaves them, so small
+    tables do not wait for one another.  Results are returned by name and
+    the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def clean_builders(raw: RawTables, seed: int = cleaning.DEFAULT_SEED) -> dict[str, Callable[[], DataFrame]]:
+    """One builder per clean table; customers and orders share the earliest customer rows."""
     earliest = cleaning.first_customers(raw.customers)
     return {
-        "customers": cleaning.clean_customers(raw.customers, raw.orders, seed, earliest=earliest),
-        "products": cleaning.clean_products(raw.products, raw.category_map, seed),
-        "orders": cleaning.clean_orders(raw.orders, raw.customers, earliest_customers=earliest),
-        "order_items": cleaning.clean_order_items(raw.order_items),
+        "customers": lambda: cleaning.clean_customers(raw.customers, raw.orders, seed, earliest=earliest),
+        "products": lambda: cleaning.clean_products(raw.products, raw.category_map, seed),
+        "orders": lambda: cleaning.clean_orders(raw.orders, raw.customers, earliest_customers=earliest),
+        "order_items": lambda: cleaning.clean_order_items(raw.order_items),
     }
 
 
+def clean_all(raw: RawTables, seed: int = cleaning.DEFAULT_SEED) -> dict[str, DataFrame]:
+    """The four clean tables of one set of raw extracts (lazy where possible)."""
+    return {name: build() for name, build in clean_builders(raw, seed).items()}
+
+
 def clean_raw_extracts(spark: SparkSession, raw: RawTables, target: str, seed: int = cleaning.DEFAULT_SEED) -> DataFrame:
     """Clean the four raw extracts and write them as tables under ``target``.
 
@@ -49,10 +71,16 @@ def clean_raw_extracts(spark: SparkSession, raw: RawTables, target: str, seed: i
     after cleaning (``target/_missing_after``).  Returns one row per clean
     table with its row count and the row count of its raw input.
     """
-    write_table(profiling.null_counts(raw.named()), os.path.join(target, "_missing_before"))
-    clean = clean_all(raw, seed)
-    for name in CLEAN_NAMES:
-        write_table(clean[name], os.path.join(target, f"{name}.parquet"))
+    builders = clean_builders(raw, seed)
+
+    def build_and_write(name: str) -> Callable[[], None]:
+        return lambda: write_table(builders[name](), os.path.join(target, f"{name}.parquet"))
+
+    tasks = {name: build_and_write(name) for name in CLEAN_NAMES}
+    tasks["_missing_before"] = lambda: write_table(
+        profiling.null_counts(raw.named()), os.path.join(target, "_missing_before")
+    )
+    run_concurrently(tasks)
     written = read_clean(spark, target)
     write_table(profiling.null_counts(written), os.path.join(target, "_missing_after"))
     raw_named = raw.named()
@@ -142,9 +170,6 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     are registered and the post-load checks written to ``root/_checks``.
     """
     staged = staging_frames(clean)
-    for name in CLEAN_NAMES:
-        write_table(staged[name], os.path.join(root, "staging", f"{name}.parquet"))
-
     loaders = {
         "dim_customers": lambda ex: warehouse.load_dim_customers(clean["customers"], ex),
         "dim_products": lambda ex: warehouse.load_dim_products(clean["products"], ex),
@@ -153,10 +178,17 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
         "dim_status": lambda ex: warehouse.load_dim_status(clean["orders"], ex),
         "dim_time": lambda ex: warehouse.load_dim_time(clean["orders"], ex),
     }
-    for name in DIM_NAMES:
+
+    def load_dim(name: str) -> Callable[[], None]:
         path = os.path.join(root, name)
-        existing = _read_existing(spark, path)
-        write_table(loaders[name](existing), path, mode="append")
+        return lambda: write_table(loaders[name](_read_existing(spark, path)), path, mode="append")
+
+    def stage(name: str) -> Callable[[], None]:
+        return lambda: write_table(staged[name], os.path.join(root, "staging", f"{name}.parquet"))
+
+    tasks = {name: load_dim(name) for name in DIM_NAMES}
+    tasks.update({f"staging_{name}": stage(name) for name in CLEAN_NAMES})
+    run_concurrently(tasks)
 
     fact_path = os.path.join(root, "fact_orders")
     candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
