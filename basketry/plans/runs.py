@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from basketry.functions.columns import strip_tags
 from basketry.plans import jobs
 from basketry.session import new_folder
+from basketry.sources.tables import read_csv_table, write_csv
 
 ReportFn = Callable[[SparkSession, str], DataFrame]
 
@@ -71,18 +72,26 @@ REPORTS: dict[str, ReportFn] = {
 }
 
 
-def run_all_reports(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
-    """Compute every named report and write each to ``target/<name>`` (Parquet).
+def run_all_reports(spark: SparkSession, input_dir: str, target: str, fmt: str = "parquet") -> DataFrame:
+    """Compute every named report and write each to ``target/<name>``.
 
-    Returns one row per report: report_name, rows (of the written result)
-    and path.
+    ``fmt`` is 'parquet' or 'csv' (with a header).  Returns one row per
+    report: report_name, rows (of the written result) and path.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     parts = []
     for name, fn in REPORTS.items():
         path = os.path.join(target, name)
-        fn(spark, input_dir).write.mode("overwrite").parquet(path)
+        result = fn(spark, input_dir)
+        if fmt == "csv":
+            write_csv(result, path)
+            written = read_csv_table(spark, path, result.schema)
+        else:
+            result.write.mode("overwrite").parquet(path)
+            written = spark.read.parquet(path)
         parts.append(
-            spark.read.parquet(path)
+            written
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("report_name"), "rows", F.lit(path).alias("path"))
         )

@@ -83,9 +83,64 @@ def read_clean_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+# Text is kept byte for byte: no trimming on write or read.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "dateFormat": "yyyy-MM-dd",
+    "emptyValue": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a result as CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a table as CSV with a header, replacing earlier output.
+
+    Nulls are written as empty fields and an empty string as ``""``, so a
+    reader with the same options tells them apart.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV table with a header and a declared schema (no inference).
+
+    Unparseable fields become null rather than failing the whole read.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+
+
+def read_raw_csv(spark: SparkSession, folder: str) -> RawTables:
+    """Read the raw extracts delivered as CSV folders (``<name>.csv``) with declared schemas."""
+
+    def read(name: str, schema: T.StructType) -> DataFrame:
+        return read_csv_table(spark, os.path.join(folder, f"{name}.csv"), schema)
+
+    scen = os.path.join(folder, "scenarios.csv")
+    return RawTables(
+        customers=read("raw_customers", schemas.RAW_CUSTOMERS),
+        products=read("raw_products", schemas.RAW_PRODUCTS),
+        orders=read("raw_orders", schemas.RAW_ORDERS),
+        order_items=read("raw_order_items", schemas.RAW_ORDER_ITEMS),
+        category_map=read("category_map", schemas.CATEGORY_MAP),
+        scenarios=read("scenarios", schemas.SCENARIOS) if os.path.exists(scen) else None,
+    )
+
+
+def write_clean_csv(tables: dict[str, DataFrame], folder: str) -> None:
+    """Export clean tables as CSV folders ``<folder>/<name>.csv``."""
+    for name, df in tables.items():
+        write_csv(df, os.path.join(folder, f"{name}.csv"))
+
+
+def read_clean_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read clean tables exported by :func:`write_clean_csv` with their declared schemas."""
+    return {
+        name: read_csv_table(spark, os.path.join(folder, f"{name}.csv"), schema)
+        for name, schema in schemas.CLEAN_TABLES.items()
+    }
 
 
 def read_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
