@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry import schemas
 from basketry.operators import cleaning, warehouse
-from basketry.operators.dedupe import first_loaded
+from basketry.operators.dedupe import first_loaded, fits_broadcast
 from basketry.session import materialize
 from basketry.sources.tables import write_table
 
@@ -105,14 +105,9 @@ class IncrementalOrderLoader:
     def _load_orders(self, spark: SparkSession, batch: DataFrame, customers: DataFrame) -> None:
         raw = batch.where(F.col("kind") == "order").select("order.*")
         seen = _read_or_none(spark, self.seen_path)
-        first = first_loaded(raw, ["order_id"])
-        if seen is not None:
-            first = first.join(seen.select("order_id"), "order_id", "left_anti")
-        first = materialize(first, "arrived-orders")
+        first = materialize(warehouse.new_keys(first_loaded(raw, ["order_id"]), seen, ["order_id"]), "arrived-orders")
         clean = cleaning.clean_orders(first, customers, history=seen)
-        existing = _read_or_none(spark, self.orders_path)
-        if existing is not None:
-            clean = clean.join(existing.select("order_id"), "order_id", "left_anti")
+        clean = warehouse.new_keys(clean, _read_or_none(spark, self.orders_path), ["order_id"])
         write_table(clean, self.orders_path, mode="append")
         write_table(first, self.seen_path, mode="append")
 
@@ -130,7 +125,13 @@ class IncrementalOrderLoader:
             first_loaded(arrived, ["order_id", "product_id"], F.col("order_item_id").asc()), "arrived-lines"
         )
         lines = cleaning.clean_order_items(candidates)
-        orders = spark.read.parquet(self.orders_path)
+        # Only the loaded orders that these lines refer to (a broadcast semi join when small).
+        wanted = candidates.select("order_id").distinct()
+        all_orders = spark.read.parquet(self.orders_path)
+        if fits_broadcast(wanted, warehouse.NEW_KEYS_BROADCAST_ROWS):
+            orders = all_orders.join(F.broadcast(wanted), "order_id", "left_semi")
+        else:
+            orders = all_orders
         known_products = products.select("product_id").distinct()
         known_customers = customers.select("customer_id").distinct()
         fact = warehouse.build_fact(lines, orders, known_products, known_customers)
