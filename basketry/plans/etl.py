@@ -186,19 +186,22 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     def stage(name: str) -> Callable[[], None]:
         return lambda: write_table(staged[name], os.path.join(root, "staging", f"{name}.parquet"))
 
-    tasks = {name: load_dim(name) for name in DIM_NAMES}
+    fact_path = os.path.join(root, "fact_orders")
+
+    def load_fact() -> None:
+        candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
+        write_table(
+            warehouse.new_fact_rows(candidates, _read_existing(spark, fact_path)),
+            fact_path,
+            partition_by=[schemas.FACT_PARTITION_COLUMN],
+            mode="append",
+        )
+
+    # The fact is built from the clean tables, not from the dimensions, so all load together.
+    tasks = {"fact_orders": load_fact}
+    tasks.update({name: load_dim(name) for name in DIM_NAMES})
     tasks.update({f"staging_{name}": stage(name) for name in CLEAN_NAMES})
     run_concurrently(tasks)
-
-    fact_path = os.path.join(root, "fact_orders")
-    candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
-    existing_fact = _read_existing(spark, fact_path)
-    write_table(
-        warehouse.new_fact_rows(candidates, existing_fact),
-        fact_path,
-        partition_by=[schemas.FACT_PARTITION_COLUMN],
-        mode="append",
-    )
     wh = open_warehouse(spark, root, clean)
     register_views(wh)
     write_table(warehouse.post_load_checks(wh.fact_rows, wh.dims), os.path.join(root, "_checks"))

@@ -235,8 +235,8 @@ def describe_categorical_job(spark: SparkSession, input_dir: str, table: str = "
     return profiling.describe_categorical(raw_for(spark, input_dir).named()[table])
 
 
-def correlation_matrix_job(spark: SparkSession, input_dir: str, table: str = "raw_order_items") -> DataFrame:
-    """Pairwise correlation of the numeric columns of one raw extract (default: lines)."""
+def correlation_matrix_job(spark: SparkSession, input_dir: str, table: str = "raw_orders") -> DataFrame:
+    """Pairwise correlation of the numeric columns of one raw extract (default: the order headers)."""
     return profiling.correlation_matrix(raw_for(spark, input_dir).named()[table])
 
 

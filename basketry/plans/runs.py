@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.columns import strip_tags
 from basketry.plans import jobs
+from basketry.plans.etl import run_concurrently
 from basketry.session import new_folder
 from basketry.sources.tables import read_csv_table, write_csv
 
@@ -80,21 +81,28 @@ def run_all_reports(spark: SparkSession, input_dir: str, target: str, fmt: str =
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError("fmt must be 'parquet' or 'csv'")
-    parts = []
-    for name, fn in REPORTS.items():
-        path = os.path.join(target, name)
-        result = fn(spark, input_dir)
-        if fmt == "csv":
-            write_csv(result, path)
-            written = read_csv_table(spark, path, result.schema)
-        else:
+
+    def write_one(name: str) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            path = os.path.join(target, name)
+            result = REPORTS[name](spark, input_dir)
+            if fmt == "csv":
+                write_csv(result, path)
+                return read_csv_table(spark, path, result.schema)
             result.write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path)
-        parts.append(
-            written
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("report_name"), "rows", F.lit(path).alias("path"))
-        )
+            return spark.read.parquet(path)
+
+        return run
+
+    # The warehouse is built once before the reports run side by side.
+    jobs.warehouse_for(spark, input_dir)
+    written = run_concurrently({name: write_one(name) for name in REPORTS})
+    parts = [
+        written[name]
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report_name"), "rows", F.lit(os.path.join(target, name)).alias("path"))
+        for name in REPORTS
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -24,6 +24,7 @@ def local_session(cores: int | str = "*", app_name: str = "basketry") -> SparkSe
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
         .config("spark.driver.memory", "8g")
     )
     return builder.getOrCreate()
