@@ -253,7 +253,7 @@ def parse_line_money(items: DataFrame) -> DataFrame:
 
 def dedupe_raw_lines(raw_items: DataFrame) -> DataFrame:
     """One raw line per (order_id, product_id): earliest loaded, then smallest line id."""
-    return first_loaded(raw_items, ["order_id", "product_id"], F.col("order_item_id").asc())
+    return first_loaded(raw_items, ["order_id", "product_id"], "order_item_id")
 
 
 def clean_order_items(raw_items: DataFrame) -> DataFrame:

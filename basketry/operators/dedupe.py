@@ -4,30 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_tiebreak(df: DataFrame, skip: Sequence[str] = ()) -> list[Column]:
-    """Deterministic tie-breakers for 'ties: any' rules: every other column, ascending, nulls last."""
-    return [F.col(c).asc_nulls_last() for c in df.columns if c not in skip]
-
-
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` (nulls count as one value): the first by ``order``.
 
+    ``order`` lists column names, each ascending with nulls last.
     ``dropDuplicates`` would keep an arbitrary row; here the survivor is fixed
-    by an explicit order, so reruns and recomputed tasks agree.  The shuffle
-    is on the key, which never holds more than the copies of one record.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    by an explicit order, so reruns and recomputed tasks agree.
 
-
-def first_loaded(df: DataFrame, keys: Sequence[str], *then: Column) -> DataFrame:
+    Written as an aggregation (``min_by`` over an ordering struct) rather than
+    a window: the partial aggregation keeps one row per key in every map
+    task, so even a record copied into a large share of all rows is reduced
+    before the shuffle instead of landing whole on one task.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    # (is_null, value) pairs sort nulls last under the natural struct order.
+    ranking = F.struct(
+        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(order)]
+    )
+    row = F.struct(*[F.col(c) for c in rest])
+    first = df.groupBy(*keys).agg(F.min_by(row, ranking).alias("_first"))
+    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def first_loaded(df: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:
     """Earliest ``loaded_at`` per key; further ties by ``then``, then by the other columns."""
-    order = [F.col("loaded_at").asc_nulls_last(), *then, *row_tiebreak(df, ["loaded_at", *keys])]
-    return keep_first(df, keys, order)
+    tail = [c for c in df.columns if c not in {"loaded_at", *keys, *then}]
+    return keep_first(df, keys, ["loaded_at", *then, *tail])
 
 
 BROADCAST_MAX_ROWS = 500_000

@@ -122,7 +122,7 @@ class IncrementalOrderLoader:
             if last is not None:
                 arrived = arrived.unionByName(earlier.where(F.col("batch_id") == last).drop("batch_id"))
         candidates = materialize(
-            first_loaded(arrived, ["order_id", "product_id"], F.col("order_item_id").asc()), "arrived-lines"
+            first_loaded(arrived, ["order_id", "product_id"], "order_item_id"), "arrived-lines"
         )
         lines = cleaning.clean_order_items(candidates)
         # Only the loaded orders that these lines refer to (a broadcast semi join when small).
