@@ -380,3 +380,50 @@ def customer_orders_lookup(fact: DataFrame, customers: DataFrame, customer_id: i
     return rows.join(names, "customer_id", "left").select(
         "order_id", "product_id", "order_date", "net_amount", "total_amount", "full_name"
     )
+
+
+def revenue_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (category, year_month): net revenue, line-weighted order value and distinct orders.
+
+    The trend behind category charts.  Sums are combined per (product,
+    month) before the dimension join, so hot products are reduced map-side.
+    """
+    month = F.date_format("order_date", "yyyy-MM").alias("year_month")
+    per = fact.groupBy("product_id", month).agg(
+        F.sum("net_amount").alias("_net"), F.sum("total_amount").alias("_value")
+    )
+    joined = join_dimension(per, products.select("product_id", "category"), ["product_id"])
+    sums = joined.groupBy("category", "year_month").agg(
+        F.sum("_net").cast("decimal(20,2)").alias("net_revenue"),
+        F.sum("_value").cast("decimal(20,2)").alias("order_value"),
+    )
+    # Distinct orders cross products, so they are counted from the lines themselves.
+    lines = join_dimension(
+        fact.select("product_id", "order_id", month), products.select("product_id", "category"), ["product_id"]
+    )
+    orders = lines.groupBy("category", "year_month").agg(F.count_distinct("order_id").alias("orders"))
+    return sums.join(orders, ["category", "year_month"], "inner").select(
+        "category", "year_month", "net_revenue", "order_value", "orders"
+    )
+
+
+def late_line_arrivals(raw_orders: DataFrame, raw_items: DataFrame, hours: int = 36) -> DataFrame:
+    """Per load day of the lines: lines that arrived more than ``hours`` after their order.
+
+    Uses the first arrival of each order (earliest ``loaded_at``) and every
+    raw line row; a late line lands in a later load than its order, which
+    moves revenue between daily reports.  Columns: load_day, lines, late_lines,
+    late_share (percent, 2 places), max_delay_hours.
+    """
+    order_time = raw_orders.groupBy("order_id").agg(F.min("order_ts").alias("_ts"))
+    lines = raw_items.select("order_id", "loaded_at").join(order_time, "order_id", "left")
+    delay = (F.col("loaded_at").cast("double") - F.col("_ts").cast("double")) / 3600.0
+    return (
+        lines.groupBy(F.to_date("loaded_at").alias("load_day"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(delay > hours).alias("late_lines"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+        .select("load_day", "lines", "late_lines", pct("late_lines", "lines").alias("late_share"), "max_delay_hours")
+    )

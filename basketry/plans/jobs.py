@@ -415,6 +415,17 @@ def filtered_revenue_report_job(
     )
 
 
+def revenue_by_category_month_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Net revenue, order value and orders per category and month."""
+    return reports.revenue_by_category_month(_fact(spark, input_dir), _dim(spark, input_dir, "dim_products"))
+
+
+def late_line_arrivals_job(spark: SparkSession, input_dir: str, hours: int = 36) -> DataFrame:
+    """Order lines per load day that arrived more than 36 hours after their order."""
+    raw = raw_for(spark, input_dir)
+    return reports.late_line_arrivals(raw.orders, raw.order_items, hours)
+
+
 def approx_daily_active_customers_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate distinct buyers and orders per day and month."""
     return reports.approx_daily_active_customers(_fact(spark, input_dir))
