@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import pct, period_start, round_money
 from basketry.operators.ranking import exact_quantiles
 
-BROADCAST_MAX_ROWS = 5_000_000
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def join_dimension(

@@ -190,8 +190,11 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
     def load_fact() -> None:
         candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
+        new_rows = warehouse.new_fact_rows(candidates, _read_existing(spark, fact_path))
+        # Group rows by month before writing, in pieces of the advisory size, so each
+        # month gets a few well-sized files rather than one small file per task.
         write_table(
-            warehouse.new_fact_rows(candidates, _read_existing(spark, fact_path)),
+            new_rows.hint("rebalance", schemas.FACT_PARTITION_COLUMN),
             fact_path,
             partition_by=[schemas.FACT_PARTITION_COLUMN],
             mode="append",

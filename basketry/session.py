@@ -72,3 +72,26 @@ def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
     path = new_folder(df.sparkSession, prefix)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def recommended_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (at least two waves of tasks) and adaptive execution coalesces them to
+    the same advisory size; scans split files at that size; skewed join
+    partitions above five times the median are split.
+    """
+    by_size = -(-max(input_bytes, 1) // partition_bytes)
+    shuffle = max(2 * total_cores, by_size)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -136,7 +136,9 @@ class IncrementalOrderLoader:
         known_customers = customers.select("customer_id").distinct()
         fact = warehouse.build_fact(lines, orders, known_products, known_customers)
         write_table(
-            warehouse.new_fact_rows(fact, _read_or_none(spark, self.fact_path)),
+            warehouse.new_fact_rows(fact, _read_or_none(spark, self.fact_path)).hint(
+                "rebalance", schemas.FACT_PARTITION_COLUMN
+            ),
             self.fact_path,
             partition_by=[schemas.FACT_PARTITION_COLUMN],
             mode="append",
