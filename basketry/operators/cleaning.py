@@ -223,7 +223,9 @@ def clean_orders(
     )
     o = fill_city_state(o, history)
     o = fill_order_defaults(o)
-    o = o.withColumn("order_ts", F.date_format("order_ts", "yyyy-MM-dd HH:mm"))
+    # Render the instant as UTC wall-clock time whatever the session time zone.
+    utc_wall_clock = F.to_utc_timestamp("order_ts", F.current_timezone())
+    o = o.withColumn("order_ts", F.date_format(utc_wall_clock, "yyyy-MM-dd HH:mm"))
     return _conform(o, schemas.CLEAN_ORDERS)
 
 

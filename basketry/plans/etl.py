@@ -106,7 +106,9 @@ def read_clean(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def staging_frames(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean tables conformed to the staging schemas (order_ts back to a timestamp)."""
     out = dict(clean)
-    out["orders"] = clean["orders"].withColumn("order_ts", F.to_timestamp("order_ts", "yyyy-MM-dd HH:mm")).select(
+    # The text is UTC wall-clock time; read it back as that instant in any session time zone.
+    instant = F.from_utc_timestamp(F.to_timestamp("order_ts", "yyyy-MM-dd HH:mm"), F.current_timezone())
+    out["orders"] = clean["orders"].withColumn("order_ts", instant).select(
         [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STAGING_ORDERS.fields]
     )
     return out
