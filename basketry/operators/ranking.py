@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from basketry.session import materialize
 
+# Rows one task sorts for a global order; the bucket count grows with the input.
 ROWS_PER_BUCKET = 2_000_000
 SAMPLE_PER_BUCKET = 40
 
@@ -70,7 +71,7 @@ def global_order(
     by: Sequence[str] = (),
     position: str = "position",
     running: dict[str, str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     seed: int = 17,
     materialize_input: bool = True,
     n: int | None = None,
@@ -85,6 +86,7 @@ def global_order(
     ``n`` is the row count when the caller knows it (saves one pass).
     """
     running = dict(running or {})
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     if n is None:
         n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
@@ -140,7 +142,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as ``numpy.quantile``).
 
@@ -154,6 +156,7 @@ def exact_quantiles(
     without ``by``), one double column per probability, named by ``names``.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     spark = df.sparkSession
     base = df.select(
         *by,
@@ -202,7 +205,7 @@ def previous_in_group(
     order: Sequence[tuple[str, bool]],
     value: str,
     output: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     seed: int = 29,
 ) -> DataFrame:
     """``lag(value)`` within each ``by`` group, safe for very large groups.
@@ -215,6 +218,7 @@ def previous_in_group(
     group in the bucket before (a group's rows in consecutive buckets are
     consecutive in the order).  ``order`` must make rows unique within a group.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     sort_exprs = _sort_exprs(order)
