@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.operators import cleaning, profiling, warehouse
@@ -227,7 +226,3 @@ def build_from_raw(spark: SparkSession, raw: RawTables, root: str, seed: int = c
     clean_raw_extracts(spark, raw, clean_folder, seed).collect()
     clean = read_clean(spark, clean_folder)
     return load_warehouse(spark, clean, os.path.join(root, "warehouse"))
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +20,7 @@ from basketry import schemas
 
 
 def _path(folder: str, name: str) -> str:
-    candidate = os.path.join(folder, f"{name}.parquet")
-    return candidate
+    return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
@@ -51,13 +51,11 @@ class RawTables:
 
 def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
     """Read the raw extracts of ``folder`` with their declared schemas."""
-    scen_path = _path(folder, "scenarios")
-    scenarios = None
-    if os.path.exists(scen_path) or "://" in folder:
-        try:
-            scenarios = read_table(spark, folder, "scenarios", schemas.SCENARIOS)
-        except Exception:  # the scenario table is optional input
-            scenarios = None
+    try:
+        scenarios = read_table(spark, folder, "scenarios", schemas.SCENARIOS)
+    except AnalysisException:
+        # The what-if scenario table is optional input.
+        scenarios = None
     return RawTables(
         customers=read_table(spark, folder, "raw_customers", schemas.RAW_CUSTOMERS),
         products=read_table(spark, folder, "raw_products", schemas.RAW_PRODUCTS),
