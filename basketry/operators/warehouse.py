@@ -50,13 +50,13 @@ def new_keys(
 
 
 def load_dim_customers(clean_customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Customer dimension rows to append: clean customers whose id is new."""
-    return new_keys(clean_customers.select(*DIM_CUSTOMER_COLUMNS).distinct(), existing, ["customer_id"])
+    """Customer dimension rows to append: clean customers (one row per id) whose id is new."""
+    return new_keys(clean_customers.select(*DIM_CUSTOMER_COLUMNS), existing, ["customer_id"])
 
 
 def load_dim_products(clean_products: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Product dimension rows to append: clean products whose id is new."""
-    return new_keys(clean_products.select(*DIM_PRODUCT_COLUMNS).distinct(), existing, ["product_id"])
+    """Product dimension rows to append: clean products (one row per id) whose id is new."""
+    return new_keys(clean_products.select(*DIM_PRODUCT_COLUMNS), existing, ["product_id"])
 
 
 def with_surrogate_ids(
