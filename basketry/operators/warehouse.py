@@ -235,9 +235,13 @@ def schema_catalog(spark: SparkSession, tables: dict[str, DataFrame], fact_name:
         ),
     )
     fact = tables[fact_name]
-    span = fact.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date")).select(
-        F.lit(fact_name).alias("table_name"), F.lit("order_date").alias("column_name"), "min_date", "max_date"
-    )
-    return meta.join(F.broadcast(span), ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "data_type", "position", "min_date", "max_date"
+    span = fact.agg(F.struct(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))).scalar()
+    is_date = (F.col("table_name") == fact_name) & (F.col("column_name") == "order_date")
+    return meta.select(
+        "table_name",
+        "column_name",
+        "data_type",
+        "position",
+        F.when(is_date, span.getField("lo")).alias("min_date"),
+        F.when(is_date, span.getField("hi")).alias("max_date"),
     )
