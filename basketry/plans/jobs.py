@@ -23,6 +23,7 @@ from basketry.session import new_folder
 from basketry.sources.tables import RawTables, read_raw_tables, write_table
 
 _LOCK = threading.Lock()
+_KEY_LOCKS: dict[tuple[str, str, str], threading.Lock] = {}
 _BUILT: dict[tuple[str, str], etl.Warehouse] = {}
 _CLEANED: dict[tuple[str, str], dict[str, DataFrame]] = {}
 
@@ -33,6 +34,12 @@ def _key(spark: SparkSession, input_dir: str) -> tuple[str, str]:
     return (spark.sparkContext.applicationId, os.path.abspath(input_dir))
 
 
+def _lock_for(kind: str, key: tuple[str, str]) -> threading.Lock:
+    """One lock per (kind, input): a second caller waits for the first build."""
+    with _LOCK:
+        return _KEY_LOCKS.setdefault((kind, *key), threading.Lock())
+
+
 def raw_for(spark: SparkSession, input_dir: str) -> RawTables:
     return read_raw_tables(spark, input_dir)
 
@@ -40,32 +47,20 @@ def raw_for(spark: SparkSession, input_dir: str) -> RawTables:
 def clean_for(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """The clean tables of ``input_dir``, written once per session and read back."""
     key = _key(spark, input_dir)
-    with _LOCK:
+    with _lock_for("clean", key):
         if key not in _CLEANED:
-            if key in _BUILT:
-                _CLEANED[key] = _BUILT[key].clean
-            else:
-                folder = new_folder(spark, "clean")
-                etl.clean_raw_extracts(spark, raw_for(spark, input_dir), folder).collect()
-                _CLEANED[key] = etl.read_clean(spark, folder)
+            folder = new_folder(spark, "clean")
+            etl.clean_raw_extracts(spark, raw_for(spark, input_dir), folder).collect()
+            _CLEANED[key] = etl.read_clean(spark, folder)
         return _CLEANED[key]
 
 
 def warehouse_for(spark: SparkSession, input_dir: str) -> etl.Warehouse:
     """The warehouse loaded from ``input_dir`` in this session (built on first use)."""
     key = _key(spark, input_dir)
-    with _LOCK:
+    with _lock_for("warehouse", key):
         if key not in _BUILT:
-            clean = None
-            if key in _CLEANED:
-                clean = _CLEANED[key]
-        else:
-            return _BUILT[key]
-    if clean is None:
-        clean = clean_for(spark, input_dir)
-    wh = etl.load_warehouse(spark, clean, new_folder(spark, "warehouse"))
-    with _LOCK:
-        _BUILT.setdefault(key, wh)
+            _BUILT[key] = etl.load_warehouse(spark, clean_for(spark, input_dir), new_folder(spark, "warehouse"))
         return _BUILT[key]
 
 
