@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.functions.columns import money_text_to_decimal, title_case
-from basketry.operators.dedupe import fill_from_lookup, first_loaded, mode_by
+from basketry.operators.dedupe import commonest_partner, fill_from_lookup, first_loaded, fits_broadcast, mode_by
 from basketry.operators.imputation import balanced_impute, with_range_label
 from basketry.session import materialize
 
@@ -86,7 +86,13 @@ def clean_customers(
     """
     c = (earliest if earliest is not None else first_customers(raw_customers)).drop("loaded_at")
     c = fill_customer_names(c)
-    order_city = mode_by(raw_orders.select("customer_id", "city"), ["customer_id"], "city", "_order_city")
+    # Only the orders of customers without a city matter; filter them before aggregating
+    # when those customers are few enough to broadcast their ids.
+    needy = materialize(c.where(F.col("city").isNull()).select("customer_id"), "customers-without-city")
+    orders_for = raw_orders.select("customer_id", "city")
+    if fits_broadcast(needy):
+        orders_for = orders_for.join(F.broadcast(needy), "customer_id", "left_semi")
+    order_city = mode_by(orders_for, ["customer_id"], "city", "_order_city")
     c = fill_from_lookup(c, F.col("city").isNull(), order_city, ["customer_id"], "city", "_order_city")
     c = c.withColumn("city", F.coalesce(F.col("city"), F.lit("unknown")))
     # Several passes follow (bounds, bin counts, ranking); materialise once.
@@ -162,8 +168,10 @@ def fill_city_state(orders: DataFrame, history: DataFrame | None = None) -> Data
     if history is not None:
         both = both.unionByName(history.select("city", "state"))
     both = both.where(F.col("city").isNotNull() & F.col("state").isNotNull())
-    state_of_city = mode_by(both, ["city"], "state", "_state_of_city")
-    city_of_state = mode_by(both, ["state"], "city", "_city_of_state")
+    # One pass over the orders: counts per distinct (city, state) pair feed both maps.
+    pairs = materialize(both.groupBy("city", "state").agg(F.count(F.lit(1)).alias("n")), "city-state-pairs")
+    state_of_city = commonest_partner(pairs, "city", "state", "n", "_state_of_city")
+    city_of_state = commonest_partner(pairs, "state", "city", "n", "_city_of_state")
     o = fill_from_lookup(
         orders,
         F.col("state").isNull() & F.col("city").isNotNull(),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import materialize
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` (nulls count as one value): the first by ``order``.
@@ -63,7 +65,9 @@ def fill_from_lookup(
     gift-wrap product) stay out of it.  Rows without a match keep their value.
     """
     columns = df.columns
-    right = lookup.select(*on, F.col(value).alias("_fill"))
+    # Written once: the size check then reads file metadata and the join reads the files,
+    # instead of computing the lookup (often an aggregation over a large table) twice.
+    right = materialize(lookup.select(*on, F.col(value).alias("_fill")), "lookup")
     if fits_broadcast(right, max_broadcast_rows):
         joined = df.join(F.broadcast(right), list(on), "left")
         use = F.coalesce(needs, F.lit(False)) & F.col("_fill").isNotNull()
@@ -75,6 +79,12 @@ def fill_from_lookup(
     return done.unionByName(filled.select(*columns))
 
 
+def commonest_partner(pairs: DataFrame, key: str, partner: str, count: str, alias: str) -> DataFrame:
+    """From (key, partner, count) rows: each key's partner with the largest count (ties: smallest)."""
+    ranking = F.struct((-F.col(count)).alias("neg"), F.col(partner).alias("v"))
+    return pairs.groupBy(key).agg(F.min_by(F.col(partner), ranking).alias(alias))
+
+
 def mode_by(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
     """Commonest non-null ``value`` per ``keys``; ties go to the smallest value.
 
