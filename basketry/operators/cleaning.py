@@ -17,7 +17,14 @@ from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.functions.columns import money_text_to_decimal, title_case
-from basketry.operators.dedupe import commonest_partner, fill_from_lookup, first_loaded, fits_broadcast, mode_by
+from basketry.operators.dedupe import (
+    broadcast_if_small,
+    commonest_partner,
+    fill_from_lookup,
+    first_loaded,
+    fits_broadcast,
+    mode_by,
+)
 from basketry.operators.imputation import balanced_impute, with_range_label
 from basketry.session import materialize
 
@@ -114,9 +121,10 @@ def standardize_category(products: DataFrame, category_map: DataFrame) -> DataFr
     """category := the mapped category of the raw sub_category, else 'Other'.
 
     The match is exact and case-sensitive.  The map is a small reference
-    table; adaptive execution broadcasts it once its size is known.
+    table, broadcast after its size is checked.
     """
     mapping = category_map.select(F.col("sub_category").alias("_sub"), F.col("category").alias("_mapped"))
+    mapping = broadcast_if_small(mapping)
     joined = products.join(mapping, products["sub_category"] == mapping["_sub"], "left")
     return joined.withColumn("category", F.coalesce(F.col("_mapped"), F.lit("Other"))).drop("_sub", "_mapped")
 

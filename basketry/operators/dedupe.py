@@ -47,6 +47,11 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def fill_from_lookup(
     df: DataFrame,
     needs: Column,
