@@ -109,7 +109,10 @@ def describe_numeric(df: DataFrame) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"])
+    # The long form is a cheap projection of a scan: recompute it rather than write it.
+    quarts = exact_quantiles(
+        long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"], materialize_input=False
+    )
     meta = _positions(df).select("column_name", "position")
     return (
         meta.join(stats, "column_name", "left")

@@ -84,15 +84,22 @@ def global_order(
     the row itself, is attached as well.  ``by`` is meant for a handful of
     large groups; for many small groups use a partitioned window instead.
     ``n`` is the row count when the caller knows it (saves one pass).
+    ``materialize_input`` writes the input once before it is read several
+    times; turn it off when the input is cheap to recompute (a plain scan).
     """
     running = dict(running or {})
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    written = False
     if n is None:
+        if materialize_input:
+            # Counting and ranking both read the input: compute it once.
+            df = materialize(df, "ranked-input")
+            written = True
         n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     keys = [(c, True) for c in by] + list(order)
     if buckets > 1:
-        if materialize_input:
+        if materialize_input and not written:
             # Sampling, bucket statistics and the ranking itself each read the input.
             df = materialize(df, "ranked-input")
         fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
@@ -143,6 +150,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
     rows_per_bucket: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as ``numpy.quantile``).
 
@@ -163,6 +171,9 @@ def exact_quantiles(
         F.col(value).cast("double").alias("_v"),
         F.xxhash64(*[F.col(c) for c in df.columns]).alias("_t"),
     ).where(F.col("_v").isNotNull())
+    if materialize_input:
+        # Group counts and the ranking both read the values: compute them once.
+        base = materialize(base, "quantile-input")
     # One row per group: the caller promises few groups.
     groups = [g for g in base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect() if g["_n"] > 0]
     by_fields = [f for f in base.schema.fields if f.name in by]
@@ -183,7 +194,15 @@ def exact_quantiles(
             spots.append((lo + 1, hi + 1, h - lo))
             wanted.update({key + (lo + 1,), key + (hi + 1,)})
         plan[key] = spots
-    ranked = global_order(base, [("_v", True), ("_t", True)], by=by, position="_pos", rows_per_bucket=rows_per_bucket, n=total)
+    ranked = global_order(
+        base,
+        [("_v", True), ("_t", True)],
+        by=by,
+        position="_pos",
+        rows_per_bucket=rows_per_bucket,
+        n=total,
+        materialize_input=not materialize_input,
+    )
     wanted_schema = T.StructType(by_fields + [T.StructField("_pos", T.LongType())])
     # Bounded by 2 x groups x probabilities rows.
     wanted_df = spark.createDataFrame(sorted(wanted, key=repr), wanted_schema)
