@@ -25,7 +25,9 @@ def customer_rollup(fact: DataFrame) -> DataFrame:
 
     first_order_date, last_order_date, orders (distinct order_id), lines
     (fact rows), net (sum of net_amount, null as 0), order_value (sum of
-    total_amount, line-weighted).
+    total_amount, line-weighted), net_lines (rows with a net amount).  The
+    warehouse load stores it as ``customer_summary``; the customer reports
+    accept it as ``rollup`` and then read it instead of the whole fact.
     """
     return fact.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
@@ -34,20 +36,34 @@ def customer_rollup(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(10,2)"))).alias("net"),
         F.sum("total_amount").alias("order_value"),
+        F.count("net_amount").alias("net_lines"),
     )
 
 
+def _roll(fact: DataFrame, rollup: DataFrame | None) -> DataFrame:
+    """The stored per-customer rollup when given (a small table), else computed from the fact."""
+    return rollup if rollup is not None else customer_rollup(fact)
+
+
+def _as_of(fact: DataFrame, rollup: DataFrame | None, as_of):
+    if as_of is not None:
+        return F.lit(as_of).cast("date")
+    if rollup is not None:
+        return rollup.select(F.max("last_order_date")).scalar()
+    return as_of_default(fact)
+
+
 def _names(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "full_name")
 
 
-def clv_extremes(fact: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
+def clv_extremes(fact: DataFrame, customers: DataFrame, n: int = 5, rollup: DataFrame | None = None) -> DataFrame:
     """The ``n`` customers with highest and lowest lifetime net revenue.
 
     Ties at the cut go to the smaller customer_id; a customer can be in both
     lists when there are fewer than ``2n`` customers.
     """
-    totals = customer_rollup(fact).select("customer_id", round_money("net").alias("total_net_amount"))
+    totals = _roll(fact, rollup).select("customer_id", round_money("net").alias("total_net_amount"))
     high = (
         totals.orderBy(F.col("total_net_amount").desc(), F.col("customer_id").asc())
         .limit(n)
@@ -65,10 +81,10 @@ def clv_extremes(fact: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame
     )
 
 
-def order_span_summary(fact: DataFrame, days: int = 30) -> DataFrame:
+def order_span_summary(fact: DataFrame, days: int = 30, rollup: DataFrame | None = None) -> DataFrame:
     """Customers, those whose first and last order are more than ``days`` apart, and the share."""
     span = F.datediff("last_order_date", "first_order_date")
-    agg = customer_rollup(fact).agg(
+    agg = _roll(fact, rollup).agg(
         F.count(F.lit(1)).alias("total_customers"), F.count_if(span > days).alias("customers_over_30d")
     )
     return agg.select(
@@ -82,9 +98,9 @@ def customer_type(orders: Column) -> Column:
     return F.when(orders == 1, F.lit("One-Time")).when(orders <= 3, F.lit("Repeat")).otherwise(F.lit("Loyal"))
 
 
-def repeat_breakdown(fact: DataFrame) -> DataFrame:
+def repeat_breakdown(fact: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """One-Time (1 order), Repeat (2-3), Loyal (4+): customer_count and percentage."""
-    types = customer_rollup(fact).groupBy(customer_type(F.col("orders")).alias("customer_type")).agg(
+    types = _roll(fact, rollup).groupBy(customer_type(F.col("orders")).alias("customer_type")).agg(
         F.count(F.lit(1)).alias("customer_count")
     )
     # At most three rows reach this window.
@@ -92,18 +108,18 @@ def repeat_breakdown(fact: DataFrame) -> DataFrame:
     return types.select("customer_type", "customer_count", pct("customer_count", everyone).alias("percentage"))
 
 
-def first_order_age(fact: DataFrame, as_of=None) -> DataFrame:
+def first_order_age(fact: DataFrame, as_of=None, rollup: DataFrame | None = None) -> DataFrame:
     """first_order_date and the month component (0-11) of the interval to ``as_of``."""
-    as_of_col = F.lit(as_of).cast("date") if as_of is not None else as_of_default(fact)
-    first = fact.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    as_of_col = _as_of(fact, rollup, as_of)
+    first = _roll(fact, rollup).select("customer_id", "first_order_date")
     return first.select(
         "customer_id", "first_order_date", month_component(as_of_col, "first_order_date").alias("months_since_first_order")
     )
 
 
-def customer_revenue_rank(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_revenue_rank(fact: DataFrame, customers: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """All customers ranked by line-weighted order value (ties: smaller id), 1..n."""
-    roll = customer_rollup(fact).select(
+    roll = _roll(fact, rollup).select(
         "customer_id", F.col("order_value").alias("total_revenue"), F.col("orders").alias("total_orders")
     )
     ranked = global_order(roll, [("total_revenue", False), ("customer_id", True)], position="revenue_rank")
@@ -112,18 +128,14 @@ def customer_revenue_rank(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def revenue_contribution(fact: DataFrame, ties: str = "range") -> DataFrame:
+def revenue_contribution(fact: DataFrame, ties: str = "range", rollup: DataFrame | None = None) -> DataFrame:
     """Pareto table: revenue, cumulative revenue and cumulative share, largest first.
 
     ``ties='range'`` gives equal revenues the same cumulative value (all of
     them included); ``ties='rows'`` breaks ties by customer_id.  Only
     customers with revenue > 0.
     """
-    rev = (
-        fact.groupBy("customer_id")
-        .agg(F.sum("total_amount").alias("revenue"))
-        .where(F.col("revenue") > 0)
-    )
+    rev = _roll(fact, rollup).select("customer_id", F.col("order_value").alias("revenue")).where(F.col("revenue") > 0)
     total = rev.select(F.sum("revenue")).scalar()
     if ties == "rows":
         cum = global_order(
@@ -146,13 +158,9 @@ def revenue_contribution(fact: DataFrame, ties: str = "range") -> DataFrame:
     )
 
 
-def pareto_cut(fact: DataFrame, share: float = 80.0) -> DataFrame:
+def pareto_cut(fact: DataFrame, share: float = 80.0, rollup: DataFrame | None = None) -> DataFrame:
     """Smallest number of customers (in 'rows' order) whose cumulative share reaches ``share``."""
-    rev = (
-        fact.groupBy("customer_id")
-        .agg(F.sum("total_amount").alias("revenue"))
-        .where(F.col("revenue") > 0)
-    )
+    rev = _roll(fact, rollup).select("customer_id", F.col("order_value").alias("revenue")).where(F.col("revenue") > 0)
     total = rev.select(F.sum("revenue")).scalar()
     ranked = global_order(
         rev, [("revenue", False), ("customer_id", True)], position="_pos", running={"_cum": "revenue"}
@@ -223,13 +231,14 @@ def rfm_segment(recency: Column, frequency: Column) -> Column:
     )
 
 
-def rfm_segments(fact: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+def rfm_segments(fact: DataFrame, customers: DataFrame, as_of=None, rollup: DataFrame | None = None) -> DataFrame:
     """recency_days, frequency, monetary (net) and segment per customer with monetary > 0."""
-    as_of_col = F.lit(as_of).cast("date") if as_of is not None else as_of_default(fact)
-    roll = fact.groupBy("customer_id").agg(
-        F.max("order_date").alias("_last"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("net_amount").alias("monetary"),
+    as_of_col = _as_of(fact, rollup, as_of)
+    roll = _roll(fact, rollup).select(
+        "customer_id",
+        F.col("last_order_date").alias("_last"),
+        F.col("orders").alias("frequency"),
+        F.col("net").alias("monetary"),
     )
     rfm = roll.where(F.col("monetary") > 0).select(
         "customer_id", F.datediff(as_of_col, "_last").alias("recency_days"), "frequency", "monetary"
@@ -304,13 +313,13 @@ def tier_of(revenue: Column, q1: Column, q2: Column, q3: Column) -> Column:
     )
 
 
-def _net_revenue(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("customer_id").agg(F.sum("net_amount").alias("revenue"))
+def _net_revenue(fact: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    return _roll(fact, rollup).select("customer_id", F.col("net").alias("revenue"))
 
 
-def revenue_tiers(fact: DataFrame) -> DataFrame:
+def revenue_tiers(fact: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Bronze / Silver / Gold / Platinum by exact revenue quartiles (linear interpolation)."""
-    rev = _net_revenue(fact)
+    rev = _net_revenue(fact, rollup)
     q = exact_quantiles(rev, "revenue", [0.25, 0.5, 0.75], ["q1", "q2", "q3"])
     v = F.col("revenue").cast("double")
     return rev.select(
@@ -320,12 +329,12 @@ def revenue_tiers(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_revenue_tiers(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_revenue_tiers(fact: DataFrame, accuracy: int = 10_000, rollup: DataFrame | None = None) -> DataFrame:
     """Quartile tiers with approximate quartiles (rank error at most n / ``accuracy``).
 
     One pass with a mergeable quantile sketch instead of a distributed sort.
     """
-    rev = _net_revenue(fact)
+    rev = _net_revenue(fact, rollup)
     qs = rev.select(F.percentile_approx(F.col("revenue").cast("double"), [0.25, 0.5, 0.75], accuracy).alias("q"))
     v = F.col("revenue").cast("double")
     return rev.select(
@@ -398,12 +407,10 @@ def retention_summary(retention: DataFrame) -> DataFrame:
     )
 
 
-def churn_list(fact: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+def churn_list(fact: DataFrame, customers: DataFrame, as_of=None, rollup: DataFrame | None = None) -> DataFrame:
     """Customers silent for more than 30 days, with churn status and line count."""
-    as_of_col = F.lit(as_of).cast("date") if as_of is not None else as_of_default(fact)
-    roll = fact.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("total_orders")
-    )
+    as_of_col = _as_of(fact, rollup, as_of)
+    roll = _roll(fact, rollup).select("customer_id", "last_order_date", F.col("lines").alias("total_orders"))
     days = F.datediff(as_of_col, "last_order_date")
     silent = roll.select("customer_id", "last_order_date", days.alias("days_since_last_order"), "total_orders").where(
         F.col("days_since_last_order") > 30
@@ -418,14 +425,15 @@ def churn_list(fact: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def aov_by_segment(fact: DataFrame, as_of=None) -> DataFrame:
+def aov_by_segment(fact: DataFrame, as_of=None, rollup: DataFrame | None = None) -> DataFrame:
     """Mean net line value of each recency/frequency segment's customers."""
-    as_of_col = F.lit(as_of).cast("date") if as_of is not None else as_of_default(fact)
-    roll = fact.groupBy("customer_id").agg(
-        F.max("order_date").alias("_last"),
-        F.count_distinct("order_id").alias("_freq"),
-        F.sum("net_amount").alias("_net"),
-        F.count("net_amount").alias("_n"),
+    as_of_col = _as_of(fact, rollup, as_of)
+    roll = _roll(fact, rollup).select(
+        "customer_id",
+        F.col("last_order_date").alias("_last"),
+        F.col("orders").alias("_freq"),
+        F.col("net").alias("_net"),
+        F.col("net_lines").alias("_n"),
     )
     seg = rfm_segment(F.datediff(as_of_col, "_last"), F.col("_freq"))
     return roll.groupBy(seg.alias("segment")).agg(
@@ -433,10 +441,10 @@ def aov_by_segment(fact: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def customer_segments_table(fact: DataFrame, as_of=None) -> DataFrame:
+def customer_segments_table(fact: DataFrame, as_of=None, rollup: DataFrame | None = None) -> DataFrame:
     """VIP / Loyal / Churn Risk / Regular from frequency, order value and recency."""
-    as_of_col = F.lit(as_of).cast("date") if as_of is not None else as_of_default(fact)
-    roll = customer_rollup(fact).select(
+    as_of_col = _as_of(fact, rollup, as_of)
+    roll = _roll(fact, rollup).select(
         "customer_id",
         F.col("orders").alias("frequency"),
         F.col("order_value").alias("monetary"),
@@ -451,9 +459,11 @@ def customer_segments_table(fact: DataFrame, as_of=None) -> DataFrame:
     return roll.select("customer_id", "frequency", "monetary", "recency_days", seg.alias("segment"))
 
 
-def top_customers_by_revenue(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
+def top_customers_by_revenue(
+    fact: DataFrame, customers: DataFrame, n: int = 10, rollup: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` customers with largest net revenue (ties: smaller id) with a display name."""
-    rev = _net_revenue(fact)
+    rev = _net_revenue(fact, rollup)
     top = rev.orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()).limit(n)
     name = F.coalesce(F.col("full_name"), F.concat(F.lit("Customer "), F.col("customer_id").cast("string")))
     return top.join(_names(customers), "customer_id", "left").select("customer_id", name.alias("name"), "revenue")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import cleaning, profiling, warehouse
+from basketry.operators import cleaning, customers, profiling, warehouse
 from basketry.operators import reports
 from basketry.sources.tables import RawTables, read_table, write_table
 
@@ -138,6 +138,7 @@ class Warehouse:
     fact: DataFrame
     dims: dict[str, DataFrame]
     clean: dict[str, DataFrame] = field(default_factory=dict)
+    customer_summary: DataFrame | None = None
 
     @property
     def fact_rows(self) -> DataFrame:
@@ -159,7 +160,8 @@ def open_warehouse(spark: SparkSession, root: str, clean: dict[str, DataFrame] |
     """Open the tables of a warehouse folder."""
     fact = spark.read.parquet(os.path.join(root, "fact_orders"))
     dims = {name: spark.read.parquet(os.path.join(root, name)) for name in DIM_NAMES}
-    return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {})
+    summary = _read_existing(spark, os.path.join(root, "customer_summary"))
+    return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {}, customer_summary=summary)
 
 
 def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str) -> Warehouse:
@@ -167,8 +169,9 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
     Staging tables are replaced; dimensions and the fact only get rows whose
     key is new (append mode), ids of surrogate dimensions stay stable; the
-    fact is partitioned by order month.  Afterwards the four analytics views
-    are registered and the post-load checks written to ``root/_checks``.
+    fact is partitioned by order month.  Afterwards the per-customer rollup
+    is rebuilt (``root/customer_summary``), the post-load checks are written
+    to ``root/_checks`` and the four analytics views are registered.
     """
     staged = staging_frames(clean)
     loaders = {
@@ -207,8 +210,20 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     tasks.update({f"staging_{name}": stage(name) for name in CLEAN_NAMES})
     run_concurrently(tasks)
     wh = open_warehouse(spark, root, clean)
+    # One pass over the whole fact rebuilds the per-customer rollup that the customer
+    # reports read, so each of them scans a table of customers, not of order lines.
+    run_concurrently(
+        {
+            "customer_summary": lambda: write_table(
+                customers.customer_rollup(wh.fact), os.path.join(root, "customer_summary")
+            ),
+            "checks": lambda: write_table(
+                warehouse.post_load_checks(wh.fact_rows, wh.dims), os.path.join(root, "_checks")
+            ),
+        }
+    )
+    wh = open_warehouse(spark, root, clean)
     register_views(wh)
-    write_table(warehouse.post_load_checks(wh.fact_rows, wh.dims), os.path.join(root, "_checks"))
     return wh
 
 

@@ -72,6 +72,10 @@ def _dim(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return warehouse_for(spark, input_dir).dims[name]
 
 
+def _rollup(spark: SparkSession, input_dir: str) -> DataFrame | None:
+    return warehouse_for(spark, input_dir).customer_summary
+
+
 # ------------------------------------------------------------------ cleaning
 
 
@@ -190,7 +194,7 @@ def customer_segments_table_job(spark: SparkSession, input_dir: str) -> DataFram
     """Threshold segments per customer, written as the customer_segments table."""
     wh = warehouse_for(spark, input_dir)
     path = os.path.join(wh.root, "customer_segments")
-    write_table(customers.customer_segments_table(wh.fact), path)
+    write_table(customers.customer_segments_table(wh.fact, rollup=wh.customer_summary), path)
     return spark.read.parquet(path)
 
 
@@ -440,42 +444,44 @@ def customer_orders_lookup_job(spark: SparkSession, input_dir: str, customer_id:
 
 def customer_rollup_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per customer: first and last order date, orders, lines, net and order value."""
-    return customers.customer_rollup(_fact(spark, input_dir))
+    return _rollup(spark, input_dir)
 
 
 def clv_extremes_job(spark: SparkSession, input_dir: str, n: int = 5) -> DataFrame:
     """Highest and lowest lifetime net revenue customers."""
-    return customers.clv_extremes(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), n)
+    return customers.clv_extremes(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), n, rollup=_rollup(spark, input_dir))
 
 
 def order_span_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Share of customers ordering over more than 30 days."""
-    return customers.order_span_summary(_fact(spark, input_dir))
+    return customers.order_span_summary(_fact(spark, input_dir), rollup=_rollup(spark, input_dir))
 
 
 def repeat_breakdown_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """One-time, repeat and loyal customers."""
-    return customers.repeat_breakdown(_fact(spark, input_dir))
+    return customers.repeat_breakdown(_fact(spark, input_dir), rollup=_rollup(spark, input_dir))
 
 
 def first_order_age_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
     """First order date and month component since it."""
-    return customers.first_order_age(_fact(spark, input_dir), as_of)
+    return customers.first_order_age(_fact(spark, input_dir), as_of, rollup=_rollup(spark, input_dir))
 
 
 def customer_revenue_rank_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """All customers ranked by order value."""
-    return customers.customer_revenue_rank(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"))
+    return customers.customer_revenue_rank(
+        _fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), rollup=_rollup(spark, input_dir)
+    )
 
 
 def revenue_contribution_job(spark: SparkSession, input_dir: str, ties: str = "range") -> DataFrame:
     """Pareto table of customer revenue."""
-    return customers.revenue_contribution(_fact(spark, input_dir), ties)
+    return customers.revenue_contribution(_fact(spark, input_dir), ties, rollup=_rollup(spark, input_dir))
 
 
 def pareto_cut_job(spark: SparkSession, input_dir: str, share: float = 80.0) -> DataFrame:
     """Share of customers making up 80 percent of revenue."""
-    return customers.pareto_cut(_fact(spark, input_dir), share)
+    return customers.pareto_cut(_fact(spark, input_dir), share, rollup=_rollup(spark, input_dir))
 
 
 def time_between_orders_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -490,7 +496,9 @@ def gap_stats_job(spark: SparkSession, input_dir: str, min_days: int = 7) -> Dat
 
 def rfm_segments_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
     """Recency, frequency, monetary and segment per customer."""
-    return customers.rfm_segments(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), as_of)
+    return customers.rfm_segments(
+        _fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), as_of, rollup=_rollup(spark, input_dir)
+    )
 
 
 def rfm_segment_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -510,12 +518,12 @@ def median_segments_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def revenue_tiers_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Quartile revenue tiers."""
-    return customers.revenue_tiers(_fact(spark, input_dir))
+    return customers.revenue_tiers(_fact(spark, input_dir), rollup=_rollup(spark, input_dir))
 
 
 def approx_revenue_tiers_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Quartile revenue tiers from approximate quartiles."""
-    return customers.approx_revenue_tiers(_fact(spark, input_dir))
+    return customers.approx_revenue_tiers(_fact(spark, input_dir), rollup=_rollup(spark, input_dir))
 
 
 def tier_stats_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -540,17 +548,21 @@ def retention_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def churn_list_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
     """Customers silent for more than 30 days."""
-    return customers.churn_list(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), as_of)
+    return customers.churn_list(
+        _fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), as_of, rollup=_rollup(spark, input_dir)
+    )
 
 
 def aov_by_segment_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
     """Mean order value per recency/frequency segment."""
-    return customers.aov_by_segment(_fact(spark, input_dir), as_of)
+    return customers.aov_by_segment(_fact(spark, input_dir), as_of, rollup=_rollup(spark, input_dir))
 
 
 def top_customers_by_revenue_job(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
     """Top customers by net revenue with a display name."""
-    return customers.top_customers_by_revenue(_fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), n)
+    return customers.top_customers_by_revenue(
+        _fact(spark, input_dir), _dim(spark, input_dir, "dim_customers"), n, rollup=_rollup(spark, input_dir)
+    )
 
 
 # ------------------------------------------------------------------ drivers and alerts
