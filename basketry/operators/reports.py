@@ -418,8 +418,9 @@ def late_line_arrivals(raw_orders: DataFrame, raw_items: DataFrame, hours: int =
     order_time = raw_orders.groupBy("order_id").agg(F.min("order_ts").alias("_ts"))
     lines = raw_items.select("order_id", "loaded_at").join(order_time, "order_id", "left")
     delay = (F.col("loaded_at").cast("double") - F.col("_ts").cast("double")) / 3600.0
+    load_day = F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone()))  # the UTC calendar day
     return (
-        lines.groupBy(F.to_date("loaded_at").alias("load_day"))
+        lines.groupBy(load_day.alias("load_day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(delay > hours).alias("late_lines"),
