@@ -37,6 +37,23 @@ def round_money(c: ColumnOrName, precision: int = 20, scale: int = 2) -> Column:
     return F.round(_col(c), scale).cast(T.DecimalType(precision, scale))
 
 
+def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
+    """``numerator / denominator`` rounded half-up to ``places`` in exact decimals, as a double.
+
+    Dividing in binary floating point can put a true half (3/40 = 0.075) just
+    below the boundary; decimal division keeps it exact.  Null when the
+    denominator is 0 or null.
+    """
+    num = _col(numerator).cast(T.DecimalType(38, 6))
+    den = F.nullif(_col(denominator).cast(T.DecimalType(38, 6)), F.lit(0).cast(T.DecimalType(38, 6)))
+    return F.round(F.try_divide(num, den), places).cast("double")
+
+
+def exact_mean(c: ColumnOrName, places: int = 2) -> Column:
+    """Aggregate: mean of ``c`` rounded half-up to ``places`` in exact decimals, as a double."""
+    return exact_ratio(F.sum(_col(c).cast(T.DecimalType(38, 6))), F.count(_col(c)), places)
+
+
 def pct(numerator: ColumnOrName, denominator: ColumnOrName, precision: int = 10) -> Column:
     """``100 * numerator / denominator`` rounded half-up to 2 places, exact decimals.
 

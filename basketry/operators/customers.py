@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import month_component, pct, round_money
+from basketry.functions.columns import exact_mean, month_component, pct, round_money
 from basketry.operators.ranking import exact_quantiles, global_order, previous_in_group
 from basketry.operators.reports import as_of_default
 
@@ -263,9 +263,9 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
         order = order.when(F.col("segment") == name, i)
     return rfm.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customer_count"),
-        F.round(F.avg(F.col("monetary").cast("double")), 2).alias("avg_monetary"),
-        F.round(F.avg(F.col("frequency").cast("double")), 2).alias("avg_frequency"),
-        F.round(F.avg(F.col("recency_days").cast("double")), 2).alias("avg_recency"),
+        exact_mean("monetary").alias("avg_monetary"),
+        exact_mean("frequency").alias("avg_frequency"),
+        exact_mean("recency_days").alias("avg_recency"),
     ).select("*", order.cast("int").alias("sort_order"))
 
 
@@ -398,9 +398,8 @@ def cohort_matrix(retention: DataFrame) -> DataFrame:
 def retention_summary(retention: DataFrame) -> DataFrame:
     """Per month_number: mean and sample std (2 places), min and max of retention."""
     r = F.col("retention_rate").cast("double")
-    exact_mean = F.sum("retention_rate") / F.count("retention_rate")
     return retention.groupBy("month_number").agg(
-        F.round(exact_mean, 2).cast("double").alias("mean_rate"),
+        exact_mean("retention_rate").alias("mean_rate"),
         F.round(F.nanvl(F.stddev_samp(r), F.lit(None).cast("double")), 2).alias("std_rate"),
         F.min(r).alias("min_rate"),
         F.max(r).alias("max_rate"),

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import pct, period_start, round_money
+from basketry.functions.columns import exact_ratio, pct, period_start, round_money
 from basketry.operators.ranking import exact_quantiles
 
 BROADCAST_MAX_ROWS = 2_000_000
@@ -297,8 +297,8 @@ def frequency_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
         "category",
         "orders",
         "customers",
-        F.round(F.try_divide(F.col("orders"), F.col("customers")), 2).cast("double").alias("purchase_frequency"),
-        F.round(F.try_divide(F.col("_net"), F.col("orders")), 2).cast("double").alias("avg_order_value"),
+        exact_ratio("orders", "customers").alias("purchase_frequency"),
+        exact_ratio("_net", "orders").alias("avg_order_value"),
     )
 
 

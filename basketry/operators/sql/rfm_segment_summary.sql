@@ -1,3 +1,4 @@
+-- Rounded ratios use whole cents, so half-up rounding is exact (no floating point).
 , rfm AS (
     SELECT f.customer_id, n.full_name, CAST((SELECT d FROM as_of) - max(f.order_date) AS INTEGER) AS recency_days,
         count(DISTINCT f.order_id) AS frequency, sum(f.net_amount) AS monetary
@@ -12,7 +13,8 @@ rfm_seg AS (
          ELSE 'Lost' END AS segment
     FROM rfm
 )
-SELECT segment, count(*) AS customer_count, round(avg(monetary), 2) AS avg_monetary,
-    round(avg(frequency), 2) AS avg_frequency, round(avg(recency_days), 2) AS avg_recency,
+SELECT segment, count(*) AS customer_count, CAST(CAST(sign(sum(monetary)) * ((2 * abs(CAST((sum(monetary)) * 100 AS HUGEINT)) + (count(monetary))) // (2 * (count(monetary)))) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_monetary,
+    CAST(CAST(sign(sum(frequency)) * ((2 * abs(CAST((sum(frequency)) * 100 AS HUGEINT)) + (count(frequency))) // (2 * (count(frequency)))) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_frequency,
+    CAST(CAST(sign(sum(recency_days)) * ((2 * abs(CAST((sum(recency_days)) * 100 AS HUGEINT)) + (count(recency_days))) // (2 * (count(recency_days)))) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_recency,
     CASE segment WHEN 'Champions' THEN 1 WHEN 'Loyal' THEN 2 WHEN 'Active' THEN 3 WHEN 'At Risk' THEN 4 ELSE 5 END AS sort_order
 FROM rfm_seg GROUP BY segment

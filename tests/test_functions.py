@@ -84,3 +84,11 @@ def test_period_start_uses_monday_weeks(spark):
 def test_strip_tags(spark):
     df = spark.createDataFrame([("<b>Ana</b> <i>Lee</i>",), ("plain",), (None,)], "s string")
     assert [r.s for r in df.select(strip_tags("s").alias("s")).collect()] == ["Ana Lee", "plain", None]
+
+
+def test_exact_ratio_rounds_true_halves_up(spark):
+    from basketry.functions.columns import exact_ratio
+
+    df = spark.createDataFrame([(3, 40), (1, 8), (2, 3), (5, 0)], "a long, b long")
+    got = [r.q for r in df.select(exact_ratio("a", "b").alias("q")).collect()]
+    assert got == [0.08, 0.13, 0.67, None]
