@@ -360,7 +360,7 @@ def tier_stats(tiers: DataFrame) -> DataFrame:
     return basic.join(q, "tier", "left").select("tier", "customers", "min_revenue", "q1", "median", "q3", "max_revenue")
 
 
-def cohort_retention(fact: DataFrame) -> DataFrame:
+def cohort_retention(fact: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Customers active per (first-order month cohort, month number) and retention rate.
 
     month_number is the month component (0-11) from the customer's first
@@ -369,7 +369,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     customer by the number of days.
     """
     days = fact.select("customer_id", "order_date").distinct()
-    first = days.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
+    if rollup is not None:
+        first = rollup.select("customer_id", F.col("first_order_date").alias("_first"))
+    else:
+        first = days.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
     active = (
         days.join(first, "customer_id", "inner")
         .select(

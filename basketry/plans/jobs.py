@@ -533,7 +533,7 @@ def tier_stats_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cohort_retention_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cohort retention by first-order month and month number."""
-    return customers.cohort_retention(_fact(spark, input_dir))
+    return customers.cohort_retention(_fact(spark, input_dir), rollup=_rollup(spark, input_dir))
 
 
 def cohort_matrix_job(spark: SparkSession, input_dir: str) -> DataFrame:
