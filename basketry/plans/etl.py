@@ -196,9 +196,12 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
         candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
         new_rows = warehouse.new_fact_rows(candidates, _read_existing(spark, fact_path))
         # Group rows by month before writing, in pieces of the advisory size, so each
-        # month gets a few well-sized files rather than one small file per task.
+        # month gets a few well-sized files rather than one small file per task; rows
+        # sorted by customer inside a file let row-group statistics skip data on lookups.
         write_table(
-            new_rows.hint("rebalance", schemas.FACT_PARTITION_COLUMN),
+            new_rows.hint("rebalance", schemas.FACT_PARTITION_COLUMN).sortWithinPartitions(
+                schemas.FACT_PARTITION_COLUMN, "customer_id", "order_id"
+            ),
             fact_path,
             partition_by=[schemas.FACT_PARTITION_COLUMN],
             mode="append",
