@@ -25,8 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--local", action="store_true", help="start a local session instead of joining one")
     args = parser.parse_args(argv)
-    active = SparkSession.getActiveSession()
-    spark = local_session() if args.local or active is None else active
+    spark = local_session() if args.local else SparkSession.builder.appName("basketry").getOrCreate()
     summary = runs.run_all_reports(spark, args.input_dir, args.output_dir, args.format)
     for row in summary.orderBy("report_name").collect():
         print(f"{row.report_name}\t{row.rows}\t{row.path}")
