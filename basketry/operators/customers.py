@@ -40,6 +40,45 @@ def customer_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
+def _add(a: Column, b: Column) -> Column:
+    """a + b with nulls as 0, null only when both are null (as a sum over all rows would be)."""
+    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def merge_customer_rollup(previous: DataFrame, new_rows: DataFrame, counted_orders: DataFrame) -> DataFrame:
+    """The rollup after appending ``new_rows`` to a fact whose rollup was ``previous``.
+
+    ``counted_orders`` holds the (order_month, order_id) of new rows whose
+    order already had lines in the fact, so the order is not counted twice.
+    Reads only the new rows and the previous rollup, not the whole fact.
+    """
+    marked = new_rows.join(
+        counted_orders.select("order_month", "order_id").withColumn("_seen", F.lit(True)),
+        ["order_month", "order_id"],
+        "left",
+    )
+    delta = marked.groupBy("customer_id").agg(
+        F.min("order_date").alias("d_first"),
+        F.max("order_date").alias("d_last"),
+        F.count_distinct(F.when(F.col("_seen").isNull(), F.col("order_id"))).alias("d_orders"),
+        F.count(F.lit(1)).alias("d_lines"),
+        F.sum(F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(10,2)"))).alias("d_net"),
+        F.sum("total_amount").alias("d_value"),
+        F.count("net_amount").alias("d_net_lines"),
+    )
+    both = previous.join(delta, "customer_id", "full")
+    return both.select(
+        "customer_id",
+        F.least("first_order_date", "d_first").alias("first_order_date"),
+        F.greatest("last_order_date", "d_last").alias("last_order_date"),
+        _add(F.col("orders"), F.col("d_orders")).cast("long").alias("orders"),
+        _add(F.col("lines"), F.col("d_lines")).cast("long").alias("lines"),
+        _add(F.col("net"), F.col("d_net")).cast("decimal(20,2)").alias("net"),
+        _add(F.col("order_value"), F.col("d_value")).cast("decimal(20,2)").alias("order_value"),
+        _add(F.col("net_lines"), F.col("d_net_lines")).cast("long").alias("net_lines"),
+    )
+
+
 def _roll(fact: DataFrame, rollup: DataFrame | None) -> DataFrame:
     """The stored per-customer rollup when given (a small table), else computed from the fact."""
     return rollup if rollup is not None else customer_rollup(fact)

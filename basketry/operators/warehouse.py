@@ -24,6 +24,19 @@ DIM_PRODUCT_COLUMNS = ["product_id", "brand", "category", "sub_category", "mrp"]
 NEW_KEYS_BROADCAST_ROWS = 2_000_000
 
 
+def present_keys(existing: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct ``keys`` of ``candidates`` that ``existing`` already holds.
+
+    A broadcast semi join when the candidate keys fit a checked broadcast
+    (a filtered, partition-pruned scan of ``existing``), else a shuffle join.
+    """
+    keys = list(keys)
+    cand_keys = candidates.select(*keys).distinct()
+    if cand_keys.limit(NEW_KEYS_BROADCAST_ROWS + 1).count() <= NEW_KEYS_BROADCAST_ROWS:
+        cand_keys = F.broadcast(cand_keys)
+    return existing.select(*keys).join(cand_keys, keys, "left_semi").distinct()
+
+
 def new_keys(
     candidates: DataFrame,
     existing: DataFrame | None,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.operators import cleaning, customers, profiling, warehouse
 from basketry.operators import reports
+from basketry.session import materialize
 from basketry.sources.tables import RawTables, read_table, write_table
 
 CLEAN_NAMES = ["customers", "products", "orders", "order_items"]
@@ -170,8 +171,9 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     Staging tables are replaced; dimensions and the fact only get rows whose
     key is new (append mode), ids of surrogate dimensions stay stable; the
     fact is partitioned by order month.  Afterwards the per-customer rollup
-    is rebuilt (``root/customer_summary``), the post-load checks are written
-    to ``root/_checks`` and the four analytics views are registered.
+    (``root/customer_summary``) is built or, on later loads, merged with the
+    new rows; the post-load checks are written to ``root/_checks`` and the
+    four analytics views are registered.
     """
     staged = staging_frames(clean)
     loaders = {
@@ -191,10 +193,21 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
         return lambda: write_table(staged[name], os.path.join(root, "staging", f"{name}.parquet"))
 
     fact_path = os.path.join(root, "fact_orders")
+    appended: dict[str, DataFrame] = {}
 
     def load_fact() -> None:
         candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
-        new_rows = warehouse.new_fact_rows(candidates, _read_existing(spark, fact_path))
+        existing = _read_existing(spark, fact_path)
+        new_rows = warehouse.new_fact_rows(candidates, existing)
+        if existing is not None:
+            # A later load: keep its (usually small) new rows and the orders they extend,
+            # so the customer summary can be updated without reading the whole fact.
+            new_rows = materialize(new_rows, "fact-appended")
+            appended["rows"] = new_rows
+            appended["counted"] = materialize(
+                warehouse.present_keys(existing, new_rows, [schemas.FACT_PARTITION_COLUMN, "order_id"]),
+                "fact-extended-orders",
+            )
         # Group rows by month before writing, in pieces of the advisory size, so each
         # month gets a few well-sized files rather than one small file per task; rows
         # sorted by customer inside a file let row-group statistics skip data on lookups.
@@ -213,13 +226,23 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     tasks.update({f"staging_{name}": stage(name) for name in CLEAN_NAMES})
     run_concurrently(tasks)
     wh = open_warehouse(spark, root, clean)
-    # One pass over the whole fact rebuilds the per-customer rollup that the customer
-    # reports read, so each of them scans a table of customers, not of order lines.
+    summary_path = os.path.join(root, "customer_summary")
+
+    def refresh_summary() -> None:
+        # The per-customer rollup the customer reports read, so each of them scans a
+        # table of customers, not of order lines.  The first load builds it in one pass
+        # over the fact; later loads merge the previous rollup with their new rows.
+        previous = wh.customer_summary
+        if previous is None or "rows" not in appended:
+            write_table(customers.customer_rollup(wh.fact), summary_path)
+            return
+        merged = customers.merge_customer_rollup(previous, appended["rows"], appended["counted"])
+        # Written elsewhere first: the summary cannot be replaced while it is being read.
+        write_table(materialize(merged, "customer-summary-next"), summary_path)
+
     run_concurrently(
         {
-            "customer_summary": lambda: write_table(
-                customers.customer_rollup(wh.fact), os.path.join(root, "customer_summary")
-            ),
+            "customer_summary": refresh_summary,
             "checks": lambda: write_table(
                 warehouse.post_load_checks(wh.fact_rows, wh.dims), os.path.join(root, "_checks")
             ),

@@ -59,3 +59,24 @@ def test_dimension_rows(spark):
     assert sorted(r.location_id for r in loc) == [1, 2]
     existing = warehouse.load_dim_customers(clean["customers"])
     assert warehouse.load_dim_customers(clean["customers"], existing).count() == 0
+
+
+def test_customer_summary_is_merged_on_later_loads(spark):
+    from basketry.operators import customers
+
+    root = tempfile.mkdtemp(prefix="wh-summary-")
+    etl.load_warehouse(spark, clean_tables(spark), root)
+    more = clean_tables(
+        spark,
+        extra_orders=[("O6", 1, dt.date(2024, 4, 2), "2024-04-02 09:00", "Ama", "P1", "Wallet", "Delivered", None)],
+        extra_lines=[
+            (10, "O6", 1, 2, Decimal("49.00"), Decimal("0.00"), Decimal("98.00")),
+            (11, "O2", 2, 1, Decimal("300.00"), Decimal("0.00"), Decimal("300.00")),  # late line of a loaded order
+        ],
+    )
+    wh = etl.load_warehouse(spark, more, root)
+    stored = {r.customer_id: r.asDict() for r in wh.customer_summary.collect()}
+    full = {r.customer_id: r.asDict() for r in customers.customer_rollup(wh.fact).collect()}
+    assert stored == full
+    assert stored[2]["orders"] == 1 and stored[2]["lines"] == 2
+    assert stored[1]["orders"] == 2 and stored[1]["last_order_date"] == dt.date(2024, 4, 2)
