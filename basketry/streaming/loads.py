@@ -37,6 +37,8 @@ from basketry.session import materialize
 from basketry.sources.tables import write_table
 
 ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
+# Order ids of one batch pushed into the state scan as a literal IN filter, at most.
+PUSHED_ORDER_IDS = 10_000
 LINE_FIELDS = [f.name for f in schemas.RAW_ORDER_ITEMS.fields]
 
 
@@ -108,7 +110,8 @@ class IncrementalOrderLoader:
         first = materialize(warehouse.new_keys(first_loaded(raw, ["order_id"]), seen, ["order_id"]), "arrived-orders")
         clean = cleaning.clean_orders(first, customers, history=seen)
         clean = warehouse.new_keys(clean, _read_or_none(spark, self.orders_path), ["order_id"])
-        write_table(clean, self.orders_path, mode="append")
+        # Sorted by order id inside each file, so lookups of a batch's orders skip row groups.
+        write_table(clean.sortWithinPartitions("order_id"), self.orders_path, mode="append")
         write_table(first, self.seen_path, mode="append")
 
     def _load_lines(
@@ -125,10 +128,15 @@ class IncrementalOrderLoader:
             first_loaded(arrived, ["order_id", "product_id"], "order_item_id"), "arrived-lines"
         )
         lines = cleaning.clean_order_items(candidates)
-        # Only the loaded orders that these lines refer to (a broadcast semi join when small).
+        # Only the loaded orders that these lines refer to.  A few thousand ids go into
+        # the scan as an IN filter (row-group statistics skip the rest of the sorted
+        # state); more are matched by a broadcast semi join, or a shuffle join beyond that.
         wanted = candidates.select("order_id").distinct()
         all_orders = spark.read.parquet(self.orders_path)
-        if fits_broadcast(wanted, warehouse.NEW_KEYS_BROADCAST_ROWS):
+        few = wanted.limit(PUSHED_ORDER_IDS + 1).collect()
+        if len(few) <= PUSHED_ORDER_IDS:
+            orders = all_orders.where(F.col("order_id").isin([r["order_id"] for r in few if r["order_id"] is not None]))
+        elif fits_broadcast(wanted, warehouse.NEW_KEYS_BROADCAST_ROWS):
             orders = all_orders.join(F.broadcast(wanted), "order_id", "left_semi")
         else:
             orders = all_orders
