@@ -28,7 +28,7 @@ def monthly_driver_metrics(fact: DataFrame, by: str | None = None) -> DataFrame:
         F.count_distinct("order_id").alias("_orders"), F.sum("net_amount").alias("_rev")
     )
     monthly = per_cust.groupBy(*group, "year_month").agg(
-        F.sum("_rev").alias("total_revenue"),
+        F.sum("_rev").cast("decimal(20,2)").alias("total_revenue"),
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("_orders") > 1).alias("_repeaters"),
         F.sum("_orders").alias("_orders"),
