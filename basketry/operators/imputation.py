@@ -105,8 +105,16 @@ def balanced_impute(
     slot = F.col("_slot")
     lo = F.when(slot.isNotNull(), F.element_at(lo_arr, slot)).otherwise(F.lit(float(edges[0])))
     hi = F.when(slot.isNotNull(), F.element_at(hi_arr, slot)).otherwise(F.lit(float(edges[-1])))
-    draw = lo + u * (hi - lo)
-    draw = F.round(draw, 0) if integral else F.round(draw, 2)
+    if integral:
+        # Whole numbers inside the bin: the first one above the lower edge (the lowest
+        # edge itself belongs to bin 1) up to the upper edge, so rounding never moves a
+        # draw into the next bin.  A bin holding no whole number falls back to rounding.
+        first_int = F.when(slot.isNull() | (slot == 1), F.ceil(lo)).otherwise(F.floor(lo) + 1)
+        last_int = F.floor(hi)
+        span = last_int - first_int + 1
+        draw = F.when(span >= 1, first_int + F.floor(u * span)).otherwise(F.round(lo + u * (hi - lo), 0))
+    else:
+        draw = F.round(lo + u * (hi - lo), 2)
     imputed = (
         ranked.withColumn("_slot", chosen)
         .withColumn(value, draw.cast(output_type))

@@ -189,3 +189,25 @@ def test_balanced_imputation_fills_sparse_bins(spark):
     # Target 40 per bin; bins 2 and 3 ask for 40 each but only 60 are missing: 30 each.
     assert counts == {1: 60, 2: 30, 3: 30}
     assert out.where(F.col("x").isNull()).count() == 0
+
+
+def test_whole_number_imputation_stays_in_quota_bins(spark):
+    from pyspark.sql import functions as F
+
+    from basketry.functions.columns import equal_width_bin
+    from basketry.operators.imputation import balanced_impute, bin_quotas
+
+    # Made-up ages: most known values sit in the lowest bins, a third are missing.
+    known = [(i, 18 + (i % 9)) for i in range(200)]
+    missing = [(1000 + i, None) for i in range(100)]
+    df = spark.createDataFrame(known + missing, "id long, age int")
+    edges = cleaning.linspace_edges(18, 80, 30)
+    counts_before = [0] * 30
+    for _, age in known:
+        counts_before[next(k for k in range(1, 31) if age <= edges[k]) - 1] += 1
+    quotas, leftover = bin_quotas(counts_before, 300, 100)
+    out = balanced_impute(df, "age", ["id"], edges, seed=5, output_type="int", integral=True)
+    after = {r.b: r.n for r in out.groupBy(equal_width_bin("age", edges).alias("b")).agg(F.count("*").alias("n")).collect()}
+    assert leftover == 0
+    for k in range(1, 31):
+        assert after.get(k, 0) == counts_before[k - 1] + quotas[k - 1]
