@@ -46,3 +46,12 @@ def test_date_filter_prunes_month_partitions(spark, folder):
 def test_product_dimension_is_broadcast(spark, folder):
     plan = executed_plan(jobs.revenue_by_category_job(spark, folder))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["rfm_segments_job", "churn_list_job", "customer_revenue_rank_job", "repeat_breakdown_job"])
+def test_customer_reports_read_the_customer_summary(spark, folder, name):
+    plan = executed_plan(getattr(jobs, name)(spark, folder))
+    scans = [line.split("]")[0] for line in plan.split("\n") if "FileScan parquet" in line]
+    summary_only = ("last_order_date#", "order_value#", "orders#", "lines#")
+    assert any(any(c in s for c in summary_only) for s in scans)
+    assert not any("order_id#" in s or "net_amount#" in s for s in scans)
