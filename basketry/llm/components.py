@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.session import materialize
 
 
+def local_labels(count: int, x: np.ndarray, y: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
+    """The smallest of ``count`` positions reachable from each one by the links ``x``-``y`` of a single block.
+
+    ``labels`` carries on from the result for earlier links.
+    """
+    labels = np.arange(count) if labels is None else labels
+    while True:
+        before = labels.copy()
+        low = np.minimum(labels[x], labels[y])
+        for ends in (labels[x], labels[y], x, y):
+            np.minimum.at(labels, ends, low)
+        labels = labels[labels]
+        if (labels == before).all():
+            return labels
+
+
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Reconnect each node's neighbours to the smallest id around it.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.components import smallest_reachable
+from basketry.llm.components import local_labels, smallest_reachable
 from basketry.llm.text_arrays import by_size, mix, shingle_sets
 from basketry.session import materialize
 
@@ -132,15 +132,7 @@ def _local_links(ident: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
             linked = 100 * both >= percent * (n[low:high, None] + n[None, :] - both)
             x, y = np.nonzero(linked)
             x += low
-            while True:  # smallest label over the links found so far
-                before = local.copy()
-                np.minimum.at(local, local[x], local[y])
-                np.minimum.at(local, local[y], local[x])
-                np.minimum.at(local, x, local[y])
-                np.minimum.at(local, y, local[x])
-                local = local[local]
-                if (local == before).all():
-                    break
+            local = local_labels(len(able), x, y, local)
         label[able] = able[local]
     moved = label != np.arange(len(sets))
     return ident[moved], ident[label[moved]]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import disclosure, jaccard_links, retrieval_packing, source_mixing, token_files
+from basketry.llm import curve_search, disclosure, jaccard_links, retrieval_packing, source_mixing, token_files, vector_links
 from basketry.session import new_folder
 
 
@@ -24,6 +24,16 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return curve_search.nearest_rows(_table(spark, input_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.93."""
+    return vector_links.linked_vectors(_table(spark, input_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens, one row per piece."""
     return retrieval_packing.pack_documents(_table(spark, input_dir, "documents"), _tokenizer())
