@@ -79,7 +79,7 @@ class ColumnEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offsets that part them; null is empty."""
         words = Words(column)
-        starts, ends, letters = _pieces(words)
+        starts, ends, letters = pieces(words)
         if not len(starts):
             return np.zeros(0, self.dtype), np.zeros(len(words.offsets), np.int64)
         hashes = span_hashes(words.data, starts, ends)
@@ -116,7 +116,7 @@ class ColumnEncoder:
         self.places.add(keys)
 
 
-def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of words that are encoded alone: starts, ends, and whether they hold letters only."""
     data = words.data
     if not len(words.starts):
