@@ -44,7 +44,7 @@ def chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return row, starts - offsets[row], ends - starts, span_hashes(data, starts, ends, lower=False)
 
 
-def shared_passages(docs: DataFrame, least_bytes: int = 88) -> DataFrame:
+def shared_passages(docs: DataFrame, least_bytes: int = 112) -> DataFrame:
     """Passages of at least ``least_bytes`` that an earlier document has too.
 
     One row per passage: ``doc_id``, ``start`` and ``size`` in bytes of its
