@@ -48,8 +48,8 @@ def shared_passages(docs: DataFrame, least_bytes: int = 112) -> DataFrame:
     """Passages of at least ``least_bytes`` that an earlier document has too.
 
     One row per passage: ``doc_id``, ``start`` and ``size`` in bytes of its
-    UTF-8 text, and ``first_doc_id``, the smallest id of a document with its
-    first chunk.  Documents without such a passage have no row, nor has the
+    UTF-8 text, and ``first_doc_id``, the smallest id of a document with one
+    of its chunks.  Documents without such a passage have no row, nor has the
     first holder of one, so removing what is listed keeps one copy.  A passage
     is found as whole chunks, so a few bytes at its ends may be missing.
     Repeats within one document aren't listed.  Null texts have no passage,
@@ -71,5 +71,5 @@ def shared_passages(docs: DataFrame, least_bytes: int = 112) -> DataFrame:
     by_place = Window.partitionBy("doc_id").orderBy("start")
     opens = F.when(F.lag(F.col("start") + F.col("size")).over(by_place) == F.col("start"), 0).otherwise(1)
     runs = later.withColumn("opens", opens).withColumn("run", F.sum("opens").over(by_place))
-    joined = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.min_by("first_doc_id", "start").alias("first_doc_id"))
+    joined = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.min("first_doc_id").alias("first_doc_id"))
     return joined.where(F.col("size") >= least_bytes).select("doc_id", "start", F.col("size").cast("int").alias("size"), "first_doc_id")

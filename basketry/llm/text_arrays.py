@@ -53,7 +53,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def by_size(batch: pa.RecordBatch, column: int = 1, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def by_size(batch: pa.RecordBatch, column: int = 1, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of ``column`` hold up to ``most`` bytes, or are a single row."""
     ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))])
     at = 0
