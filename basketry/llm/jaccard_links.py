@@ -26,8 +26,14 @@ from basketry.session import materialize
 #: Shingles that one comparing task holds at most, unless a single document has more.
 BLOCK_SHINGLES = 1_000_000
 
+#: A word that covers fewer shingles may equal that of a text which shares one
+#: sentence only, so it gives no key.  Texts that link have many equal words, and
+#: one covers enough shingles but for a chance below one in a million; sketches of
+#: up to ``SHORT_SKETCH`` words have fewer equal ones and use every word.
+LEAST_COVERED = 3
+
 #: Sketches of up to so many words get further rounds where a word covers no shingle.
-SHORT_SKETCH = 16
+SHORT_SKETCH = 32
 _ROUNDS = 4
 
 _NONE = np.zeros(1, np.uint64)
@@ -70,10 +76,10 @@ def sketch_keys(values: np.ndarray, offsets: np.ndarray, similarity: float) -> t
             row = np.repeat(np.arange(len(todo)), words[todo])
             position = (np.arange(first[-1]) - first[:-1][row]).astype(np.uint64)
             salt = mix(((band[todo][row] + step).astype(np.uint64) << np.uint64(36)) + (position << np.uint64(4)) + np.uint64(turn))
-            full = filled > 0
+            full = filled >= np.where(words[todo][row] <= SHORT_SKETCH, 1, LEAST_COVERED)
             keys.append(mix(word + salt)[full])
             rows.append(todo[row[full]])
-            gap = np.bincount(row[~full], minlength=len(todo)) > 0
+            gap = np.bincount(row[filled == 0], minlength=len(todo)) > 0
             todo, current = todo[gap & (words[todo] <= SHORT_SKETCH)], mix(current + np.uint64(turn + 1))
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(len(sizes) + 1, np.int64)
