@@ -37,16 +37,28 @@ def round_money(c: ColumnOrName, precision: int = 20, scale: int = 2) -> Column:
     return F.round(_col(c), scale).cast(T.DecimalType(precision, scale))
 
 
+def _divide_rounded(numerator: Column, denominator: Column, places: int) -> Column:
+    """Quotient rounded half away from zero to ``places``, in one step.
+
+    Both sides become whole millionths and the division is one of integers.  A
+    decimal division would first round the quotient to a few places, and
+    rounding that again can move the last digit.
+    """
+    whole = T.DecimalType(38, 0)
+    num = (numerator.cast(T.DecimalType(38, 6)) * F.lit(10**6)).cast(whole)
+    den = F.nullif((denominator.cast(T.DecimalType(38, 6)) * F.lit(10**6)).cast(whole), F.lit(0).cast(whole))
+    twice = F.abs(num) * F.lit(2 * 10**places) + F.abs(den)
+    size = F.call_function("div", twice.cast(whole), (F.abs(den) * F.lit(2)).cast(whole))
+    sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
+    return (size * sign).cast(T.DecimalType(38, 6)) / F.lit(10**places)
+
+
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
     """``numerator / denominator`` rounded half-up to ``places`` in exact decimals, as a double.
 
-    Dividing in binary floating point can put a true half (3/40 = 0.075) just
-    below the boundary; decimal division keeps it exact.  Null when the
-    denominator is 0 or null.
+    Null when the denominator is 0 or null.
     """
-    num = _col(numerator).cast(T.DecimalType(38, 6))
-    den = F.nullif(_col(denominator).cast(T.DecimalType(38, 6)), F.lit(0).cast(T.DecimalType(38, 6)))
-    return F.round(F.try_divide(num, den), places).cast("double")
+    return _divide_rounded(_col(numerator), _col(denominator), places).cast("double")
 
 
 def exact_mean(c: ColumnOrName, places: int = 2) -> Column:
@@ -59,9 +71,8 @@ def pct(numerator: ColumnOrName, denominator: ColumnOrName, precision: int = 10)
 
     Null when the denominator is 0 or null (no division error under ANSI mode).
     """
-    num = _col(numerator).cast(T.DecimalType(38, 6))
-    den = F.nullif(_col(denominator).cast(T.DecimalType(38, 6)), F.lit(0).cast(T.DecimalType(38, 6)))
-    return F.round(F.try_divide(num * F.lit(100), den), 2).cast(T.DecimalType(precision, 2))
+    share = _divide_rounded(_col(numerator).cast(T.DecimalType(38, 6)) * F.lit(100), _col(denominator), 2)
+    return share.cast(T.DecimalType(precision, 2))
 
 
 def title_case(c: ColumnOrName) -> Column:

@@ -18,11 +18,9 @@ from pyspark.sql import types as T
 from basketry import schemas
 from basketry.functions.columns import money_text_to_decimal, title_case
 from basketry.operators.dedupe import (
-    broadcast_if_small,
     commonest_partner,
     fill_from_lookup,
     first_loaded,
-    fits_broadcast,
     mode_by,
 )
 from basketry.operators.imputation import balanced_impute, with_range_label
@@ -93,12 +91,9 @@ def clean_customers(
     """
     c = (earliest if earliest is not None else first_customers(raw_customers)).drop("loaded_at")
     c = fill_customer_names(c)
-    # Only the orders of customers without a city matter; filter them before aggregating
-    # when those customers are few enough to broadcast their ids.
+    # Only the orders of customers without a city matter; filter them before aggregating.
     needy = materialize(c.where(F.col("city").isNull()).select("customer_id"), "customers-without-city")
-    orders_for = raw_orders.select("customer_id", "city")
-    if fits_broadcast(needy):
-        orders_for = orders_for.join(F.broadcast(needy), "customer_id", "left_semi")
+    orders_for = raw_orders.select("customer_id", "city").join(needy, "customer_id", "left_semi")
     order_city = mode_by(orders_for, ["customer_id"], "city", "_order_city")
     c = fill_from_lookup(c, F.col("city").isNull(), order_city, ["customer_id"], "city", "_order_city")
     c = c.withColumn("city", F.coalesce(F.col("city"), F.lit("unknown")))
@@ -120,11 +115,10 @@ def clean_customers(
 def standardize_category(products: DataFrame, category_map: DataFrame) -> DataFrame:
     """category := the mapped category of the raw sub_category, else 'Other'.
 
-    The match is exact and case-sensitive.  The map is a small reference
-    table, broadcast after its size is checked.
+    The match is exact and case-sensitive.  The map is a reference
+    table that Spark broadcasts while its size allows it.
     """
     mapping = category_map.select(F.col("sub_category").alias("_sub"), F.col("category").alias("_mapped"))
-    mapping = broadcast_if_small(mapping)
     joined = products.join(mapping, products["sub_category"] == mapping["_sub"], "left")
     return joined.withColumn("category", F.coalesce(F.col("_mapped"), F.lit("Other"))).drop("_sub", "_mapped")
 

@@ -39,49 +39,19 @@ def first_loaded(df: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:
     return keep_first(df, keys, ["loaded_at", *then, *tail])
 
 
-BROADCAST_MAX_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting past the limit)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def fill_from_lookup(
-    df: DataFrame,
-    needs: Column,
-    lookup: DataFrame,
-    on: Sequence[str],
-    target: str,
-    value: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    df: DataFrame, needs: Column, lookup: DataFrame, on: Sequence[str], target: str, value: str
 ) -> DataFrame:
     """Set ``target`` to ``lookup.value`` (matched on ``on``) where ``needs`` holds.
 
-    A lookup of at most ``max_broadcast_rows`` rows is broadcast and joined
-    without moving ``df``.  A larger one is joined only by the rows that need
-    a value, while the rest bypass the join: the shuffle stays small when few
-    rows are missing, and hot keys of the complete rows (a guest account, a
-    gift-wrap product) stay out of it.  Rows without a match keep their value.
+    The lookup is written once, so Spark knows its size in bytes and
+    broadcasts it or shuffles accordingly; adaptive execution splits hot keys.
+    Rows without a match keep their value.
     """
-    columns = df.columns
-    # Written once: the size check then reads file metadata and the join reads the files,
-    # instead of computing the lookup (often an aggregation over a large table) twice.
     right = materialize(lookup.select(*on, F.col(value).alias("_fill")), "lookup")
-    if fits_broadcast(right, max_broadcast_rows):
-        joined = df.join(F.broadcast(right), list(on), "left")
-        use = F.coalesce(needs, F.lit(False)) & F.col("_fill").isNotNull()
-        return joined.withColumn(target, F.when(use, F.col("_fill")).otherwise(F.col(target))).select(*columns)
-    marked = df.withColumn("_needs", F.coalesce(needs, F.lit(False)))
-    done = marked.where(~F.col("_needs")).drop("_needs")
-    todo = marked.where(F.col("_needs")).drop("_needs")
-    filled = todo.join(right, list(on), "left").withColumn(target, F.coalesce(F.col("_fill"), F.col(target)))
-    return done.unionByName(filled.select(*columns))
+    use = F.coalesce(needs, F.lit(False)) & F.col("_fill").isNotNull()
+    joined = df.join(right, list(on), "left")
+    return joined.withColumn(target, F.when(use, F.col("_fill")).otherwise(F.col(target))).select(*df.columns)
 
 
 def commonest_partner(pairs: DataFrame, key: str, partner: str, count: str, alias: str) -> DataFrame:

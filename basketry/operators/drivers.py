@@ -150,18 +150,15 @@ def revenue_anomalies(daily: DataFrame, threshold: float = -20.0) -> DataFrame:
     """Days whose order value changed by less than ``threshold`` percent from the previous day with data."""
     w = Window.orderBy("order_day")
     prev = F.lag("total_amount").over(w)
-    change = daily.select(
-        "order_day",
-        "total_amount",
-        F.try_divide(
-            (F.col("total_amount") - prev).cast("decimal(38,6)") * F.lit(100),
-            F.nullif(prev.cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)")),
-        ).alias("_change"),
-    )
-    return change.where(F.col("_change") < F.lit(threshold)).select(
+    days = daily.select("order_day", "total_amount", prev.alias("_prev"))
+    # Compared as a product, so that no rounding decides about a day at the threshold.
+    change = (F.col("total_amount") - F.col("_prev")) * F.lit(100)
+    bound = F.col("_prev") * F.lit(threshold).cast("decimal(10,4)")
+    fell = F.when(F.col("_prev") > 0, change < bound).when(F.col("_prev") < 0, change > bound)
+    return days.where(fell).select(
         F.col("order_day").alias("date"),
         F.col("total_amount").alias("revenue"),
-        F.round("_change", 2).cast("decimal(10,2)").alias("drop_percent"),
+        pct(F.col("total_amount") - F.col("_prev"), "_prev").alias("drop_percent"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,6 +162,13 @@ def describe_categorical(df: DataFrame) -> DataFrame:
     )
 
 
+def _correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over the rows that have both values; null for a constant column."""
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a), F.when(both, b)
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y)))
+
+
 def correlation_matrix(df: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns (long form).
 
@@ -172,7 +179,7 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     pairs = [(a, b) for a in cols for b in cols]
     one = df.agg(
         *[
-            F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{i}")
+            _correlation(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{i}")
             for i, (a, b) in enumerate(pairs)
         ]
     )

@@ -8,8 +8,8 @@ revenues are never mixed.
 Joins to the product dimension aggregate the fact per product first where
 the measure allows it (sums), so the hot products are combined map-side and
 the join sees one row per product.  Distinct counts that cross the join go
-through :func:`join_dimension`, which broadcasts the dimension only after
-checking its size.
+through :func:`join_dimension`, which leaves the kind of join to
+Spark.
 """
 
 from __future__ import annotations
@@ -22,19 +22,13 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import exact_ratio, pct, period_start, round_money
 from basketry.operators.ranking import exact_quantiles
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_dimension(
-    facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Join a dimension, broadcasting it only when it has at most ``max_rows`` rows.
+def join_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored dimension; Spark broadcasts it while its size in bytes allows that.
 
     Larger dimensions use a shuffle join; adaptive execution then splits
     partitions of hot keys.
     """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return facts.join(F.broadcast(dim) if small else dim, list(on), how)
+    return facts.join(dim, list(on), how)
 
 
 def as_of_default(fact: DataFrame):

@@ -21,45 +21,24 @@ DIM_CUSTOMER_COLUMNS = ["customer_id", "full_name", "gender", "age", "city", "si
 DIM_PRODUCT_COLUMNS = ["product_id", "brand", "category", "sub_category", "mrp"]
 
 
-NEW_KEYS_BROADCAST_ROWS = 2_000_000
-
-
 def present_keys(existing: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct ``keys`` of ``candidates`` that ``existing`` already holds.
-
-    A broadcast semi join when the candidate keys fit a checked broadcast
-    (a filtered, partition-pruned scan of ``existing``), else a shuffle join.
-    """
+    """Distinct ``keys`` of ``candidates`` that ``existing`` already holds."""
     keys = list(keys)
-    cand_keys = candidates.select(*keys).distinct()
-    if cand_keys.limit(NEW_KEYS_BROADCAST_ROWS + 1).count() <= NEW_KEYS_BROADCAST_ROWS:
-        cand_keys = F.broadcast(cand_keys)
-    return existing.select(*keys).join(cand_keys, keys, "left_semi").distinct()
+    return existing.select(*keys).join(candidates.select(*keys).distinct(), keys, "left_semi").distinct()
 
 
-def new_keys(
-    candidates: DataFrame,
-    existing: DataFrame | None,
-    keys: Sequence[str],
-    max_broadcast_rows: int = NEW_KEYS_BROADCAST_ROWS,
-) -> DataFrame:
+def new_keys(candidates: DataFrame, existing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Rows of ``candidates`` whose ``keys`` are not in ``existing`` (NOT EXISTS).
 
     ``existing`` is usually the whole history (the fact, a dimension) and
-    ``candidates`` one load.  When the candidate keys fit a checked broadcast,
-    the history is first reduced to the rows with those keys by a broadcast
-    semi join -- a filtered scan, with partition pruning when the keys hold
-    the partition column -- so the history is never shuffled; the anti join
-    then only sees that small remainder.
+    ``candidates`` one load.  A semi join first reduces the history to the
+    load's keys.  Spark broadcasts those keys when their bytes allow it, and
+    then the history is only scanned, with partition pruning when the keys
+    hold the partition column.
     """
     if existing is None:
         return candidates
-    keys = list(keys)
-    cand_keys = candidates.select(*keys).distinct()
-    if cand_keys.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        present = existing.select(*keys).join(F.broadcast(cand_keys), keys, "left_semi")
-        return candidates.join(present, keys, "left_anti")
-    return candidates.join(existing.select(*keys), keys, "left_anti")
+    return candidates.join(present_keys(existing, candidates, keys), list(keys), "left_anti")
 
 
 def load_dim_customers(clean_customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:

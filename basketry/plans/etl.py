@@ -12,7 +12,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from basketry import schemas
 from basketry.operators import cleaning, customers, profiling, warehouse
 from basketry.operators import reports
 from basketry.session import materialize
-from basketry.sources.tables import RawTables, read_table, write_table
+from basketry.sources.tables import RawTables, read_if_present, read_table, write_table
 
 CLEAN_NAMES = ["customers", "products", "orders", "order_items"]
 RAW_OF_CLEAN = {
@@ -150,18 +149,11 @@ class Warehouse:
         return {"fact_orders": self.fact_rows, **self.dims}
 
 
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def open_warehouse(spark: SparkSession, root: str, clean: dict[str, DataFrame] | None = None) -> Warehouse:
     """Open the tables of a warehouse folder."""
-    fact = spark.read.parquet(os.path.join(root, "fact_orders"))
+    fact = spark.read.schema(schemas.FACT).parquet(os.path.join(root, "fact_orders"))
     dims = {name: spark.read.parquet(os.path.join(root, name)) for name in DIM_NAMES}
-    summary = _read_existing(spark, os.path.join(root, "customer_summary"))
+    summary = read_if_present(spark, os.path.join(root, "customer_summary"))
     return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {}, customer_summary=summary)
 
 
@@ -187,7 +179,7 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
     def load_dim(name: str) -> Callable[[], None]:
         path = os.path.join(root, name)
-        return lambda: write_table(loaders[name](_read_existing(spark, path)), path, mode="append")
+        return lambda: write_table(loaders[name](read_if_present(spark, path)), path, mode="append")
 
     def stage(name: str) -> Callable[[], None]:
         return lambda: write_table(staged[name], os.path.join(root, "staging", f"{name}.parquet"))
@@ -197,7 +189,7 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
     def load_fact() -> None:
         candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
-        existing = _read_existing(spark, fact_path)
+        existing = read_if_present(spark, fact_path)
         new_rows = warehouse.new_fact_rows(candidates, existing)
         if existing is not None:
             # A later load: keep its (usually small) new rows and the orders they extend,
@@ -236,6 +228,11 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
         if previous is None or "rows" not in appended:
             write_table(customers.customer_rollup(wh.fact), summary_path)
             return
+        # A load that stopped between the fact and this step leaves the rollup behind for good.
+        lines = (previous.agg(F.sum("lines")).first()[0] or 0) + appended["rows"].count()
+        if lines != wh.fact.count():
+            write_table(customers.customer_rollup(wh.fact), summary_path)
+            return
         merged = customers.merge_customer_rollup(previous, appended["rows"], appended["counted"])
         # Written elsewhere first: the summary cannot be replaced while it is being read.
         write_table(materialize(merged, "customer-summary-next"), summary_path)

@@ -167,3 +167,23 @@ FACT_COLUMNS = [
 ]
 
 FACT_PARTITION_COLUMN = "order_month"
+
+# The order-line fact as stored: its business columns and the partition column.
+FACT = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("order_status", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("unit_price", MONEY),
+        T.StructField("discount", MONEY),
+        T.StructField("net_amount", MONEY),
+        T.StructField("total_amount", MONEY),
+        T.StructField(FACT_PARTITION_COLUMN, T.StringType()),
+    ]
+)

@@ -149,3 +149,13 @@ def read_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if os.path.isdir(full) and not entry.startswith(("_", ".")):
             out[entry] = spark.read.parquet(full)
     return out
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no file yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -25,20 +25,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry import schemas
 from basketry.operators import cleaning, warehouse
-from basketry.operators.dedupe import first_loaded, fits_broadcast
+from basketry.operators.dedupe import first_loaded
 from basketry.session import materialize
-from basketry.sources.tables import write_table
+from basketry.sources.tables import read_if_present, write_table
 
 ORDER_FIELDS = [f.name for f in schemas.RAW_ORDERS.fields]
-# Order ids of one batch pushed into the state scan as a literal IN filter, at most.
-PUSHED_ORDER_IDS = 10_000
 LINE_FIELDS = [f.name for f in schemas.RAW_ORDER_ITEMS.fields]
 
 
@@ -67,13 +64,6 @@ def order_arrivals(spark: SparkSession, orders_dir: str, lines_dir: str, max_fil
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class IncrementalOrderLoader:
     """The per-batch work of the incremental fact load (see module doc).
 
@@ -106,10 +96,10 @@ class IncrementalOrderLoader:
 
     def _load_orders(self, spark: SparkSession, batch: DataFrame, customers: DataFrame) -> None:
         raw = batch.where(F.col("kind") == "order").select("order.*")
-        seen = _read_or_none(spark, self.seen_path)
+        seen = read_if_present(spark, self.seen_path)
         first = materialize(warehouse.new_keys(first_loaded(raw, ["order_id"]), seen, ["order_id"]), "arrived-orders")
         clean = cleaning.clean_orders(first, customers, history=seen)
-        clean = warehouse.new_keys(clean, _read_or_none(spark, self.orders_path), ["order_id"])
+        clean = warehouse.new_keys(clean, read_if_present(spark, self.orders_path), ["order_id"])
         # Sorted by order id inside each file, so lookups of a batch's orders skip row groups.
         write_table(clean.sortWithinPartitions("order_id"), self.orders_path, mode="append")
         write_table(first, self.seen_path, mode="append")
@@ -118,7 +108,7 @@ class IncrementalOrderLoader:
         self, spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame, products: DataFrame
     ) -> None:
         arrived = batch.where(F.col("kind") == "line").select("line.*")
-        held = _read_or_none(spark, self.held_path)
+        held = read_if_present(spark, self.held_path)
         if held is not None:
             earlier = held.where(F.col("batch_id") < batch_id)
             last = earlier.agg(F.max("batch_id")).first()[0]
@@ -128,23 +118,14 @@ class IncrementalOrderLoader:
             first_loaded(arrived, ["order_id", "product_id"], "order_item_id"), "arrived-lines"
         )
         lines = cleaning.clean_order_items(candidates)
-        # Only the loaded orders that these lines refer to.  A few thousand ids go into
-        # the scan as an IN filter (row-group statistics skip the rest of the sorted
-        # state); more are matched by a broadcast semi join, or a shuffle join beyond that.
+        # Only the loaded orders that these lines refer to.
         wanted = candidates.select("order_id").distinct()
-        all_orders = spark.read.parquet(self.orders_path)
-        few = wanted.limit(PUSHED_ORDER_IDS + 1).collect()
-        if len(few) <= PUSHED_ORDER_IDS:
-            orders = all_orders.where(F.col("order_id").isin([r["order_id"] for r in few if r["order_id"] is not None]))
-        elif fits_broadcast(wanted, warehouse.NEW_KEYS_BROADCAST_ROWS):
-            orders = all_orders.join(F.broadcast(wanted), "order_id", "left_semi")
-        else:
-            orders = all_orders
+        orders = spark.read.parquet(self.orders_path).join(wanted, "order_id", "left_semi")
         known_products = products.select("product_id").distinct()
         known_customers = customers.select("customer_id").distinct()
         fact = warehouse.build_fact(lines, orders, known_products, known_customers)
         write_table(
-            warehouse.new_fact_rows(fact, _read_or_none(spark, self.fact_path)).hint(
+            warehouse.new_fact_rows(fact, read_if_present(spark, self.fact_path)).hint(
                 "rebalance", schemas.FACT_PARTITION_COLUMN
             ),
             self.fact_path,
@@ -199,7 +180,7 @@ def start_incremental_load(
 
 def read_loaded_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact written by the incremental load (business columns only)."""
-    return spark.read.parquet(os.path.join(root, "fact_orders")).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(schemas.FACT).parquet(os.path.join(root, "fact_orders")).select(*schemas.FACT_COLUMNS)
 
 
 def start_daily_revenue(
@@ -211,8 +192,7 @@ def start_daily_revenue(
     one state row per day, so late lines update their day.  Each batch
     rewrites ``target`` with the complete per-day table (one row per day).
     """
-    fact_schema = spark.read.parquet(fact_dir).schema
-    stream = spark.readStream.schema(fact_schema).parquet(fact_dir)
+    stream = spark.readStream.schema(schemas.FACT).parquet(fact_dir)
     daily = stream.groupBy(F.col("order_date").alias("order_day")).agg(
         F.sum("total_amount").alias("total_amount"), F.count(F.lit(1)).alias("lines")
     )
