@@ -215,21 +215,20 @@ def pareto_cut(fact: DataFrame, share: float = 80.0, rollup: DataFrame | None =
     )
 
 
-def time_between_orders(fact: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def time_between_orders(fact: DataFrame, ranges: int | None = None) -> DataFrame:
     """Days from each fact row's order_date to the previous row of the same customer.
 
     Rows of a customer are ordered by order_date, order_id, product_id; lines
     of one order therefore give 0 days.
     """
     rows = fact.select("customer_id", "order_id", "product_id", "order_date")
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     lagged = previous_in_group(
         rows,
         ["customer_id"],
         [("order_date", True), ("order_id", True), ("product_id", True)],
         "order_date",
         "previous_order_date",
-        **kwargs,
+        ranges,
     )
     return lagged.select(
         "customer_id",

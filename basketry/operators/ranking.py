@@ -5,64 +5,38 @@ total, an exact median) makes Spark move every row into a single partition.
 That is fine for a few thousand rows and fatal for hundreds of millions.
 The recipes here keep the work distributed:
 
-1. Split the total order into contiguous ranges ("buckets") using boundary
-   keys taken from a small seeded sample.  Boundaries are composite keys, so
-   one value shared by a third of all rows is still cut into several buckets
-   by the tie-breaking column.  Bucket ids depend only on a row's key and the
-   boundary literals, so a recomputed task assigns the same ids.
-2. Number rows / accumulate sums inside each bucket with an ordinary
-   partitioned window.
-3. Add the counts and sums of all earlier buckets, taken from a table with
-   one row per (group, bucket), which is tiny.
-
-With few rows the bucket count is 1 and the recipe reduces to a plain window.
+1. Spark's range partitioning cuts the total order into consecutive ranges.
+   Each row is written once with the number of its range, so every later step
+   and every repeated task sees the same ranges.
+2. An ordinary window numbers rows and adds up sums inside each range.
+3. The counts and sums of all earlier ranges are added, from a table with one
+   row per (group, range).
+
+Adaptive execution merges small ranges, so a small table has just one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.session import materialize
 
-# Rows one task sorts for a global order; the bucket count grows with the input.
-ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 40
+# Ranges of a global order; None takes the session's number of shuffle partitions.
+RANGES: int | None = None
 
 
 def _sort_exprs(order: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _before(keys: Sequence[tuple[str, bool]], boundary: Sequence[object]) -> Column:
-    """True when a row's key sorts strictly before ``boundary`` (lexicographic)."""
-    result = None
-    equal_prefix = None
-    for (name, asc), value in zip(keys, boundary):
-        lit = F.lit(value)
-        col = F.col(name)
-        less = col < lit if asc else col > lit
-        term = less if equal_prefix is None else equal_prefix & less
-        result = term if result is None else result | term
-        eq = col == lit
-        equal_prefix = eq if equal_prefix is None else equal_prefix & eq
-    return result
-
-
-def _bucket_expr(keys: Sequence[tuple[str, bool]], boundaries: Sequence[Sequence[object]]) -> Column:
-    """Number of boundaries at or before the row's key, as a balanced CASE tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(keys, boundaries[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(boundaries)).cast("int")
+def _in_ranges(df: DataFrame, order: Sequence[tuple[str, bool]], ranges: int | None) -> DataFrame:
+    """``df``, written once, with the number of each row's range of the order as ``_range``."""
+    ranges = ranges or RANGES
+    parts = df.repartitionByRange(*([ranges] if ranges else []), *_sort_exprs(order))
+    return materialize(parts.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def global_order(
@@ -71,76 +45,51 @@ def global_order(
     by: Sequence[str] = (),
     position: str = "position",
     running: dict[str, str] | None = None,
-    rows_per_bucket: int | None = None,
-    seed: int = 17,
-    materialize_input: bool = True,
-    n: int | None = None,
+    totals: dict[str, str] | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Attach the 1-based ``position`` of each row within its ``by`` group.
 
     ``order`` is a list of ``(column, ascending)`` that must be a total order
     (end it with a unique column) and hold no nulls.  ``running`` maps new
     column names to columns whose running sum, in that order and including
-    the row itself, is attached as well.  ``by`` is meant for a handful of
-    large groups; for many small groups use a partitioned window instead.
-    ``n`` is the row count when the caller knows it (saves one pass).
-    ``materialize_input`` writes the input once before it is read several
-    times; turn it off when the input is cheap to recompute (a plain scan).
+    the row itself, is attached as well; ``totals`` does so for sums over the
+    whole group.  ``by`` is meant for a handful of large groups; for many
+    small groups use a partitioned window instead.
     """
-    running = dict(running or {})
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    written = False
-    if n is None:
-        if materialize_input:
-            # Counting and ranking both read the input: compute it once.
-            df = materialize(df, "ranked-input")
-            written = True
-        n = df.count()
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    keys = [(c, True) for c in by] + list(order)
-    if buckets > 1:
-        if materialize_input and not written:
-            # Sampling, bucket statistics and the ranking itself each read the input.
-            df = materialize(df, "ranked-input")
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-        sample = (
-            df.select(*[c for c, _ in keys])
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*_sort_exprs(keys))
-            .collect()
-        )
-        picks: list[tuple] = []
-        for i in range(1, buckets):
-            row = tuple(sample[(i * len(sample)) // buckets]) if sample else None
-            if row is not None and (not picks or picks[-1] != row):
-                picks.append(row)
-        bucket = _bucket_expr(keys, picks) if picks else F.lit(0)
-    else:
-        bucket = F.lit(0)
-
-    d = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*by, "_bucket").orderBy(*_sort_exprs(order))
-    frame = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(position, F.row_number().over(inner).cast("long"))
-    for name, src in running.items():
-        d = d.withColumn(name, F.sum(src).over(frame))
-    if buckets == 1:
-        return d.drop("_bucket")
+    running, totals = dict(running or {}), dict(totals or {})
+    placed = _in_ranges(df, [*((c, True) for c in by), *order], ranges)
+    inside = Window.partitionBy(*by, "_range").orderBy(*_sort_exprs(order))
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(src).alias(f"_s_{name}") for name, src in running.items()]
-    stats = df.withColumn("_bucket", bucket).groupBy(*by, "_bucket").agg(*aggs)
-    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        *by,
-        "_bucket",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n"),
-        *[F.sum(f"_s_{name}").over(earlier).alias(f"_off_{name}") for name in running],
+    sums = placed.groupBy(*by, "_range").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_sum_{c}") for c in {*running.values(), *totals.values()}]
+    )
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    offsets = sums.select(
+        *[F.col(c).alias(f"_of_{c}") for c in by],
+        F.col("_range").alias("_at"),
+        before("_rows").alias("_rows_before"),
+        *[before(f"_sum_{c}").alias(f"_before_{name}") for name, c in running.items()],
+        *[F.sum(f"_sum_{c}").over(group).alias(name) for name, c in totals.items()],
+    )
+    same = F.col("_range") == F.col("_at")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return (
+        placed.withColumns(
+            {position: F.row_number().over(inside).cast("long")} | {name: F.sum(c).over(upto) for name, c in running.items()}
+        )
+        .join(offsets, same)
+        .select(
+            *df.columns,
+            (F.col(position) + F.col("_rows_before")).alias(position),
+            *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in running],
+            *totals,
+        )
     )
-    d = d.join(offsets, [*by, "_bucket"], "inner")
-    d = d.withColumn(position, F.col(position) + F.col("_off_n"))
-    for name in running:
-        d = d.withColumn(name, F.col(name) + F.coalesce(F.col(f"_off_{name}"), F.lit(0)))
-    return d.drop("_bucket", "_off_n", *[f"_off_{name}" for name in running])
 
 
 def exact_quantiles(
@@ -149,73 +98,35 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    rows_per_bucket: int | None = None,
-    materialize_input: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as ``numpy.quantile``).
 
     For n non-null values sorted ascending, quantile p is
     ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])`` with
-    ``h = p * (n - 1)`` (0-based).  Values are ranked with
-    :func:`global_order`, so no task holds a whole group; only the two
-    order positions around each quantile reach the driver (``2 x groups x
-    probabilities`` rows), where they are interpolated.  Returns a small
-    DataFrame: one row per ``by`` group (one row of nulls for empty input
+    ``h = p * (n - 1)`` (0-based).  Equal values are counted first, before the
+    shuffle, so a value on most of the rows is one row from then on; the
+    distinct values are put in order with :func:`global_order`.  Returns a
+    small DataFrame: one row per ``by`` group (one row of nulls for empty input
     without ``by``), one double column per probability, named by ``names``.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    spark = df.sparkSession
-    base = df.select(
-        *by,
-        F.col(value).cast("double").alias("_v"),
-        F.xxhash64(*[F.col(c) for c in df.columns]).alias("_t"),
-    ).where(F.col("_v").isNotNull())
-    if materialize_input:
-        # Group counts and the ranking both read the values: compute them once.
-        base = materialize(base, "quantile-input")
-    # One row per group: the caller promises few groups.
-    groups = [g for g in base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect() if g["_n"] > 0]
-    by_fields = [f for f in base.schema.fields if f.name in by]
-    out_schema = T.StructType(by_fields + [T.StructField(nm, T.DoubleType()) for nm in names])
-    if not groups:
-        rows = [] if by else [tuple([None] * len(names))]
-        return spark.createDataFrame(rows, out_schema)
-    total = sum(g["_n"] for g in groups)
-    plan: dict[tuple, list[tuple[int, int, float]]] = {}
-    wanted = set()
-    for g in groups:
-        key = tuple(g[c] for c in by)
-        spots = []
-        for p in probs:
-            h = float(p) * (g["_n"] - 1)
-            lo = math.floor(h)
-            hi = math.ceil(h)
-            spots.append((lo + 1, hi + 1, h - lo))
-            wanted.update({key + (lo + 1,), key + (hi + 1,)})
-        plan[key] = spots
-    ranked = global_order(
-        base,
-        [("_v", True), ("_t", True)],
-        by=by,
-        position="_pos",
-        rows_per_bucket=rows_per_bucket,
-        n=total,
-        materialize_input=not materialize_input,
-    )
-    wanted_schema = T.StructType(by_fields + [T.StructField("_pos", T.LongType())])
-    # Bounded by 2 x groups x probabilities rows.
-    wanted_df = spark.createDataFrame(sorted(wanted, key=repr), wanted_schema)
-    hits = ranked.join(F.broadcast(wanted_df), [*by, "_pos"], "inner").select(*by, "_pos", "_v").collect()
-    found = {tuple(r[c] for c in by) + (r["_pos"],): r["_v"] for r in hits}
-    rows = []
-    for key, spots in plan.items():
-        values = []
-        for lo, hi, frac in spots:
-            v_lo, v_hi = found[key + (lo,)], found[key + (hi,)]
-            values.append(v_lo + frac * (v_hi - v_lo))
-        rows.append(key + tuple(values))
-    return spark.createDataFrame(rows, out_schema)
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = global_order(counts, [("_v", True)], by, "_place", running={"_upto": "_n"}, totals={"_all": "_n"}, ranges=ranges)
+
+    def at(index: Column) -> Column:
+        """The value at a 0-based index of its group's sorted values."""
+        return F.max(F.when((F.col("_upto") > index) & (F.col("_upto") - F.col("_n") <= index), F.col("_v")))
+
+    def quantile(p: float) -> Column:
+        h = F.lit(float(p)) * (F.col("_all") - 1)
+        low, high = at(F.floor(h)), at(F.ceil(h))
+        return low + F.max(h - F.floor(h)) * (high - low)
+
+    found = ordered.groupBy(*by).agg(*[quantile(p).alias(name) for p, name in zip(probs, names, strict=True)])
+    # One row per group, and the caller promises few groups.
+    return df.sparkSession.createDataFrame(found.collect(), found.schema)
 
 
 def previous_in_group(
@@ -224,55 +135,36 @@ def previous_in_group(
     order: Sequence[tuple[str, bool]],
     value: str,
     output: str,
-    rows_per_bucket: int | None = None,
-    seed: int = 29,
+    ranges: int | None = None,
 ) -> DataFrame:
     """``lag(value)`` within each ``by`` group, safe for very large groups.
 
     A plain ``Window.partitionBy(by)`` sends a whole group to one task; one
     customer with a third of all rows would then stall the job.  Here the
-    total order ``(by, order)`` is cut into range buckets as in
-    :func:`global_order`, the lag is taken inside (group, bucket), and the
-    first row of a group inside a bucket takes the last value of the same
-    group in the bucket before (a group's rows in consecutive buckets are
-    consecutive in the order).  ``order`` must make rows unique within a group.
+    total order ``(by, order)`` is cut into ranges as in :func:`global_order`
+    and the lag is taken inside (group, range).  The first row of a group in a
+    range takes the group's last value in the range before.  ``order`` must
+    make rows unique within a group.
     """
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    n = df.count()
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    sort_exprs = _sort_exprs(order)
-    if buckets == 1:
-        w = Window.partitionBy(*by).orderBy(*sort_exprs)
-        return df.withColumn(output, F.lag(value).over(w))
-    df = materialize(df, "lag-input")
-    keys = [(c, True) for c in by] + list(order)
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-    sample = (
-        df.select(*[c for c, _ in keys])
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*_sort_exprs(keys))
-        .collect()
-    )
-    picks: list[tuple] = []
-    for i in range(1, buckets):
-        row = tuple(sample[(i * len(sample)) // buckets]) if sample else None
-        if row is not None and (not picks or picks[-1] != row):
-            picks.append(row)
-    bucket = _bucket_expr(keys, picks) if picks else F.lit(0)
-    d = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*by, "_bucket").orderBy(*sort_exprs)
-    d = d.withColumn(output, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    # Last value of each (group, bucket): the max of the sort key, carrying the value.
-    order_struct = F.struct(*[F.col(c) if asc else -F.col(c) for c, asc in order], F.col(value).alias("_val"))
+    placed = _in_ranges(df, [*((c, True) for c in by), *order], ranges)
+    inside = Window.partitionBy(*by, "_range").orderBy(*_sort_exprs(order))
+    # Groups that reach over a border: at most one for each border.
+    spans = placed.groupBy(*by).agg(F.min("_range").alias("_low"), F.max("_range").alias("_high")).where("_low < _high")
     last = (
-        df.withColumn("_bucket", bucket)
-        .groupBy(*by, "_bucket")
-        .agg(F.max(order_struct).alias("_last"))
-        .select(*by, (F.col("_bucket") + 1).alias("_bucket"), F.col("_last._val").alias("_carry"))
+        placed.join(F.broadcast(spans.select(*by)), list(by), "left_semi")
+        .withColumn("_ends", F.lead(F.lit(1)).over(inside).isNull())
+        .where("_ends")
+        .select(*by, "_range", F.col(value).alias("_last"))
+    )
+    carried = last.select(
+        *[F.col(c).alias(f"_of_{c}") for c in by],
+        F.col("_range").alias("_at"),
+        F.lag("_last").over(Window.partitionBy(*by).orderBy("_range")).alias("_carry"),
     )
-    firsts = d.where(F.col("_first")).drop(output).join(last, [*by, "_bucket"], "left").withColumnRenamed(
-        "_carry", output
+    same = F.col("_range") == F.col("_at")
+    for c in by:
+        same &= F.col(c) == F.col(f"_of_{c}")
+    lagged = placed.withColumn(output, F.lag(value).over(inside)).withColumn("_first", F.row_number().over(inside) == 1)
+    return lagged.join(carried, same, "left").select(
+        *df.columns, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(output)).alias(output)
     )
-    rest = d.where(~F.col("_first"))
-    cols = [*df.columns, output]
-    return rest.select(*cols).unionByName(firsts.select(*cols))

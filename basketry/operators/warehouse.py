@@ -64,7 +64,7 @@ def with_surrogate_ids(
         start = F.lit(0).cast("long")
     else:
         start = F.coalesce(existing.select(F.max(id_col)).scalar().cast("long"), F.lit(0).cast("long"))
-    ordered = global_order(new_rows, [(c, True) for c in natural], position="_pos", materialize_input=False)
+    ordered = global_order(new_rows, [(c, True) for c in natural], position="_pos")
     return ordered.select((start + F.col("_pos")).cast("int").alias(id_col), *natural)
 
 
