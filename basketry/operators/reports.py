@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import exact_ratio, pct, period_start, round_money
@@ -87,14 +87,15 @@ def revenue_by_sub_category(fact: DataFrame, products: DataFrame, within: str |
     return joined.groupBy("sub_category").agg(F.sum("_s").cast("decimal(20,2)").alias("total_revenue"))
 
 
+def _of_all(column: str) -> Column:
+    """Sum over all rows of a report; only a handful of groups reach this window."""
+    return F.sum(column).over(Window.partitionBy())
+
+
 def status_distribution(fact: DataFrame) -> DataFrame:
     """order_status, order_count, status_percentage of all fact rows."""
-    total = fact.select(F.count(F.lit(1))).scalar()
-    return (
-        fact.groupBy("order_status")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .select("order_status", "order_count", pct("order_count", total).alias("status_percentage"))
-    )
+    counts = fact.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
+    return counts.select("order_status", "order_count", pct("order_count", _of_all("order_count")).alias("status_percentage"))
 
 
 def orders_by_status(fact: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def orders_by_status(fact: DataFrame) -> DataFrame:
 
 def payment_share(fact: DataFrame) -> DataFrame:
     """payment_method, total_revenue, total_orders, revenue_percentage of the whole fact."""
-    total = fact.select(F.sum("total_amount")).scalar()
+    total = _of_all("total_revenue").cast("decimal(20,2)")
     return (
         fact.groupBy("payment_method")
         .agg(F.sum("total_amount").alias("total_revenue"), F.count_distinct("order_id").alias("total_orders"))
@@ -234,11 +235,10 @@ def order_value_buckets(fact: DataFrame) -> DataFrame:
         .when((v >= 500) & (v <= 2000), F.lit("Medium (500-2000)"))
         .otherwise(F.lit("High (>2000)"))
     )
-    total = fact.select(F.count(F.lit(1))).scalar()
     return (
         fact.groupBy(bucket.alias("order_value_bucket"))
         .agg(F.count(F.lit(1)).alias("order_count"), avg_money("total_amount").alias("average_order_value"))
-        .select("order_value_bucket", "order_count", "average_order_value", pct("order_count", total).alias("percentage"))
+        .select("order_value_bucket", "order_count", "average_order_value", pct("order_count", _of_all("order_count")).alias("percentage"))
     )
 
 
@@ -353,16 +353,17 @@ def approx_daily_active_customers(fact: DataFrame, lg_config_k: int = 16) -> Dat
     per partition and period instead of the ids.
     """
 
-    def estimate(col: str):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
-
-    day = fact.groupBy(F.lit("day").alias("grain"), F.col("order_date").alias("period")).agg(
-        estimate("customer_id").alias("active_customers"), estimate("order_id").alias("orders")
-    )
-    month = fact.groupBy(F.lit("month").alias("grain"), F.trunc("order_date", "month").alias("period")).agg(
-        estimate("customer_id").alias("active_customers"), estimate("order_id").alias("orders")
+    sketch = lambda col: F.hll_sketch_agg(col, lg_config_k)
+    estimate = lambda col: F.hll_sketch_estimate(F.hll_union_agg(col)).cast("long")
+    # One pass over the fact; months merge the sketches of their days.
+    days = fact.groupBy("order_date").agg(sketch("customer_id").alias("buyers"), sketch("order_id").alias("baskets"))
+    day = F.struct(F.lit("day").alias("grain"), F.col("order_date").alias("period"))
+    month = F.struct(F.lit("month").alias("grain"), F.trunc("order_date", "month").alias("period"))
+    return (
+        days.select(F.inline(F.array(day, month)), "buyers", "baskets")
+        .groupBy("grain", "period")
+        .agg(estimate("buyers").alias("active_customers"), estimate("baskets").alias("orders"))
     )
-    return day.unionByName(month)
 
 
 def customer_orders_lookup(fact: DataFrame, customers: DataFrame, customer_id: int) -> DataFrame:
