@@ -47,12 +47,13 @@ def line_tokens(column: pa.Array) -> dict[str, np.ndarray]:
     leaf = count.astype(np.uint64)
     for k in range(LEADING):
         leaf = mix(leaf + np.where(count > k, token[np.minimum(first + k, max(len(token) - 1, 0))] if len(token) else leaf, 0))
-    kept = np.minimum(count, PLACES) + 1
+    kept = np.minimum(count, PLACES + 1)
     offsets = np.concatenate([[0], np.cumsum(kept)])
     flat = np.zeros(offsets[-1], np.uint32)
     single = within < PLACES
     flat[np.repeat(offsets[:-1], count)[single] + within[single]] = (token[single] % np.uint64(2**32 - 1) + np.uint64(1)).astype(np.uint32)
-    flat[offsets[1:] - 1] = (tail % np.uint64(2**32 - 1) + np.uint64(1)).astype(np.uint32)
+    longer = count > PLACES
+    flat[offsets[1:][longer] - 1] = (tail[longer] % np.uint64(2**32 - 1) + np.uint64(1)).astype(np.uint32)
     whole = mix(leaf + sums[last] - sums[first])
     order = np.lexsort((whole, row[first]))
     repeat = np.zeros(len(first), bool)
@@ -63,16 +64,17 @@ def line_tokens(column: pa.Array) -> dict[str, np.ndarray]:
 def merge_templates(lines: np.ndarray, documents: np.ndarray, agreement: float) -> np.ndarray:
     """Documents of each line's template, for the distinct lines of one leaf (a row of tokens each), most frequent first.
 
-    A line joins the template that agrees with it in the largest share of the
-    places behind the leading tokens, if that is at least ``agreement``; a
-    variable place agrees with anything.
+    A line joins the template that has the same fixed token in the largest share
+    of the places behind the leading tokens, if that is at least ``agreement``.
+    A variable place agrees with nothing, so at least that share of a template
+    stays fixed however many lines join it.
     """
     skip = min(LEADING, lines.shape[1] - 1)
     templates, member = np.empty_like(lines), np.zeros(len(lines), np.int64)
     count = 0
     for i, line in enumerate(lines):
         if count:
-            agree = ((templates[:count, skip:] == line[skip:]) | (templates[:count, skip:] == _ANY)).mean(1)
+            agree = (templates[:count, skip:] == line[skip:]).mean(1)
             best = int(agree.argmax())
             if agree[best] >= agreement:
                 templates[best][templates[best] != line] = _ANY

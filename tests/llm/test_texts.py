@@ -143,6 +143,14 @@ def test_templates_generalise_a_varying_place():
     assert merge_counts(lines) == [5, 5, 1]
 
 
+def test_sentences_with_a_common_opening_form_no_template(spark):
+    # Made-up sentences; chained one by one they would make every free place variable.
+    endings = ["cold grey morning", "cold grey evening", "cold wet evening", "dark long night", "gift from grandmother"]
+    rows = [(i, f"It was a {ending}") for i, ending in enumerate(endings)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_documents=2, most_share=1.0).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows)
+
+
 def merge_counts(lines: np.ndarray) -> list[int]:
     return line_templates.merge_templates(lines, np.array([3, 2, 1]), 0.7).tolist()
 
