@@ -8,6 +8,7 @@ variable too.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +22,11 @@ from basketry.session import materialize
 #: Leading tokens that lead to a leaf.
 LEADING = 3
 
-#: Tokens that are kept one by one; all that follow count as one more token.
-PLACES = 16
-
 _ANY = np.uint32(0)
 
 
 def line_tokens(column: pa.Array) -> dict[str, np.ndarray]:
-    """Every line with words: its row, number, leaf, tokens (flat, parted by ``offsets``), length, and whether it is new in its text."""
+    """Every line with words: its row, number, leaf, a hash of the whole line, tokens (flat, parted by ``offsets``) and length."""
     words = Words(column)
     data, starts = words.data, words.starts
     breaks = np.flatnonzero(data == 10)
@@ -39,30 +37,21 @@ def line_tokens(column: pa.Array) -> dict[str, np.ndarray]:
     new = np.ones(len(starts), bool)
     new[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(starts))
-    count = last - first
+    offsets = np.append(first, len(starts))
+    last, count = offsets[1:], np.diff(offsets)
     within = np.arange(len(starts)) - np.repeat(first, count)
     sums = np.cumsum(np.concatenate([np.zeros(1, np.uint64), mix(token + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]))
-    tail = sums[last] - sums[np.minimum(first + PLACES, last)]
     leaf = count.astype(np.uint64)
     for k in range(LEADING):
         leaf = mix(leaf + np.where(count > k, token[np.minimum(first + k, max(len(token) - 1, 0))] if len(token) else leaf, 0))
-    kept = np.minimum(count, PLACES + 1)
-    offsets = np.concatenate([[0], np.cumsum(kept)])
-    flat = np.zeros(offsets[-1], np.uint32)
-    single = within < PLACES
-    flat[np.repeat(offsets[:-1], count)[single] + within[single]] = (token[single] % np.uint64(2**32 - 1) + np.uint64(1)).astype(np.uint32)
-    longer = count > PLACES
-    flat[offsets[1:][longer] - 1] = (tail[longer] % np.uint64(2**32 - 1) + np.uint64(1)).astype(np.uint32)
-    whole = mix(leaf + sums[last] - sums[first])
-    order = np.lexsort((whole, row[first]))
-    repeat = np.zeros(len(first), bool)
-    repeat[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (row[first][order[1:]] == row[first][order[:-1]])
-    return {"row": row[first], "number": number[first], "leaf": leaf, "offsets": offsets, "tokens": flat, "length": words.ends[last - 1] - starts[first] if len(first) else count, "new": ~repeat}
-
-
-def merge_templates(lines: np.ndarray, documents: np.ndarray, agreement: float) -> np.ndarray:
-    """Documents of each line's template, for the distinct lines of one leaf (a row of tokens each), most frequent first.
+    return {
+        "row": row[first], "number": number[first], "leaf": leaf, "whole": mix(leaf + sums[last] - sums[first]), "offsets": offsets,
+        "tokens": (token % np.uint64(2**32 - 1) + np.uint64(1)).astype(np.uint32), "length": words.ends[last - 1] - starts[first] if len(first) else count,
+    }
+
+
+def merge_templates(lines: np.ndarray, agreement: float) -> np.ndarray:
+    """The template of each distinct line of one leaf (a row of tokens each), as the position of the line that began it.
 
     A line joins the template that has the same fixed token in the largest share
     of the places behind the leading tokens, if that is at least ``agreement``.
@@ -70,76 +59,92 @@ def merge_templates(lines: np.ndarray, documents: np.ndarray, agreement: float)
     stays fixed however many lines join it.
     """
     skip = min(LEADING, lines.shape[1] - 1)
-    templates, member = np.empty_like(lines), np.zeros(len(lines), np.int64)
+    least = _least_fixed(lines.shape[1] - skip, agreement)
+    templates, began, member = np.empty_like(lines), np.zeros(len(lines), np.int64), np.zeros(len(lines), np.int64)
     count = 0
     for i, line in enumerate(lines):
         if count:
-            agree = (templates[:count, skip:] == line[skip:]).mean(1)
+            agree = np.count_nonzero(templates[:count, skip:] == line[skip:], axis=1)
             best = int(agree.argmax())
-            if agree[best] >= agreement:
+            if agree[best] >= least:
                 templates[best][templates[best] != line] = _ANY
-                member[i] = best
+                member[i] = began[best]
                 continue
-        templates[count], member[i] = line, count
+        templates[count], began[count], member[i] = line, i, i
         count += 1
-    return np.bincount(member, documents, count)[member].astype(np.int64)
+    return member
+
+
+def _least_fixed(places: int, agreement: float) -> int:
+    return math.ceil(agreement * places - 1e-9)
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement: float = 0.7, most_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines whose template is in at least ``least_documents`` documents.
 
-    Adds ``dropped_lines``, the numbers (from 0) of the dropped lines.  Where
-    recurring lines make up more than ``most_share`` of a text's bytes, the
+    Adds ``dropped_lines``, the numbers (from 0) of the dropped lines.  Lines
+    are compared over their full length, and equal texts count as one document.
+    Where recurring lines make up more than ``most_share`` of a text's bytes, the
     text is a copy of a document, not boilerplate around one, and stays whole.
     Lines without words stay.  Null and empty texts stay as they are, and so do
     all other columns; a ``dropped_lines`` column of the input is replaced.
     Equal rows get equal results.
     """
     docs = docs.drop("dropped_lines")
-    key = F.xxhash64("doc_id", "text")
+    key = F.xxhash64("text")
 
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in by_size(whole):
                 found = line_tokens(batch.column(1))
-                tokens = pa.Array.from_buffers(pa.binary(), len(found["row"]), [None, pa.py_buffer((found["offsets"] * 4).astype(np.int32)), pa.py_buffer(found["tokens"])])
                 yield pa.record_batch({
-                    "text_key": batch.column(0).take(pa.array(found["row"])), "number": found["number"].astype(np.int32), "leaf": found["leaf"].view(np.int64),
-                    "tokens": tokens, "length": found["length"].astype(np.int32), "new": found["new"].astype(np.int32),
+                    "text_key": batch.column(0).take(pa.array(found["row"])), "number": found["number"].astype(np.int32),
+                    "leaf": found["leaf"].view(np.int64), "whole": found["whole"].view(np.int64), "length": found["length"].astype(np.int32),
                 })
 
-    schema = "text_key long, number int, leaf long, tokens binary, length int, new int"
-    lines = materialize(docs.select(key.alias("text_key"), "text").mapInArrow(lines_of, schema), "lines")
-    distinct = lines.groupBy("leaf", "tokens").agg(F.sum("new").alias("documents"))
-    # Few leaves hold enough documents for any template; the others end here.
-    leaves = lines.groupBy("leaf").agg(F.sum("new").alias("all_documents")).where(F.col("all_documents") >= least_documents).select("leaf")
+    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in by_size(whole):
+                found = line_tokens(batch.column(1))
+                tokens = pa.Array.from_buffers(pa.binary(), len(found["row"]), [None, pa.py_buffer((found["offsets"] * 4).astype(np.int32)), pa.py_buffer(found["tokens"])])
+                yield pa.record_batch({"leaf": found["leaf"].view(np.int64), "whole": found["whole"].view(np.int64), "tokens": tokens})
+
+    texts = docs.select(key.alias("text_key"), "text")
+    lines = materialize(texts.mapInArrow(lines_of, "text_key long, number int, leaf long, whole long, length int"), "lines")
+    # Few leaves hold enough documents for any template; only their lines are needed with all tokens.
+    leaves = materialize(lines.groupBy("leaf").agg(F.count_distinct("text_key").alias("documents")).where(F.col("documents") >= least_documents).select("leaf"), "leaves")
+    tokens = texts.mapInArrow(tokens_of, "leaf long, whole long, tokens binary").join(leaves, "leaf")
+    distinct = tokens.groupBy("leaf", "whole").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("times"))
 
     def templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, held, counts = None, [], []
+        leaf, held, ids, times = None, [], [], []
 
         def done() -> Iterator[pa.RecordBatch]:
-            if sum(counts) >= least_documents:
-                rows = np.frombuffer(b"".join(held), np.uint32).reshape(len(held), -1)
-                total = merge_templates(rows, np.array(counts), agreement)
-                some = np.flatnonzero(total >= least_documents)
-                yield pa.record_batch({"leaf": pa.array([leaf] * len(some), pa.int64()), "tokens": pa.array([held[i] for i in some], pa.binary()), "template_documents": total[some]})
+            if sum(times) >= least_documents:
+                member = merge_templates(np.frombuffer(b"".join(held), np.uint32).reshape(len(held), -1), agreement)
+                some = np.flatnonzero(np.bincount(member, times)[member] >= least_documents)
+                whole = np.array(ids)
+                yield pa.record_batch({"leaf": np.full(len(some), leaf), "template": whole[member[some]], "whole": whole[some]})
 
         for batch in batches:
-            for at, tokens, documents in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            for at, ident, line, count in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 if at != leaf:
                     yield from done()
-                    leaf, held, counts = at, [], []
-                held.append(tokens)
-                counts.append(documents)
+                    leaf, held, ids, times = at, [], [], []
+                held.append(line)
+                ids.append(ident)
+                times.append(count)
         yield from done()
 
-    candidates = distinct.join(leaves, "leaf").repartition("leaf").sortWithinPartitions("leaf", F.desc("documents"), "tokens")
-    recurring = candidates.mapInArrow(templates, "leaf long, tokens binary, template_documents long")
-    drops = lines.join(recurring, ["leaf", "tokens"]).groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"), F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("hits"), F.count_distinct("number").alias("numbers"))
-    # Equal rows have counted their lines once each.
-    drops = drops.select(F.col("text_key"), "dropped_lines", (F.col("bytes") * F.col("numbers") / F.col("hits")).alias("bytes"))
+    ordered = distinct.repartition("leaf").sortWithinPartitions("leaf", F.desc("times"), "whole")
+    members = materialize(ordered.mapInArrow(templates, "leaf long, template long, whole long"), "templates")
+    of_template = lines.select("text_key", "whole").join(members, "whole").groupBy("leaf", "template").agg(F.count_distinct("text_key").alias("documents"))
+    recurring = members.join(of_template.where(F.col("documents") >= least_documents), ["leaf", "template"], "left_semi").select("whole").distinct()
+    drops = lines.join(recurring, "whole").groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"), F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("hits"), F.count_distinct("number").alias("numbers"))
+    # Equal texts have counted their lines once each.
+    drops = drops.select(F.col("text_key").alias("text_key_"), "dropped_lines", (F.col("bytes") * F.col("numbers") / F.col("hits")).alias("bytes"))
     none = F.array().cast("array<int>")
-    marked = docs.withColumn("text_key_", key).join(drops.withColumnRenamed("text_key", "text_key_"), "text_key_", "left")
+    marked = docs.withColumn("text_key_", key).join(drops, "text_key_", "left")
     few = F.col("bytes") <= most_share * F.octet_length("text")
     dropped = F.when(few, F.col("dropped_lines")).otherwise(none)
     text = F.when(few, F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")).otherwise(F.col("text"))

@@ -152,7 +152,16 @@ def test_sentences_with_a_common_opening_form_no_template(spark):
 
 
 def merge_counts(lines: np.ndarray) -> list[int]:
-    return line_templates.merge_templates(lines, np.array([3, 2, 1]), 0.7).tolist()
+    member = line_templates.merge_templates(lines, 0.7)
+    return np.bincount(member, [3, 2, 1])[member].astype(int).tolist()
+
+
+def test_paragraphs_with_a_common_opening_stay(spark):
+    rng = random.Random(6)
+    opening = sentence(rng, 16)
+    rows = [(i, f"{opening} {sentence(rng, 100)}\n{sentence(rng, 150)}") for i in range(12)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows)
 
 
 def test_shared_passages_survive_shifts(spark):
