@@ -22,6 +22,9 @@ from basketry.session import materialize
 #: Leading tokens that lead to a leaf.
 LEADING = 3
 
+#: Distinct lines of a leaf that one task compares; larger leaves are split.
+GROUP_LINES = 5000
+
 _ANY = np.uint32(0)
 
 
@@ -79,6 +82,29 @@ def _least_fixed(places: int, agreement: float) -> int:
     return math.ceil(agreement * places - 1e-9)
 
 
+def narrower_groups(group: int, line: np.ndarray, free: list[int] | None, agreement: float) -> list[tuple[int, list[int] | None]]:
+    """Smaller groups for a line of a large one, each with the places where its lines may still differ.
+
+    A template leaves few enough places variable that, of one more parts of
+    the free places, at least one is fixed.  All its lines share that part, so
+    they meet again in the group of lines with the same tokens there.  Where
+    so few places are free that all may vary, the group is one template: it
+    comes back with None.
+    """
+    free = list(range(LEADING, len(line))) if free is None else free
+    places = max(len(line) - LEADING, 0)
+    variable = places - _least_fixed(places, agreement)
+    if len(free) <= variable:
+        return [(group, None)]
+    out = []
+    for k, part in enumerate(np.array_split(np.array(free), variable + 1)):
+        key = np.array([group], np.int64).view(np.uint64) + np.uint64(k + 1)
+        for token in line[part]:
+            key = mix(key * np.uint64(3) + np.uint64(token))
+        out.append((int(mix(key).view(np.int64)[0]), [p for p in free if p not in part]))
+    return out
+
+
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement: float = 0.7, most_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines whose template is in at least ``least_documents`` documents.
 
@@ -136,8 +162,27 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
                 times.append(count)
         yield from done()
 
-    ordered = distinct.repartition("leaf").sortWithinPartitions("leaf", F.desc("times"), "whole")
-    members = materialize(ordered.mapInArrow(templates, "leaf long, template long, whole long"), "templates")
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                {"leaf": part, "whole": ident, "tokens": line, "times": count, "free": free, "settled": free is None}
+                for leaf, ident, line, count, places in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True)
+                for part, free in narrower_groups(leaf, np.frombuffer(line, np.uint32), places, agreement)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("leaf", pa.int64()), ("whole", pa.int64()), ("tokens", pa.binary()), ("times", pa.int64()), ("free", pa.list_(pa.int32())), ("settled", pa.bool_())]))
+
+    found = "leaf long, template long, whole long"
+    groups, members = materialize(distinct.withColumn("free", F.lit(None).cast("array<int>")), "groups"), None
+    while True:
+        large = materialize(groups.groupBy("leaf").count().where(F.col("count") > GROUP_LINES).select("leaf"), "large")
+        ordered = groups.join(large, "leaf", "left_anti").select("leaf", "whole", "tokens", "times").repartition("leaf").sortWithinPartitions("leaf", F.desc("times"), "whole")
+        merged = materialize(ordered.mapInArrow(templates, found), "templates")
+        members = members.union(merged) if members else merged
+        if large.isEmpty():
+            break
+        parts = materialize(groups.join(large, "leaf").select("leaf", "whole", "tokens", "times", "free").mapInArrow(narrowed, "leaf long, whole long, tokens binary, times long, free array<int>, settled boolean"), "groups")
+        members = members.union(parts.where("settled").select("leaf", F.lit(0).cast("long").alias("template"), "whole"))
+        groups = parts.where("not settled").drop("settled")
     of_template = lines.select("text_key", "whole").join(members, "whole").groupBy("leaf", "template").agg(F.count_distinct("text_key").alias("documents"))
     recurring = members.join(of_template.where(F.col("documents") >= least_documents), ["leaf", "template"], "left_semi").select("whole").distinct()
     drops = lines.join(recurring, "whole").groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"), F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("hits"), F.count_distinct("number").alias("numbers"))

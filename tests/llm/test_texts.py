@@ -164,6 +164,19 @@ def test_paragraphs_with_a_common_opening_stay(spark):
     assert {r.doc_id: r.text for r in found} == dict(rows)
 
 
+def test_large_leaves_are_split_without_losing_a_template(spark, monkeypatch):
+    # Made-up log lines: one leaf with two templates that vary in different places, among unique lines.
+    rng = random.Random(7)
+    lines = [f"2024-01-01 10:00 INFO {sentence(rng, 1)} opened the front door again" for _ in range(12)] + [f"2024-01-01 10:00 INFO worker closed its {sentence(rng, 1)} door now" for _ in range(12)]
+    lines += [f"2024-01-01 10:00 INFO {sentence(rng, 6)}" for _ in range(40)]
+    rows = [(i, f"{sentence(rng, 40)}\n{line}") for i, line in enumerate(lines)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(docs).collect()}
+    monkeypatch.setattr(line_templates, "GROUP_LINES", 14)
+    split = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert split == whole and all(whole[i] == [1] for i in range(24)) and not any(whole[i] for i in range(24, 64))
+
+
 def test_shared_passages_survive_shifts(spark):
     rng = random.Random(8)
     passage = sentence(rng, 80)
