@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.jaccard_links import linked_documents
 from basketry.llm.text_arrays import Words, by_size, mix
 from basketry.session import materialize
 
@@ -110,8 +111,9 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
 
     Adds ``dropped_lines``, the numbers (from 0) of the dropped lines.  Lines
     are compared over their full length, and equal texts count as one document.
-    Where recurring lines make up more than ``most_share`` of a text's bytes, the
-    text is a copy of a document, not boilerplate around one, and stays whole.
+    Where they make up more than ``most_share`` of a text's bytes and the text
+    has a near-copy among such texts, its lines recur because the text does, and
+    it stays whole.
     Lines without words stay.  Null and empty texts stay as they are, and so do
     all other columns; a ``dropped_lines`` column of the input is replaced.
     Equal rows get equal results.
@@ -188,9 +190,11 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
     drops = lines.join(recurring, "whole").groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"), F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("hits"), F.count_distinct("number").alias("numbers"))
     # Equal texts have counted their lines once each.
     drops = drops.select(F.col("text_key").alias("text_key_"), "dropped_lines", (F.col("bytes") * F.col("numbers") / F.col("hits")).alias("bytes"))
-    none = F.array().cast("array<int>")
-    marked = docs.withColumn("text_key_", key).join(drops, "text_key_", "left")
-    few = F.col("bytes") <= most_share * F.octet_length("text")
-    dropped = F.when(few, F.col("dropped_lines")).otherwise(none)
-    text = F.when(few, F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")).otherwise(F.col("text"))
-    return marked.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns], dropped.alias("dropped_lines"))
+    drops = materialize(drops, "drops")
+    mostly = docs.select(key.alias("text_key_"), "text").join(drops, "text_key_").where(F.col("bytes") > most_share * F.octet_length("text"))
+    near = linked_documents(mostly.select("text_key_", "text").dropDuplicates(["text_key_"]), id_column="text_key_").where("doc_id <> component_id")
+    copies = materialize(near.select(F.explode(F.array("doc_id", "component_id")).alias("text_key_")).distinct(), "copies")
+    marked = docs.withColumn("text_key_", key).join(drops.join(copies, "text_key_", "left_anti"), "text_key_", "left")
+    some = F.col("dropped_lines").isNotNull()
+    text = F.when(some, F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")).otherwise(F.col("text"))
+    return marked.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns], F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))

@@ -177,6 +177,15 @@ def test_large_leaves_are_split_without_losing_a_template(spark, monkeypatch):
     assert split == whole and all(whole[i] == [1] for i in range(24)) and not any(whole[i] for i in range(24, 64))
 
 
+def test_short_pages_lose_a_long_header_and_near_copies_stay(spark):
+    rng = random.Random(9)
+    header, text = sentence(rng, 30), sentence(rng, 200).split()
+    rows = [(i, f"{header}\n{sentence(rng, 20)}") for i in range(20)]
+    copies = [(100 + i, "\n".join([" ".join(text[:100]), " ".join(text[100:]), f"copy {sentence(rng, 1)}"])) for i in range(12)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()}
+    assert all(found[i] == page.split("\n")[1] for i, page in rows) and all(found[i] == page for i, page in copies)
+
+
 def test_shared_passages_survive_shifts(spark):
     rng = random.Random(8)
     passage = sentence(rng, 80)
