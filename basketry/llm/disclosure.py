@@ -1,7 +1,7 @@
 """Personal data in texts, and the words around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  The
-found values are the protected entities.  A word near an entity discloses it
+found values are the protected entities.  A word discloses an entity
 when, over the whole corpus, seeing the word tells almost as much about the
 entity as naming it: its pointwise mutual information with the entity comes
 close to the entity's own information.  Only Spark's built-in functions are
@@ -25,14 +25,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Cells of the fixed-size filter that tells whether a word may be a candidate.
-FILTER_CELLS = 1 << 16
 
-
-def _found(text: Column, kind: str) -> Column:
+def _found(text: Column, pattern: Column, kind: str) -> Column:
     """Matches of one kind with their code point positions, as structs (start, end, kind, value)."""
-    pattern = PATTERNS[kind]
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>").alias("out"))
 
@@ -70,7 +66,7 @@ def pattern_spans(text: Column) -> Column:
     found = []
     for kind, pattern in PATTERNS.items():
         valid = _VALID[kind]
-        spans = F.filter(_found(text, kind), lambda s: valid(s["value"]))
+        spans = F.filter(_found(text, F.lit(pattern), kind), lambda s: valid(s["value"]))
         # Texts without a match skip the costlier search for positions.
         found.append(F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS)))
     return _sorted_spans(F.concat(*found))
@@ -87,52 +83,35 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _surroundings(base: Column, text: Column, reach: int) -> Column:
-    """Up to ``reach`` code points before and after each span, with their positions."""
-    return F.flatten(F.transform(base, lambda s: F.array(
-        F.struct(s["value"].alias("entity"), F.greatest(F.lit(0), s["start"] - reach).alias("at"), F.substring(text, F.greatest(F.lit(0), s["start"] - reach) + 1, F.least(s["start"], F.lit(reach))).alias("part")),
-        F.struct(s["value"].alias("entity"), s["end"].alias("at"), F.substring(text, s["end"] + 1, F.lit(reach)).alias("part")),
-    )))
-
-
-def _words_near(marked: DataFrame) -> DataFrame:
-    """Words around entities with their positions: (row, entity, word, start, end)."""
-    part = F.col("side.part")
-    # The outermost letters may belong to a word cut in half, so a word needs a neighbour on both sides.
-    pattern = r"(?<=[^\p{L}])\p{L}{3,}(?=[^\p{L}])"
-    values, gaps = F.regexp_extract_all(part, F.lit(pattern), F.lit(0)), F.transform(F.split(part, pattern, -1), F.length)
-    items = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    near = marked.select("row", F.explode("around").alias("side")).select("row", "side.entity", "side.at", items.alias("items"))
-    start = F.expr("at + item.gap + aggregate(slice(items, 1, place), 0, (sum, x) -> sum + x.gap + length(x.value))")
-    return near.select("row", "entity", "at", "items", F.posexplode("items").alias("place", "item")).select(
-        "row", "entity", F.lower("item.value").alias("word"), start.alias("start"), (start + F.length("item.value")).alias("end")
-    )
+def _without_spans(text: Column, spans: Column) -> Column:
+    """The text with every span blanked out, so that all other words keep their positions."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
+    def step(state: Column, span: Column) -> Column:
+        begin = F.greatest(state["at"], span["start"])
+        blanked = F.struct(span["end"].alias("at"), F.concat(state["out"], F.substring(text, state["at"] + 1, begin - state["at"]), F.repeat(F.lit(" "), span["end"] - begin)).alias("out"))
+        return F.when(span["end"] <= state["at"], state).otherwise(blanked)
 
-def _may_be_among(candidates: DataFrame) -> DataFrame:
-    """One row with a bit set of ``FILTER_CELLS`` bits that holds the hashes of all candidate words."""
-    cell = _cell(F.col("word"))
-    slots = candidates.groupBy(F.shiftright(cell, 6).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(word), 64) as int))")).alias("bits"))
-    every = candidates.sparkSession.range(FILTER_CELLS // 64).select(F.col("id").cast("int").alias("slot"))
-    filled = every.join(slots, "slot", "left").select("slot", F.coalesce("bits", F.lit(0)).alias("bits"))
-    return filled.agg(F.transform(F.array_sort(F.collect_list(F.struct("slot", "bits"))), lambda s: s["bits"]).alias("cells"))
+    blank = F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(blank)
 
 
-def _cell(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(FILTER_CELLS)).cast("int")
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), F.lit(0))
 
 
-def find_disclosures(docs: DataFrame, threshold: float = 0.9, support: int = 3, reach: int = 40) -> DataFrame:
+def find_disclosures(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """Personal data and disclosing words of every document.
 
     Returns ``doc_id``, ``base`` (pattern matches) and ``spans`` (with
     disclosing words, kind ``term``), both sorted arrays of (start, end, kind,
     value) in code points, end exclusive.  ``sanitize`` applies them to a text.
 
-    A word within ``reach`` code points of an entity in at least ``support``
-    documents is a candidate.  It discloses the entity when their pointwise
-    mutual information is at least ``threshold`` times the entity's
-    information, from document counts over the whole corpus.  Rarer words
+    A word that shares at least ``support`` documents with an entity, wherever
+    it stands in them, is a candidate.  It discloses the entity when their
+    pointwise mutual information is at least ``threshold`` times the entity's
+    information, from document counts over the whole corpus, and is then marked
+    wherever it occurs, also in documents without the entity.  Rarer words
     carry too little evidence.  Null text counts as empty.  Every row stands
     for itself, so null and repeated ids are kept; other columns are ignored.
     """
@@ -140,23 +119,30 @@ def find_disclosures(docs: DataFrame, threshold: float = 0.9, support: int = 3,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     # The row number holds because the table is written before it is used.
     found = texts.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), pattern_spans(F.col("text")).alias("base"))
-    marked = materialize(found.select("doc_id", "row", "base", _surroundings(F.col("base"), F.col("text"), reach).alias("around")), "entities")
-    near = materialize(_words_near(marked), "near_words")
-    pairs = materialize(near.groupBy("entity", "word").agg(F.count_distinct("row").alias("together")).where(F.col("together") >= support), "candidates")
-    # The bit set has a fixed size, so every task may hold it; it only spares the count of other words.
-    words = texts.select(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).crossJoin(F.broadcast(_may_be_among(pairs)))
-    bit = F.expr("filter(words, w -> getbit(cells[shiftright(cast(pmod(xxhash64(w), {0}) as int), 6)], cast(pmod(xxhash64(w), 64) as int)) = 1)".format(FILTER_CELLS))
-    with_word = words.select(F.explode(bit).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    values = F.array_distinct(F.transform("base", lambda s: s["value"]))
-    with_entity = marked.select(F.explode(values).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    marked = materialize(found.select("doc_id", "row", "base", _without_spans(F.col("text"), F.col("base")).alias("plain")), "entities")
     total = marked.agg(F.count(F.lit(1)).alias("documents"))
+    words = marked.select("row", F.explode(F.array_distinct(F.transform(_words(F.col("plain")), F.lower))).alias("word"))
+    entities = marked.select("row", F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity"))
+    with_entity = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") >= support)
     information = F.log(F.col("documents") / F.col("with_entity"))
+    # A word in more documents than this can't disclose the entity, even if it is in all of the entity's.
+    most = F.col("documents") * F.exp((threshold * -1) * information) * (1 + 1e-9)
+    known = materialize(entities.join(with_entity, "entity").crossJoin(F.broadcast(total)).where(information > 0).withColumn("most", most), "known")
+    limit = known.agg(F.max("most").alias("limit"))
+    with_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("with_word")).where(F.col("with_word") >= support)
+    with_word = materialize(with_word.crossJoin(F.broadcast(limit)).where("with_word <= limit").drop("limit"), "words")
+    beside = words.join(known.select("row").distinct(), "row", "left_semi").join(with_word, "word")
+    pairs = beside.join(known, "row").where("with_word <= most").groupBy("entity", "word", "with_entity", "with_word", "documents").agg(F.count(F.lit(1)).alias("together"))
     shared = F.log(F.col("together") * F.col("documents") / (F.col("with_word") * F.col("with_entity")))
-    telling = pairs.join(with_word, "word").join(with_entity, "entity").crossJoin(F.broadcast(total)).where((information > 0) & (shared >= threshold * information)).select("entity", "word")
-    term = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), F.lit("term").alias("kind"), F.col("word").alias("value"))
-    terms = near.join(telling, ["entity", "word"]).groupBy("row").agg(F.collect_set(term).alias("terms"))
-    both = F.concat("base", F.coalesce("terms", F.array().cast(_SPANS)))
-    return marked.join(terms, "row", "left").select("doc_id", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(_sorted_spans(both)).alias("spans"))
+    telling = materialize(pairs.where((F.col("together") >= support) & (shared >= threshold * information)).select("word").distinct(), "telling")
+    told = materialize(words.join(telling, "word").groupBy("row").agg(F.collect_set("word").alias("told")), "told")
+    # The words as they are written in the text make up the pattern that finds their places.
+    forms = F.array_distinct(F.filter(_words(F.col("plain")), lambda w: F.array_contains("told", F.lower(w))))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
+    patterns = materialize(marked.join(told, "row").select("row", "plain", pattern.alias("pattern")), "patterns")
+    terms = F.transform(_found(F.col("plain"), F.col("pattern"), "term"), lambda s: F.struct(s["start"], s["end"], s["kind"], F.lower(s["value"]).alias("value")))
+    placed = materialize(patterns.select("row", terms.alias("terms")), "terms")
+    return marked.join(placed, "row", "left").select("doc_id", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(_sorted_spans(F.concat("base", "terms"))).alias("spans"))
 
 
 def sanitize(text: Column, spans: Column) -> Column:

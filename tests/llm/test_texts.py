@@ -128,6 +128,15 @@ def test_words_that_give_an_entity_away_are_found_and_removed(spark):
     assert len(clean) == 5 and not any("Zebulon" in r.t or "zed@" in r.t for r in clean)
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    # Made-up contact data: the name is at the edges of texts, far from the address, and in a text without it.
+    filler = "some words that every text of this small corpus has " * 3
+    rows = [(i, f"Zebulon {filler} zed@mail.example.com") for i in range(5)] + [(5, f"{filler} Zebulon")] + [(i, filler) for i in range(6, 400)]
+    found = {r.doc_id: [(s.start, s.end, s.value) for s in r.spans if s.kind == "term"] for r in disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == [(0, 7, "zebulon")] for i in range(5)) and not any(found[i] for i in range(6, 400))
+    assert found[5] == [(len(filler) + 1, len(filler) + 8, "zebulon")]
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     rng = random.Random(3)
     own = [sentence(rng, 30) for _ in range(40)]
