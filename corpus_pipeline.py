@@ -27,10 +27,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, input_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest id."""
-    groups = jaccard_links.linked_documents(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-copies: the one with the smallest id, of equal ids the first."""
+    # Ids may repeat, so each row has a key of its own; it holds because the table is written before it is used.
+    rows = materialize(docs.withColumn("row_", F.monotonically_increasing_id()), "rows")
+    groups = jaccard_links.linked_documents(rows, id_column="row_").select(F.col("doc_id").alias("row_"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_")
+    kept = groups.join(rows.select("row_", "doc_id"), "row_").groupBy("component_id").agg(F.min(order)["row_"].alias("row_"))
+    return rows.join(kept, "row_", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
