@@ -11,6 +11,7 @@ which makes the result exact however the vectors are spread.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,15 +94,21 @@ def nearest_rows(rows: DataFrame, is_query: Column, k: int = 10, id_column: str
     Euclidean distance in double precision; ties go to the smaller id.  With
     fewer candidates a query gets them all.  Vectors that are null, zero or
     hold null or non-finite components take no part, nor do rows with a null
-    id or vectors shorter than the longest.  Ids are taken to be unique; rows
-    that repeat one never find each other.
+    id.  Vectors of each length are searched among themselves.  Ids are taken to
+    be unique; rows that repeat one never find each other.
     """
     usable = usable_vectors(rows.where(F.col(id_column).isNotNull()), vector_column).select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     square = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v)
-    shape = usable.agg(F.max(F.size("vector")).alias("size"), F.avg(square).alias("square")).first()
-    if not shape.size:
+    shapes = usable.groupBy(F.size("vector").alias("size")).agg(F.avg(square).alias("square"), F.count(F.lit(1)).alias("rows"), F.max("asks").alias("asked"))
+    # A length without a query, or with a single row, has no neighbours to find.
+    found = [_nearest_of_size(usable, s.size, float(np.sqrt(s.square / s.size)), k) for s in shapes.where("asked and rows > 1").orderBy("size").collect()]
+    if not found:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    size, scale = shape.size, float(np.sqrt(shape.square / shape.size))
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_size(usable: DataFrame, size: int, scale: float, k: int) -> DataFrame:
+    """``nearest_rows`` among the vectors with ``size`` components, whose usual length is ``scale`` in each."""
     planes = min(PLANES, size)
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,13 @@ def test_few_or_no_vectors(spark):
     assert vector_links.linked_vectors(few.limit(0)).count() == 0
 
 
+def test_a_longer_vector_leaves_the_others_in_the_search(spark):
+    # The vector of another length is malformed on purpose.
+    rows = [(0, [1.0, 0.0], 1), (100, [0.0, 1.0], 1), (7, [1.0, 2.0, 3.0], 1)]
+    found = curve_search.nearest_rows(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 100), (100, 0)}
+
+
 def test_hilbert_neighbours_are_adjacent_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     place = curve_search.hilbert_positions(cells, 3)
