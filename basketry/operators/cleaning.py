@@ -158,20 +158,27 @@ def clean_products(raw_products: DataFrame, category_map: DataFrame, seed: int =
 # ------------------------------------------------------------------- orders
 
 
-def fill_city_state(orders: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Cross-fill city and state from the commonest pairs.
+def place_pairs(raw_orders: DataFrame, home: DataFrame) -> DataFrame:
+    """How often each (city, state) pair occurs in raw orders: columns city, state, n.
 
-    Maps come from rows holding both: each city's commonest state and each
-    state's commonest city (ties: smallest).  Both maps are built before any
-    fill; state is filled first, then city.  ``history`` adds (city, state)
-    rows seen earlier (an incremental load passes the orders already loaded).
+    Every row counts, repeated and re-sent ones too.  A missing city takes the
+    customer's home city (``home``: customer_id, city) first.  Rows are counted
+    before the join, so it sees few rows of a customer with very many orders.
     """
-    both = orders.select("city", "state")
-    if history is not None:
-        both = both.unionByName(history.select("city", "state"))
-    both = both.where(F.col("city").isNotNull() & F.col("state").isNotNull())
-    # One pass over the orders: counts per distinct (city, state) pair feed both maps.
-    pairs = materialize(both.groupBy("city", "state").agg(F.count(F.lit(1)).alias("n")), "city-state-pairs")
+    rows = raw_orders.where(F.col("state").isNotNull())
+    known = rows.where(F.col("city").isNotNull()).groupBy("city", "state").agg(F.count(F.lit(1)).alias("n"))
+    homeless = rows.where(F.col("city").isNull()).groupBy("customer_id", "state").agg(F.count(F.lit(1)).alias("n"))
+    filled = homeless.join(home.where(F.col("city").isNotNull()), "customer_id").select("city", "state", "n")
+    return known.unionByName(filled).groupBy("city", "state").agg(F.sum("n").alias("n"))
+
+
+def fill_city_state(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cross-fill city and state from the commonest ``pairs`` (city, state, n).
+
+    State is filled first with the city's commonest state, then city with the
+    state's commonest city (ties: smallest).
+    """
+    pairs = materialize(pairs, "city-state-pairs")
     state_of_city = commonest_partner(pairs, "city", "state", "n", "_state_of_city")
     city_of_state = commonest_partner(pairs, "state", "city", "n", "_city_of_state")
     o = fill_from_lookup(
@@ -208,16 +215,16 @@ def fill_order_defaults(orders: DataFrame) -> DataFrame:
 def clean_orders(
     raw_orders: DataFrame,
     raw_customers: DataFrame,
-    history: DataFrame | None = None,
+    pairs: DataFrame | None = None,
     earliest_customers: DataFrame | None = None,
 ) -> DataFrame:
     """One clean row per order_id.
 
     Earliest-loaded row survives.  (1) A missing city takes the city of the
     customer's earliest raw customer row.  (2) City and state cross-fill
-    from the commonest pairs.  (3) Defaults for payment, location and
-    status.  order_ts becomes text ``yyyy-MM-dd HH:mm``.  ``history``
-    (clean orders loaded earlier) also feeds the city/state maps.
+    from the commonest pairs of all raw rows, or from ``pairs`` if counts are
+    kept elsewhere.  (3) Defaults for payment, location and status.  order_ts
+    becomes text ``yyyy-MM-dd HH:mm``.
     """
     # The survivors feed several fills; write them once instead of recomputing.
     o = materialize(first_loaded(raw_orders, ["order_id"]).drop("loaded_at"), "orders-first")
@@ -231,7 +238,9 @@ def clean_orders(
         "city",
         "_home_city",
     )
-    o = fill_city_state(o, history)
+    if pairs is None:
+        pairs = place_pairs(raw_orders, earliest.select("customer_id", "city"))
+    o = fill_city_state(o, pairs)
     o = fill_order_defaults(o)
     # Render the instant as UTC wall-clock time whatever the session time zone.
     utc_wall_clock = F.to_utc_timestamp("order_ts", F.current_timezone())

@@ -317,26 +317,30 @@ def high_risk_customers(rfm: DataFrame, quantile: float = 0.9) -> DataFrame:
 
 
 def median_segments(rfm: DataFrame) -> DataFrame:
-    """Segments from the medians of recency, frequency and monetary (later rules win)."""
-    base = rfm.select("customer_id", "recency_days", "frequency", "monetary")
+    """Segments from the medians of recency and monetary value; the first rule that holds decides.
+
+    'Champions' bought within half the median recency for at least twice the
+    median value, 'Loyal' within the median for at least the median; 'At Risk'
+    are silent for over one and a half times the median and below the median
+    value; all others are 'Others'.
+    """
+    base = rfm.select("customer_id", "recency_days", "monetary")
     long = base.select(
         F.explode(
             F.array(
                 F.struct(F.lit("r").alias("k"), F.col("recency_days").cast("double").alias("v")),
-                F.struct(F.lit("f").alias("k"), F.col("frequency").cast("double").alias("v")),
                 F.struct(F.lit("m").alias("k"), F.col("monetary").cast("double").alias("v")),
             )
         ).alias("_kv")
     ).select("_kv.k", "_kv.v")
     med = exact_quantiles(long, "v", [0.5], ["med"], by=["k"])
     mr = med.where(F.col("k") == "r").select("med").scalar()
-    mf = med.where(F.col("k") == "f").select("med").scalar()
     mm = med.where(F.col("k") == "m").select("med").scalar()
-    r, f, m = F.col("recency_days"), F.col("frequency"), F.col("monetary").cast("double")
+    r, m = F.col("recency_days"), F.col("monetary").cast("double")
     seg = (
-        F.when((r > mr) & (f < mf), F.lit("At Risk"))
-        .when(f >= mf, F.lit("Loyal"))
-        .when((r <= mr) & (f >= mf) & (m >= mm), F.lit("Champions"))
+        F.when((r <= mr / 2) & (m >= 2 * mm), F.lit("Champions"))
+        .when((r <= mr) & (m >= mm), F.lit("Loyal"))
+        .when((r > 1.5 * mr) & (m < mm), F.lit("At Risk"))
         .otherwise(F.lit("Others"))
     )
     return base.select("customer_id", seg.alias("segment"))

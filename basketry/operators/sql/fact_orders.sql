@@ -18,8 +18,10 @@ orders_home AS (
     FROM orders_first o LEFT JOIN customers_first c ON o.customer_id = c.customer_id
 ),
 city_state_pairs AS (
-    SELECT city, state, count(*) AS n FROM orders_home
-    WHERE city IS NOT NULL AND state IS NOT NULL GROUP BY city, state
+    -- Every raw row counts, repeated and re-sent ones too.
+    SELECT city, state, count(*) AS n FROM (
+        SELECT coalesce(o.city, c.city) AS city, o.state FROM raw_orders o LEFT JOIN customers_first c ON o.customer_id = c.customer_id
+    ) WHERE city IS NOT NULL AND state IS NOT NULL GROUP BY city, state
 ),
 state_of_city AS (
     SELECT city, state FROM (

@@ -4,9 +4,9 @@ Raw order headers and order lines land as Parquet files in two folders, in
 load-time order.  :func:`start_incremental_load` reads both folders as one
 Structured Streaming source and, per micro-batch (``foreachBatch``):
 
-1. keeps the first arrival of each order id, cleans it as the batch job
-   does (city/state maps also see the orders loaded before) and appends it
-   to the clean-order state;
+1. adds the batch's (city, state) pairs to the running counts, keeps the
+   first arrival of each order id, cleans it as the batch job does with the
+   counts so far, and appends it to the clean-order state;
 2. joins the held lines plus the batch's lines to all clean orders so far;
 3. appends fact rows whose (order_id, product_id) is not in the fact yet;
 4. holds lines whose order, product or customer has not arrived yet.
@@ -64,6 +64,17 @@ def order_arrivals(spark: SparkSession, orders_dir: str, lines_dir: str, max_fil
     )
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a batch as a partition of their own; a replay of the batch replaces it."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 class IncrementalOrderLoader:
     """The per-batch work of the incremental fact load (see module doc).
 
@@ -78,6 +89,7 @@ class IncrementalOrderLoader:
         self.fact_path = os.path.join(root, "fact_orders")
         self.orders_path = os.path.join(root, "state", "clean_orders")
         self.seen_path = os.path.join(root, "state", "raw_orders")
+        self.places_path = os.path.join(root, "state", "place_counts")
         self.held_path = os.path.join(root, "state", "held_lines")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,16 +101,24 @@ class IncrementalOrderLoader:
                 return
             customers = self.raw_customers.where(F.col("loaded_at") <= F.lit(newest))
             products = self.raw_products.where(F.col("loaded_at") <= F.lit(newest))
-            self._load_orders(spark, batch, customers)
+            self._load_orders(spark, batch, batch_id, customers)
             self._load_lines(spark, batch, batch_id, customers, products)
         finally:
             batch.unpersist()
 
-    def _load_orders(self, spark: SparkSession, batch: DataFrame, customers: DataFrame) -> None:
+    def _places(self, raw: DataFrame, batch_id: int, homes: DataFrame) -> DataFrame:
+        """Counts of (city, state) pairs so far: one small partition per batch, so earlier orders aren't read again."""
+        _write_batch(cleaning.place_pairs(raw, homes), self.places_path, batch_id)
+        counts = raw.sparkSession.read.schema("city string, state string, n long, batch_id long").parquet(self.places_path)
+        return counts.where(F.col("batch_id") <= batch_id).groupBy("city", "state").agg(F.sum("n").alias("n"))
+
+    def _load_orders(self, spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame) -> None:
         raw = batch.where(F.col("kind") == "order").select("order.*")
         seen = read_if_present(spark, self.seen_path)
         first = materialize(warehouse.new_keys(first_loaded(raw, ["order_id"]), seen, ["order_id"]), "arrived-orders")
-        clean = cleaning.clean_orders(first, customers, history=seen)
+        earliest = cleaning.first_customers(customers)
+        places = self._places(raw, batch_id, earliest.select("customer_id", "city"))
+        clean = cleaning.clean_orders(first, customers, pairs=places, earliest_customers=earliest)
         clean = warehouse.new_keys(clean, read_if_present(spark, self.orders_path), ["order_id"])
         # Sorted by order id inside each file, so lookups of a batch's orders skip row groups.
         write_table(clean.sortWithinPartitions("order_id"), self.orders_path, mode="append")
@@ -143,14 +163,8 @@ class IncrementalOrderLoader:
             waiting_order.unionByName(waiting_product.drop("customer_id"))
             .unionByName(waiting_buyer.drop("customer_id"))
             .distinct()
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        (
-            still.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.held_path)
         )
+        _write_batch(still, self.held_path, batch_id)
 
 
 def start_incremental_load(
