@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import exact_mean, month_component, pct, round_money
+from basketry.functions.columns import exact_mean, month_component, pct, period_start, round_money
 from basketry.operators.ranking import exact_quantiles, global_order, previous_in_group
 from basketry.operators.reports import as_of_default
 
@@ -431,6 +431,21 @@ def cohort_retention(fact: DataFrame, rollup: DataFrame | None = None) -> DataFr
     )
 
 
+def weekly_cohort_retention(fact: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Customers active per (Monday of the first order's week, whole months since the first order) and retention rate."""
+    days = fact.select("customer_id", "order_date").distinct()
+    first = _roll(fact, rollup).select("customer_id", F.col("first_order_date").alias("_first"))
+    active = (
+        days.join(first, "customer_id")
+        .select("customer_id", period_start("_first", "week").alias("cohort_week"), month_component("order_date", "_first", fold_years=False).alias("month_number"))
+        .groupBy("cohort_week", "month_number")
+        .agg(F.count_distinct("customer_id").alias("customers"))
+    )
+    # Every customer is active in month 0, the month of the first order.
+    everyone = active.where("month_number = 0").select("cohort_week", F.col("customers").alias("_base"))
+    return active.join(everyone, "cohort_week").select("cohort_week", "month_number", "customers", pct("customers", "_base").alias("retention_rate"))
+
+
 def cohort_matrix(retention: DataFrame) -> DataFrame:
     """One row per cohort with a later month: m1..m11 = retention_rate (null where absent)."""
     later = retention.where(F.col("month_number") > 0)

@@ -162,6 +162,36 @@ def revenue_anomalies(daily: DataFrame, threshold: float = -20.0) -> DataFrame:
     )
 
 
+CAUSE_DIMENSIONS = ("city", "category", "payment_method", "order_status")
+
+
+def anomaly_root_causes(fact: DataFrame, products: DataFrame, threshold: float = -20.0) -> DataFrame:
+    """Where the drop of each anomaly day came from: the change per value of four dimensions.
+
+    The fact rows of anomaly days and of the days they are compared with are
+    read once and counted for all dimensions together.  In each dimension the
+    changes add up to the change of the whole day.
+    """
+    daily = fact.groupBy("order_date").agg(F.sum("total_amount").alias("total_amount"))
+    # One row per day of the shop's history.
+    before = daily.withColumn("previous", F.lag("order_date").over(Window.orderBy("order_date")))
+    fell = revenue_anomalies(daily.withColumnRenamed("order_date", "order_day"), threshold)
+    pairs = before.join(fell.select(F.col("date").alias("order_date")), "order_date").select(F.col("order_date").alias("date"), "previous")
+    sides = pairs.select("date", F.explode(F.array(F.struct(F.col("date").alias("order_date"), F.lit(True).alias("is_day")), F.struct(F.col("previous").alias("order_date"), F.lit(False).alias("is_day")))).alias("side"))
+    rows = fact.join(sides.select("date", "side.*"), "order_date").join(products.select("product_id", "category"), "product_id", "left")
+    values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.lower(F.trim(d)).alias("value")) for d in CAUSE_DIMENSIONS]))
+    amount = lambda side: F.coalesce(F.sum(F.when(side, F.col("total_amount"))), F.lit(0)).cast("decimal(20,2)")
+    causes = (
+        rows.select("date", "is_day", "total_amount", values.alias("of"))
+        .groupBy("date", "of.dimension", "of.value")
+        .agg(amount(~F.col("is_day")).alias("previous_revenue"), amount(F.col("is_day")).alias("revenue"))
+        .withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(20,2)"))
+    )
+    whole = causes.where(F.col("dimension") == CAUSE_DIMENSIONS[0]).groupBy("date").agg(F.sum("change").alias("_whole"))
+    share = pct("change", "_whole").cast("decimal(20,2)")
+    return causes.join(whole, "date").select("date", "dimension", "value", "previous_revenue", "revenue", "change", share.alias("drop_share"))
+
+
 def alert_rules(anomalies: DataFrame, repeat: DataFrame, high_risk: DataFrame) -> DataFrame:
     """revenue_anomaly (> 0 days), low_repeat_rate (< 30 %), vip_churn_risk (> 5 customers)."""
     n_anom = anomalies.agg(F.count(F.lit(1)).cast("double").alias("value"))

@@ -423,3 +423,32 @@ def late_line_arrivals(raw_orders: DataFrame, raw_items: DataFrame, hours: int =
         )
         .select("load_day", "lines", "late_lines", pct("late_lines", "lines").alias("late_share"), "max_delay_hours")
     )
+
+
+def dashboard_cube(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Headline numbers for every choice of month, city and category; null means no filter on that column.
+
+    An order has one month and one city, so orders are added up, not told apart
+    again for every choice: each counts once per category, and once where no
+    category is chosen.  Only customers need a distinct count.
+    """
+    city, month = F.lower(F.trim("city")), F.date_format("order_date", "yyyy-MM")
+    rows = join_dimension(fact, products.select("product_id", "category"), ["product_id"], "left")
+    # Dealt by order, so that the window below needs no shuffle of its own.
+    baskets = rows.repartition("order_id").groupBy("order_id", "customer_id", month.alias("order_month"), city.alias("city"), "category").agg(F.sum("net_amount").alias("net"))
+    once = F.when(F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1, 1).otherwise(0)
+    cube = (
+        baskets.withColumn("_once", once)
+        .cube("order_month", "city", "category")
+        .agg(
+            F.sum("net").cast("decimal(20,2)").alias("total_revenue"),
+            F.sum("_once").alias("_orders"),
+            F.count("order_id").alias("_in_category"),
+            F.count_distinct("customer_id").alias("total_customers"),
+            F.grouping("category").alias("_any"),
+        )
+        .withColumn("total_orders", F.when(F.col("_any") == 1, F.col("_orders")).otherwise(F.col("_in_category")))
+    )
+    average = round_money(F.try_divide("total_revenue", "total_orders"), 20)
+    # An empty fact has no row for the choice without filters either.
+    return cube.where("total_orders > 0").select("order_month", "city", "category", "total_revenue", "total_orders", "total_customers", average.alias("avg_order_value"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import cleaning, customers, drivers, profiling, reports, warehouse
+from basketry.operators import cleaning, customers, drivers, orders, profiling, reports, warehouse
 from basketry.plans import etl
 from basketry.session import new_folder
 from basketry.sources.tables import RawTables, read_raw_tables, write_table
@@ -614,3 +614,44 @@ def insight_facts_job(spark: SparkSession, input_dir: str) -> DataFrame:
         revenue_anomalies_job(spark, input_dir),
         high_risk_customers_job(spark, input_dir),
     )
+
+
+# ------------------------------------------------------------------ orders and their lines
+
+
+def order_status_history_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Status of every order over time, from its re-sent rows."""
+    return orders.order_status_history(raw_for(spark, input_dir).orders)
+
+
+def revenue_after_cancellations_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Booked revenue per order month and payment method: lost, kept or still open."""
+    return orders.revenue_after_cancellations(_fact(spark, input_dir), order_status_history_job(spark, input_dir))
+
+
+def rejected_lines_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order lines that never reached the fact, with the reason; written as the rejected_lines table."""
+    wh = warehouse_for(spark, input_dir)
+    path = os.path.join(wh.root, "rejected_lines")
+    write_table(orders.rejected_lines(raw_for(spark, input_dir).order_items, wh.clean, wh.fact), path)
+    return spark.read.parquet(path)
+
+
+def products_bought_together_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Products bought in one order: how often, and how much more often than by chance."""
+    return orders.products_bought_together(_fact(spark, input_dir))
+
+
+def weekly_cohort_retention_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cohort retention by first-order week and whole months since."""
+    return customers.weekly_cohort_retention(_fact(spark, input_dir), rollup=_rollup(spark, input_dir))
+
+
+def anomaly_root_causes_job(spark: SparkSession, input_dir: str, threshold: float = -20.0) -> DataFrame:
+    """Revenue drops broken down by city, category, payment method and order status."""
+    return drivers.anomaly_root_causes(_fact(spark, input_dir), _dim(spark, input_dir, "dim_products"), threshold)
+
+
+def dashboard_cube_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Headline numbers for every cross-filter of month, city and category."""
+    return reports.dashboard_cube(_fact(spark, input_dir), _dim(spark, input_dir, "dim_products"))
