@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import cleaning, customers, drivers, orders, profiling, reports, warehouse
+from basketry.operators import cleaning, customers, drivers, forecasts, orders, profiling, reports, warehouse
 from basketry.plans import etl
 from basketry.session import new_folder
 from basketry.sources.tables import RawTables, read_raw_tables, write_table
@@ -655,3 +655,16 @@ def anomaly_root_causes_job(spark: SparkSession, input_dir: str, threshold: floa
 def dashboard_cube_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Headline numbers for every cross-filter of month, city and category."""
     return reports.dashboard_cube(_fact(spark, input_dir), _dim(spark, input_dir, "dim_products"))
+
+
+def churn_probability_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
+    """Probability that a customer stays away for 90 days; written as the churn_risk_customers table."""
+    wh = warehouse_for(spark, input_dir)
+    path = os.path.join(wh.root, "churn_risk_customers")
+    write_table(forecasts.churn_probability(wh.fact, wh.dims["dim_customers"], as_of), path)
+    return spark.read.parquet(path)
+
+
+def product_demand_forecast_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
+    """Units of each product expected in the next 28 days."""
+    return forecasts.product_demand_forecast(_fact(spark, input_dir), as_of)
