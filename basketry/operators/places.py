@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.dedupe import commonest_partner
+
+
+def place_fills(counts: DataFrame) -> DataFrame:
+    """Mark each city's commonest state and each state's commonest city (ties: smallest) in ``city, state, order_rows``."""
+    states = commonest_partner(counts, "city", "state", "order_rows", "_state")
+    cities = commonest_partner(counts, "state", "city", "order_rows", "_city")
+    return counts.join(states, "city").join(cities, "state").select(
+        "city", "state", "order_rows", (F.col("state") == F.col("_state")).alias("fills_state"), (F.col("city") == F.col("_city")).alias("fills_city")
+    )
+
 
 def partner_history(pairs: DataFrame, key: str, partner: str) -> DataFrame:
     """From when to when which ``partner`` was the commonest of each ``key``.

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.streaming import loads
+from basketry.session import new_folder
+from basketry.streaming import loads, places
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
 
@@ -118,3 +119,23 @@ def test_daily_revenue_restarts_without_double_counting(spark, setting):
     loads.start_daily_revenue(spark, fact_dir, target, ckpt).awaitTermination()
     daily = {r.order_day: (r.total_amount, r.lines) for r in spark.read.parquet(target).collect()}
     assert daily == {dt.date(2024, 3, 4): (Decimal("300.00"), 3)}
+
+
+def test_place_counts_do_not_depend_on_batches_or_restarts(spark):
+    day = dt.datetime(2024, 1, 1)
+    homes = [(1, None, None, None, None, None, "Ama", None, day), (1, None, None, None, None, None, None, None, day), (2, None, None, None, None, None, None, None, day)]
+    customers = spark.createDataFrame(homes, schemas.RAW_CUSTOMERS)
+    order = lambda i, customer, city, state: (f"O{i}", customer, None, day, city, state, None, None, None, day)
+    rows = [
+        order(1, 1, "Ama", "P1"), order(1, 1, "Ama", "P1"), order(2, 1, None, "P2"), order(3, 1, None, "P2"),
+        order(4, 2, None, "P2"), order(5, 2, "Bex", None), order(6, 2, "Bex", "P2"), order(7, 9, "Bex", "P2"),
+    ]
+    results = []
+    for parts in ([rows], [rows[5:], rows[:2], rows[2:5]]):
+        root = new_folder(spark, "places")
+        for part in parts:
+            spark.createDataFrame(part, schemas.RAW_ORDERS).write.mode("append").parquet(f"{root}/landing")
+            places.start_place_counts(spark, f"{root}/landing", customers, root).awaitTermination()
+        places.start_place_counts(spark, f"{root}/landing", customers, root).awaitTermination()
+        results.append({tuple(r) for r in places.read_place_counts(spark, root).collect()})
+    assert results[0] == results[1] == {("Ama", "P1", 2, True, True), ("Ama", "P2", 2, False, True), ("Bex", "P2", 2, True, False)}
