@@ -17,20 +17,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     ``dropDuplicates`` would keep an arbitrary row; here the survivor is fixed
     by an explicit order, so reruns and recomputed tasks agree.
 
-    Written as an aggregation (``min_by`` over an ordering struct) rather than
-    a window: the partial aggregation keeps one row per key in every map
-    task, so even a record copied into a large share of all rows is reduced
-    before the shuffle instead of landing whole on one task.
+    Written as an aggregation (the smallest row as a struct, ordering columns
+    first) rather than a window: the partial aggregation keeps one row per key
+    in every map task, so even a record copied into a large share of all rows is
+    reduced before the shuffle, and each value is sent once.  Rows equal in
+    ``order`` are told apart by the remaining columns.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    fields = [c for c in order if c not in keys] + [c for c in rest if c not in order]
     # (is_null, value) pairs sort nulls last under the natural struct order.
-    ranking = F.struct(
-        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(order)]
-    )
-    row = F.struct(*[F.col(c) for c in rest])
-    first = df.groupBy(*keys).agg(F.min_by(row, ranking).alias("_first"))
-    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
+    row = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(fields)])
+    first = df.groupBy(*keys).agg(F.min(row).alias("_first"))
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.k{fields.index(c)}.v").alias(c) for c in df.columns])
 
 
 def first_loaded(df: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:

@@ -19,7 +19,7 @@ from basketry import schemas
 from basketry.operators import cleaning, customers, profiling, warehouse
 from basketry.operators import reports
 from basketry.session import materialize
-from basketry.sources.tables import RawTables, read_if_present, read_table, write_table
+from basketry.sources.tables import RawTables, read_if_present, write_table
 
 CLEAN_NAMES = ["customers", "products", "orders", "order_items"]
 RAW_OF_CLEAN = {
@@ -98,8 +98,8 @@ def clean_raw_extracts(spark: SparkSession, raw: RawTables, target: str, seed: i
 
 
 def read_clean(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read clean tables written by :func:`clean_raw_extracts`."""
-    return {name: read_table(spark, folder, name, schemas.CLEAN_TABLES[name]) for name in CLEAN_NAMES}
+    """Read clean tables written by :func:`clean_raw_extracts` by their declared schemas; nothing is inferred."""
+    return {name: spark.read.schema(schemas.CLEAN_TABLES[name]).parquet(os.path.join(folder, f"{name}.parquet")) for name in CLEAN_NAMES}
 
 
 def staging_frames(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -139,6 +139,7 @@ class Warehouse:
     dims: dict[str, DataFrame]
     clean: dict[str, DataFrame] = field(default_factory=dict)
     customer_summary: DataFrame | None = None
+    staging: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def fact_rows(self) -> DataFrame:
@@ -146,7 +147,8 @@ class Warehouse:
         return self.fact.select(*schemas.FACT_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"fact_orders": self.fact_rows, **self.dims}
+        """The stored tables by name: fact, dimensions and staging."""
+        return {"fact_orders": self.fact_rows, **self.dims, **self.staging}
 
 
 def open_warehouse(spark: SparkSession, root: str, clean: dict[str, DataFrame] | None = None) -> Warehouse:
@@ -154,7 +156,9 @@ def open_warehouse(spark: SparkSession, root: str, clean: dict[str, DataFrame] |
     fact = spark.read.schema(schemas.FACT).parquet(os.path.join(root, "fact_orders"))
     dims = {name: spark.read.parquet(os.path.join(root, name)) for name in DIM_NAMES}
     summary = read_if_present(spark, os.path.join(root, "customer_summary"))
-    return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {}, customer_summary=summary)
+    kinds = schemas.CLEAN_TABLES | {"orders": schemas.STAGING_ORDERS}
+    staging = {name: spark.read.schema(kinds[name]).parquet(os.path.join(root, "staging", f"{name}.parquet")) for name in CLEAN_NAMES}
+    return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {}, customer_summary=summary, staging=staging)
 
 
 def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str) -> Warehouse:
@@ -190,6 +194,8 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     def load_fact() -> None:
         candidates = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
         existing = read_if_present(spark, fact_path)
+        if existing is not None:
+            candidates = materialize(candidates, "fact-candidates")  # read twice below
         new_rows = warehouse.new_fact_rows(candidates, existing)
         if existing is not None:
             # A later load: keep its (usually small) new rows and the orders they extend,

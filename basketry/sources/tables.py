@@ -142,13 +142,11 @@ def read_clean_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read back stored report results, one sub-folder of Parquet per report."""
-    out: dict[str, DataFrame] = {}
-    for entry in sorted(os.listdir(folder)):
-        full = os.path.join(folder, entry)
-        if os.path.isdir(full) and not entry.startswith(("_", ".")):
-            out[entry] = spark.read.parquet(full)
-    return out
+    """Read back stored report results, one sub-folder of Parquet per report, from any file system that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return {name: spark.read.parquet(os.path.join(folder, name)) for name in names if not name.startswith(("_", "."))}
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:

@@ -7,7 +7,8 @@ import tempfile
 
 from basketry import schemas
 from basketry.plans import jobs
-from basketry.sources.tables import read_clean_csv, read_raw_csv, read_raw_tables, write_clean_csv, write_csv
+from basketry.session import new_folder
+from basketry.sources.tables import read_clean_csv, read_raw_csv, read_raw_tables, read_results, write_clean_csv, write_csv
 
 
 def test_clean_tables_round_trip_through_csv(spark, data_root):
@@ -33,3 +34,10 @@ def test_raw_extracts_read_from_csv_equal_parquet(spark, data_root):
     for a, b in pairs:
         assert a.schema == b.schema
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stored_results_are_read_back_by_name(spark):
+    folder = new_folder(spark, "results")
+    for name in ("daily", "_hidden"):
+        spark.range(3).write.parquet(f"{folder}/{name}")
+    assert {name: df.count() for name, df in read_results(spark, folder).items()} == {"daily": 3}
