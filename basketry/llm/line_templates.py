@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,8 +119,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
     all other columns; a ``dropped_lines`` column of the input is replaced.
     Equal rows get equal results.
     """
-    docs = docs.drop("dropped_lines")
-    key = F.xxhash64("text")
+    columns = [c for c in docs.columns if c != "dropped_lines"]
+    docs = docs.select(F.xxhash64("text").alias("text_key"), F.struct(*columns).alias("row"))
 
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -128,6 +129,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
                 yield pa.record_batch({
                     "text_key": batch.column(0).take(pa.array(found["row"])), "number": found["number"].astype(np.int32),
                     "leaf": found["leaf"].view(np.int64), "whole": found["whole"].view(np.int64), "length": found["length"].astype(np.int32),
+                    "text_bytes": pc.binary_length(batch.column(1)).take(pa.array(found["row"])),
                 })
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +139,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
                 tokens = pa.Array.from_buffers(pa.binary(), len(found["row"]), [None, pa.py_buffer((found["offsets"] * 4).astype(np.int32)), pa.py_buffer(found["tokens"])])
                 yield pa.record_batch({"leaf": found["leaf"].view(np.int64), "whole": found["whole"].view(np.int64), "tokens": tokens})
 
-    texts = docs.select(key.alias("text_key"), "text")
-    lines = materialize(texts.mapInArrow(lines_of, "text_key long, number int, leaf long, whole long, length int"), "lines")
+    texts = docs.select("text_key", F.col("row.text").alias("text"))
+    lines = materialize(texts.mapInArrow(lines_of, "text_key long, number int, leaf long, whole long, length int, text_bytes int"), "lines")
     # Few leaves hold enough documents for any template; only their lines are needed with all tokens.
     leaves = materialize(lines.groupBy("leaf").agg(F.count_distinct("text_key").alias("documents")).where(F.col("documents") >= least_documents).select("leaf"), "leaves")
     tokens = texts.mapInArrow(tokens_of, "leaf long, whole long, tokens binary").join(leaves, "leaf")
@@ -187,14 +189,19 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 10, agreement:
         groups = parts.where("not settled").drop("settled")
     of_template = lines.select("text_key", "whole").join(members, "whole").groupBy("leaf", "template").agg(F.count_distinct("text_key").alias("documents"))
     recurring = members.join(of_template.where(F.col("documents") >= least_documents), ["leaf", "template"], "left_semi").select("whole").distinct()
-    drops = lines.join(recurring, "whole").groupBy("text_key").agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"), F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("hits"), F.count_distinct("number").alias("numbers"))
+    drops = lines.join(recurring, "whole").groupBy("text_key").agg(
+        F.array_sort(F.collect_set("number")).alias("dropped_lines"), F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("number").alias("numbers"), F.first("text_bytes").alias("text_bytes"),
+    )
     # Equal texts have counted their lines once each.
-    drops = drops.select(F.col("text_key").alias("text_key_"), "dropped_lines", (F.col("bytes") * F.col("numbers") / F.col("hits")).alias("bytes"))
-    drops = materialize(drops, "drops")
-    mostly = docs.select(key.alias("text_key_"), "text").join(drops, "text_key_").where(F.col("bytes") > most_share * F.octet_length("text"))
-    near = linked_documents(mostly.select("text_key_", "text").dropDuplicates(["text_key_"]), id_column="text_key_").where("doc_id <> component_id")
-    copies = materialize(near.select(F.explode(F.array("doc_id", "component_id")).alias("text_key_")).distinct(), "copies")
-    marked = docs.withColumn("text_key_", key).join(drops.join(copies, "text_key_", "left_anti"), "text_key_", "left")
-    some = F.col("dropped_lines").isNotNull()
-    text = F.when(some, F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")).otherwise(F.col("text"))
-    return marked.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns], F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
+    mostly = F.col("bytes") * F.col("numbers") / F.col("hits") > most_share * F.col("text_bytes")
+    drops = materialize(drops.select("text_key", "dropped_lines", mostly.alias("mostly")), "drops")
+    # Sorted joins at every size: texts are never held back for a list that may have outgrown a broadcast.
+    suspects = texts.join(drops.where("mostly").select("text_key").hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    near = linked_documents(materialize(suspects, "mostly-recurring"), id_column="text_key").where("doc_id <> component_id")
+    copies = near.select(F.explode(F.array("doc_id", "component_id")).alias("text_key")).distinct()
+    kept = materialize(drops.join(copies, "text_key", "left_anti").select("text_key", "dropped_lines"), "dropped-lines")
+    marked = docs.join(kept.hint("merge"), "text_key", "left")
+    some, whole = F.col("dropped_lines").isNotNull(), F.col("row.text")
+    text = F.when(some, F.array_join(F.filter(F.split(whole, "\n", -1), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")).otherwise(whole)
+    return marked.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
