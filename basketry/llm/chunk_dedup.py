@@ -19,6 +19,9 @@ from basketry.llm.text_arrays import by_size, span_hashes, text_bytes
 #: Mean bytes of a chunk.
 CHUNK_BYTES = 24
 
+#: Last bytes that the rolling hash holds.
+HASHED_BYTES = 16
+
 _GEAR = np.random.Generator(np.random.PCG64(16)).integers(0, 1 << 16, 256, dtype=np.uint16)
 
 
@@ -37,7 +40,10 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
 def chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Chunks of a batch of texts: row, start in the text, size and digest."""
     data, offsets = text_bytes(column)
-    ends = np.union1d(chunk_ends(data), offsets[1:])
+    ends = chunk_ends(data)
+    # Closer to the start of a text, the hash holds bytes of the text before it in the batch.
+    ends = ends[ends - offsets[np.searchsorted(offsets, ends - 1, "right") - 1] >= HASHED_BYTES]
+    ends = np.union1d(ends, offsets[1:])
     ends = ends[ends > 0]
     starts = np.concatenate([[0], ends[:-1]])
     row = np.searchsorted(offsets, starts, "right") - 1
