@@ -93,10 +93,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epoc
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix as documents: each row as often as the mix takes it, cut ones by the nearer whole number.
 
-    Keeps the columns of ``docs``.  Rows that share an id are told apart by
-    their size; equal ones are taken equally often.
+    Keeps the columns of ``docs``, whatever their names.  Texts without words
+    have nothing to add to the mix and are left out, null ones too.  Rows that
+    share an id are told apart by their size; equal ones are taken equally often.
     """
     taken = mix_sources(docs, weights, most_epochs, seed).where("size > 0").groupBy("doc_id", "source", "size").agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("times")).where("times > 0")
-    sized = docs.withColumn("words_", F.regexp_count("text", F.lit(WORD)).cast("long"))
-    same = sized.doc_id.eqNullSafe(taken.doc_id) & sized.source.eqNullSafe(taken.source) & (sized.words_ == taken["size"])
-    return sized.join(taken, same).select(*[sized[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "times")).alias("turn_")).drop("turn_")
+    sized = docs.select(F.struct("*").alias("row"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"))
+    same = F.col("row.doc_id").eqNullSafe(taken.doc_id) & F.col("row.source").eqNullSafe(taken.source) & (sized.words == taken["size"])
+    return sized.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

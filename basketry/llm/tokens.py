@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 
-from basketry.llm.text_arrays import IS_SPACE, Words, span_hashes
+from basketry.llm.text_arrays import IS_SPACE, Words, mix, span_hashes
 
 #: Distinct pieces that a worker remembers at most; then it starts afresh.
 REMEMBERED = 2_000_000
@@ -64,7 +65,8 @@ class ColumnEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # A special token's name in a text is that token, wherever it stands in a word.
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         self.size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self.ends_word = np.zeros(self.size, dtype=bool)
@@ -79,10 +81,14 @@ class ColumnEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offsets that part them; null is empty."""
         words = Words(column)
-        starts, ends, letters = pieces(words)
+        named = words_with(words, self.special)
+        starts, ends, letters = pieces(words, named)
         if not len(starts):
             return np.zeros(0, self.dtype), np.zeros(len(words.offsets), np.int64)
         hashes = span_hashes(words.data, starts, ends)
+        if len(named):  # the case of these names matters, unlike that of other text
+            exact = np.searchsorted(starts, words.starts[named])
+            hashes[exact] = mix(span_hashes(words.data, starts[exact], ends[exact], lower=False))
         number = self.places.find(hashes)
         if (number < 0).any():
             new, first = np.unique(hashes[number < 0], return_index=True)
@@ -116,8 +122,18 @@ class ColumnEncoder:
         self.places.add(keys)
 
 
-def pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of words that are encoded alone: starts, ends, and whether they hold letters only."""
+def words_with(words: Words, names: list[bytes]) -> np.ndarray:
+    """The numbers of the words that hold one of ``names``."""
+    raw = words.data.tobytes()
+    found = [match.start() for name in names for match in re.finditer(re.escape(name), raw)]
+    return np.unique(np.searchsorted(words.starts, np.array(found, np.int64), "right") - 1)
+
+
+def pieces(words: Words, whole_words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of words that are encoded alone: starts, ends, and whether they hold letters only.
+
+    ``whole_words`` are the numbers of words that must not be cut.
+    """
     data = words.data
     if not len(words.starts):
         return words.starts, words.ends, np.zeros(0, bool)
@@ -129,6 +145,8 @@ def pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     odd = np.flatnonzero((data >= 0x80) & ~letter | (data == 0x27))
     whole = np.zeros(len(data) + 1, np.int8)
     odd = np.unique(np.searchsorted(words.starts, odd, "right") - 1)
+    if whole_words is not None:
+        odd = np.union1d(odd, whole_words)
     np.add.at(whole, words.starts[odd], 1)
     np.subtract.at(whole, words.ends[odd], 1)
     whole = np.cumsum(whole, dtype=np.int8).astype(bool)
