@@ -13,27 +13,38 @@ from basketry.llm import jaccard_links, line_templates, queries, retrieval_packi
 from basketry.session import materialize
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier, fitted on all labels, doesn't reject."""
+    """Documents that the toxicity classifier, fitted on all labels, doesn't reject; null and empty texts are scored like any other."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{input_dir}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, model, "toxicity_")
-    return scored.where("toxicity_ < 0.5").drop("toxicity_")
+    score = unused(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """All documents, without lines that recur across documents; ``n_chars`` follows the text."""
-    cleaned = line_templates.drop_recurring_lines(docs).drop("dropped_lines")
+    # The operator replaces a column called dropped_lines, so one of the input goes by another name meanwhile.
+    other = unused(docs, "dropped_lines")
+    cleaned = line_templates.drop_recurring_lines(docs.withColumnRenamed("dropped_lines", other)).drop("dropped_lines").withColumnRenamed(other, "dropped_lines")
     return cleaned.select(*[F.length("text").cast(kind).alias(name) if name == "n_chars" else F.col(name) for name, kind in docs.dtypes])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """One row of each group of near-copies: the one with the smallest id, of equal ids the first."""
     # Ids may repeat, so each row has a key of its own; it holds because the table is written before it is used.
-    rows = materialize(docs.withColumn("row_", F.monotonically_increasing_id()), "rows")
-    groups = jaccard_links.linked_documents(rows, id_column="row_").select(F.col("doc_id").alias("row_"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_")
-    kept = groups.join(rows.select("row_", "doc_id"), "row_").groupBy("component_id").agg(F.min(order)["row_"].alias("row_"))
-    return rows.join(kept, "row_", "left_semi").select(docs.columns)
+    key = unused(docs, "row_key")
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = jaccard_links.linked_documents(rows, id_column=key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order)[key].alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
