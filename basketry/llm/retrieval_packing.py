@@ -1,8 +1,9 @@
 """Fill training windows with documents that share their rare words.
 
 Documents are spread over shards so that likely neighbours meet.  Each shard
-has an inverted index with BM25 weights; the document that opens a window is
-the query, and its best unused neighbours fill the window.
+has an inverted index with BM25 weights from the counts of the whole corpus;
+the document that opens a window is the query, and its best unused neighbours
+fill the window.
 """
 
 from __future__ import annotations
@@ -23,41 +24,56 @@ from basketry.session import new_folder
 #: Tokens of a shard; the next document after it opens a new one.
 SHARD_TOKENS = 2_000_000
 
-#: Of the opening document's terms, so many with the highest weights are looked up.
-QUERY_TERMS = 32
-
 _K1, _B = 1.2, 0.75
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class _Index:
-    """BM25 postings of one shard."""
+class Bm25:
+    """Term weights from document counts of a whole corpus; ``documents_with[t]`` is the number of documents with term ``t``."""
+
+    def __init__(self, documents: int, tokens: int, documents_with: np.ndarray):
+        self.mean = max(tokens, 1) / max(documents, 1)
+        self.idf = np.log1p((documents - documents_with + 0.5) / (documents_with + 0.5))
+
+    def weights(self, terms: np.ndarray, times: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """What a term adds to the score of a document of ``size`` tokens that has it so many ``times``."""
+        return self.idf[terms] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * size / self.mean))
+
+    def meeting_point(self, ids: np.ndarray) -> int:
+        """A number made of three of a document's terms, drawn by weight.
+
+        Each term draws a pseudo-random number that is the same in all
+        documents, divided by its weight, and the smallest ones win.  So two
+        documents get the same first term with a chance that grows with the
+        weight of what they share, and equal documents get equal numbers.
+        """
+        terms, times = np.unique(ids, return_counts=True)
+        draws = (mix(terms.astype(np.uint64) + np.uint64(1)) >> np.uint64(11)) * 2.0**-53
+        races = -np.log1p(-draws) / np.maximum(self.weights(terms, times, len(ids)), 1e-12)
+        point = 0
+        for term in terms[np.argsort(races, kind="stable")[:3]].tolist():
+            point = point * len(self.idf) + term
+        return point
+
 
-    def __init__(self, docs: list[np.ndarray]):
+class ShardIndex:
+    """Postings of one shard's documents, each with its weight in the whole corpus."""
+
+    def __init__(self, docs: list[np.ndarray], corpus: Bm25):
         size = np.array([len(d) for d in docs])
         key = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), size)
-        key, tf = np.unique(key, return_counts=True)
+        key, times = np.unique(key, return_counts=True)
         term, self.doc = key // len(docs), key % len(docs)
-        terms, first = np.unique(term, return_index=True)
-        df = np.diff(np.append(first, len(term)))
-        idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
-        norm = _K1 * (1 - _B + _B * size / size.mean())
-        self.weight = np.repeat(idf, df) * tf * (_K1 + 1) / (tf + norm[self.doc])
-        self.first, self.last = first, first + df
-        # Each document's terms, heaviest first; terms that no other document has find nothing.
-        shared = np.flatnonzero(np.repeat(df, df) > 1)
-        order = shared[np.lexsort((-self.weight[shared], self.doc[shared]))]
-        self.terms, self.of = np.repeat(np.arange(len(terms)), df)[order], np.searchsorted(self.doc[order], np.arange(len(docs) + 1))
-        self.count = len(docs)
+        self.weight = corpus.weights(term, times, size[self.doc])
+        self.first = np.searchsorted(term, np.arange(len(corpus.idf) + 1))
+        self.docs = docs
 
     def neighbours(self, doc: int) -> np.ndarray:
-        """Documents that share a query term, best first, ties in their order."""
-        terms = self.terms[self.of[doc] : self.of[doc + 1]][:QUERY_TERMS]
-        if not len(terms):
-            return terms
-        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.last[terms].tolist(), strict=True)]
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), self.count)
+        """Documents that share a term with this one, best first, ties in their order."""
+        terms = np.unique(self.docs[doc])
+        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms.astype(np.int64) + 1].tolist(), strict=True)]
+        score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(self.docs))
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
 
@@ -101,9 +117,9 @@ class _Windows:
         return pa.record_batch({name: pa.array([p[i] for p in out], pa.int64()) for i, name in enumerate(names)})
 
 
-def _fill(windows: _Windows, ids: list[int | None], docs: list[np.ndarray]) -> None:
+def _fill(windows: _Windows, ids: list[int | None], docs: list[np.ndarray], corpus: Bm25) -> None:
     """Place every document of a shard: whatever opens a window brings its unused neighbours along."""
-    index, unused, near, seed = _Index(docs), np.ones(len(docs), bool), iter(()), 0
+    index, unused, near, seed = ShardIndex(docs, corpus), np.ones(len(docs), bool), iter(()), 0
     for _ in docs:
         current = next((doc for doc in near if unused[doc]), None)
         opens = current is None
@@ -119,7 +135,7 @@ def _fill(windows: _Windows, ids: list[int | None], docs: list[np.ndarray]) -> N
             near = iter(found[unused[found]].tolist())
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: int = 2, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack all documents into sequences of up to ``width`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the
@@ -128,6 +144,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: i
     there.  Every id lies in exactly one piece.  All sequences are full but the
     last few of each task, whose lengths are powers of two.
 
+    Neighbours are searched among the documents of a shard of ``shard_tokens``
+    tokens, by all terms.  Documents meet in a shard by the terms that weigh
+    most in them, so the work grows with the corpus and not with its square; a
+    neighbour that landed in another shard isn't found.
+
     Null text counts as empty; each row is a document of its own, so null and
     repeated ids are kept.  Other columns are ignored; an empty table gives an
     empty result.
@@ -143,16 +164,37 @@ def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: i
                 ids, offsets = encode.encode(batch.column(1))
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
-                # The smallest hash of two tokens in a row: likely the same for texts that share much.
-                pairs = ids.astype(np.uint64)
-                pairs[:-1] = mix((pairs[:-1] << np.uint64(32)) + pairs[1:])
-                pairs[offsets[1:] - 1] = np.iinfo(np.uint64).max  # the end id pairs with nothing
-                meet = np.minimum.reduceat(pairs, offsets[:-1]) if batch.num_rows else pairs
                 blobs = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((offsets * width_of).astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.record_batch({"doc_id": batch.column(0), "meet": (meet >> np.uint64(1)).view(np.int64), "width": np.full(batch.num_rows, width_of, np.int32), "ids": blobs})
+                yield pa.record_batch({"doc_id": batch.column(0), "width": np.full(batch.num_rows, width_of, np.int32), "ids": blobs})
 
     path = new_folder(spark, "tokens")
-    texts.mapInArrow(tokenized, "doc_id long, meet long, width int, ids binary").write.option("compression", "zstd").parquet(path)
+    texts.mapInArrow(tokenized, "doc_id long, width int, ids binary").write.option("compression", "zstd").parquet(path)
+
+    tokens = spark.read.parquet(path)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, size, having = 0, 0, np.zeros(1, np.int64)
+        for batch in batches:
+            for item, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                terms = np.unique(np.frombuffer(blob.as_buffer(), f"<u{item}"))
+                if terms[-1] >= len(having):
+                    having = np.concatenate([having, np.zeros(int(terms[-1]) + 1, np.int64)])
+                having[terms] += 1
+                documents, size = documents + 1, size + len(blob.as_buffer()) // item
+        used = np.flatnonzero(having)
+        yield pa.record_batch({"term": np.append(used, [-1, -2]), "n": np.append(having[used], [documents, size])})
+
+    # One row per vocabulary entry, whatever the corpus: a bounded table for the driver.
+    counts = {row.term: row.n for row in tokens.select("width", "ids").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
+    documents, size = counts.pop(-1, 0), counts.pop(-2, 0)
+    having = np.zeros(max(counts, default=0) + 1, np.int64)
+    having[list(counts)] = list(counts.values())
+    corpus = Bm25(documents, size, having)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            meet = [corpus.meeting_point(np.frombuffer(blob.as_buffer(), f"<u{item}")) for item, blob in zip(batch.column(1).to_pylist(), batch.column(2), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(meet, pa.int64())], ["doc_id", "width", "ids", "meet"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, ids, held, size = _Windows(width, TaskContext.get().partitionId() << 40), [], [], 0
@@ -161,16 +203,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: i
                 ids.append(doc_id)
                 held.append(np.frombuffer(blob.as_py(), f"<u{item}"))
                 size += len(held[-1])
-                if size >= SHARD_TOKENS:
-                    _fill(windows, ids, held)
+                if size >= shard_tokens:
+                    _fill(windows, ids, held, corpus)
                     ids, held, size = [], [], 0
                     yield windows.taken()
         if held:
-            _fill(windows, ids, held)
+            _fill(windows, ids, held, corpus)
         windows.close()
         yield windows.taken(all_of_them=True)
 
     # Equal meeting points are spread by id, so a large group of copies takes as many tasks as it needs.
     place = ["meet", F.xxhash64("doc_id", "ids")]
-    spread = spark.read.parquet(path).repartitionByRange(*place).sortWithinPartitions(*place)
-    return spread.select("doc_id", "width", "ids").mapInArrow(packed, _PIECES)
+    met = tokens.mapInArrow(placed, "doc_id long, width int, ids binary, meet long")
+    return met.repartitionByRange(*place).sortWithinPartitions(*place).select("doc_id", "width", "ids").mapInArrow(packed, _PIECES)
