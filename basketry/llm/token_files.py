@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Write the token ids of all documents, in ascending order of ``doc_id``.
 
     Null text is empty; every document ends with ``end_id``.  A null id comes
-    first; repeated ids are ordered by their text.  Other columns are ignored;
+    first; rows with one id are ordered by a hash of their text.  Other columns are ignored;
     an empty table gives files without blocks.
     """
     spark = docs.sparkSession
@@ -83,7 +83,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 })
                 start += int(offsets[-1])
 
-    ordered = texts.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Spark samples the keys of ranges to its driver, so they hold no texts.
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     path = new_folder(spark, "tokens")
     ordered.mapInArrow(tokenized, "part int, start long, doc_id long, width int, ids binary").write.option("compression", "zstd").parquet(path)
     tokens = spark.read.parquet(path)
