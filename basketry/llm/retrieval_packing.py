@@ -35,6 +35,8 @@ class Bm25:
     def __init__(self, documents: int, tokens: int, documents_with: np.ndarray):
         self.mean = max(tokens, 1) / max(documents, 1)
         self.idf = np.log1p((documents - documents_with + 0.5) / (documents_with + 0.5))
+        # A pseudo-random number for each term, the same in all documents.
+        self.draws = -np.log1p(-(mix(np.arange(1, len(self.idf) + 1, dtype=np.uint64)) >> np.uint64(11)) * 2.0**-53)
 
     def weights(self, terms: np.ndarray, times: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """What a term adds to the score of a document of ``size`` tokens that has it so many ``times``."""
@@ -43,14 +45,12 @@ class Bm25:
     def meeting_point(self, ids: np.ndarray) -> int:
         """A number made of three of a document's terms, drawn by weight.
 
-        Each term draws a pseudo-random number that is the same in all
-        documents, divided by its weight, and the smallest ones win.  So two
+        The terms with the smallest draws divided by weight win.  So two
         documents get the same first term with a chance that grows with the
         weight of what they share, and equal documents get equal numbers.
         """
         terms, times = np.unique(ids, return_counts=True)
-        draws = (mix(terms.astype(np.uint64) + np.uint64(1)) >> np.uint64(11)) * 2.0**-53
-        races = -np.log1p(-draws) / np.maximum(self.weights(terms, times, len(ids)), 1e-12)
+        races = self.draws[terms] / np.maximum(self.weights(terms, times, len(ids)), 1e-12)
         point = 0
         for term in terms[np.argsort(races, kind="stable")[:3]].tolist():
             point = point * len(self.idf) + term
@@ -68,13 +68,24 @@ class ShardIndex:
         self.weight = corpus.weights(term, times, size[self.doc])
         self.first = np.searchsorted(term, np.arange(len(corpus.idf) + 1))
         self.docs = docs
-
-    def neighbours(self, doc: int) -> np.ndarray:
-        """Documents that share a term with this one, best first, ties in their order."""
-        terms = np.unique(self.docs[doc])
-        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms.astype(np.int64) + 1].tolist(), strict=True)]
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(self.docs))
-        found = np.flatnonzero(score)
+        # Terms that many documents have are quicker to add up as whole rows; these hold at most ten times the postings.
+        common = np.flatnonzero(np.diff(self.first) * 10 > len(docs))
+        self.row = np.full(len(corpus.idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        inside = self.row[term] >= 0
+        self.rows[self.row[term[inside]], self.doc[inside]] = self.weight[inside]
+
+    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
+        """Unused documents that share a term with this one, best first, ties in their order."""
+        terms = np.unique(self.docs[doc]).astype(np.int64)
+        row = self.row[terms]
+        score = self.rows[row[row >= 0]].sum(axis=0, dtype=np.float32)
+        rare = terms[row < 0]
+        if len(rare):
+            spans = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.first[rare + 1].tolist(), strict=True)]
+            score = score + np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(self.docs))
+        found = np.flatnonzero((score > 0) & unused)
         return found[np.argsort(-score[found], kind="stable")]
 
 
@@ -131,8 +142,7 @@ def _fill(windows: _Windows, ids: list[int | None], docs: list[np.ndarray], corp
         while at < len(docs[current]):
             at = windows.put(ids[current], docs[current], at)
         if opens or windows.sequence != sequence:
-            found = index.neighbours(current) if windows.fill else np.zeros(0, np.int64)
-            near = iter(found[unused[found]].tolist())
+            near = iter(index.neighbours(current, unused).tolist() if windows.fill else ())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, width: int = 4096, end_id: int = 2, shard_tokens: int = SHARD_TOKENS) -> DataFrame:

@@ -28,8 +28,9 @@ def test_scores_of_a_shard_are_those_of_the_whole_corpus():
     for shard in (docs[:50], docs[50:]):
         index = ShardIndex([np.array(d, np.uint16) for d in shard], corpus)
         for i, query in enumerate(shard):
-            expected = {j: score(query, d) for j, d in enumerate(shard) if set(query) & set(d)}
-            found = index.neighbours(i).tolist()
+            unused = np.arange(len(shard)) % 3 != i % 3
+            expected = {j: score(query, d) for j, d in enumerate(shard) if set(query) & set(d) and unused[j]}
+            found = index.neighbours(i, unused).tolist()
             assert sorted(found) == sorted(expected)
             assert np.allclose([expected[j] for j in found], sorted(expected.values(), reverse=True))
 
