@@ -16,6 +16,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import materialize
+
 CHURN_DAYS = 90
 #: Past days to learn from, each so long before the next that what followed is known.
 CHURN_SNAPSHOTS = 2
@@ -57,6 +59,8 @@ def churn_probability(fact: DataFrame, customers: DataFrame, as_of: dt.date | No
         .agg((F.count_if(F.col("age") < 0) == 0).cast("double").alias("churned"), *[f.alias(n) for n, f in features.items()])
         .where("orders > 0")
     )
+    # Written once: counting, fitting and scoring each read the snapshots.
+    snapshots = materialize(snapshots, "churn-snapshots")
     # Doubling a count matters as much for few orders as for many.
     snapshots = _with_vector(snapshots.withColumns({f"_{n}": F.log1p(n) for n in features}), [f"_{n}" for n in features])
     now, past = snapshots.where(F.col("day") == F.lit(as_of)), snapshots.where(F.col("day") < F.lit(as_of))

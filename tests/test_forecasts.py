@@ -61,3 +61,9 @@ def test_little_history_has_a_defined_result(spark):
     assert [tuple(r) for r in forecasts.product_demand_forecast(one, day).collect()] == [(1, 1, 1.0)]
     none = one.where("false")
     assert forecasts.churn_probability(none, customers).count() == forecasts.product_demand_forecast(none).count() == 0
+
+
+def test_scoring_churn_reads_the_stored_snapshots(spark, small_dir):
+    fact, customers = jobs.load_warehouse_job(spark, small_dir), jobs.dim_customers_incremental_job(spark, small_dir)
+    read = forecasts.churn_probability(fact, customers).inputFiles()
+    assert read and not any("fact_orders" in file for file in read)
