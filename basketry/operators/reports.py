@@ -428,27 +428,38 @@ def late_line_arrivals(raw_orders: DataFrame, raw_items: DataFrame, hours: int =
 def dashboard_cube(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Headline numbers for every choice of month, city and category; null means no filter on that column.
 
-    An order has one month and one city, so orders are added up, not told apart
-    again for every choice: each counts once per category, and once where no
-    category is chosen.  Only customers need a distinct count.
+    Orders and customers are marked once for each choice of filters in which they
+    count, so that marks add up: an order counts once per category, and once where
+    no category is chosen; a customer once per value of the chosen filters.  What is
+    added up for all choices is then one row per month, city and category, however
+    many orders there are.
     """
+    filters = ["order_month", "city", "category"]
     city, month = F.lower(F.trim("city")), F.date_format("order_date", "yyyy-MM")
     rows = join_dimension(fact, products.select("product_id", "category"), ["product_id"], "left")
     # Dealt by order, so that the window below needs no shuffle of its own.
     baskets = rows.repartition("order_id").groupBy("order_id", "customer_id", month.alias("order_month"), city.alias("city"), "category").agg(F.sum("net_amount").alias("net"))
     once = F.when(F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1, 1).otherwise(0)
-    cube = (
-        baskets.withColumn("_once", once)
-        .cube("order_month", "city", "category")
-        .agg(
-            F.sum("net").cast("decimal(20,2)").alias("total_revenue"),
-            F.sum("_once").alias("_orders"),
-            F.count("order_id").alias("_in_category"),
-            F.count_distinct("customer_id").alias("total_customers"),
-            F.grouping("category").alias("_any"),
-        )
-        .withColumn("total_orders", F.when(F.col("_any") == 1, F.col("_orders")).otherwise(F.col("_in_category")))
+    # Few rows are left of a customer with very many orders before customers are dealt to tasks.
+    bought = baskets.withColumn("_once", once).groupBy("customer_id", *filters).agg(
+        F.sum("net").alias("net"), F.sum("_once").alias("_orders"), F.count("order_id").alias("_in_category")
+    )
+    # Bit k marks the choice with grouping id k.  Each order of the filters needs one sort and
+    # marks the choices it begins with; dealt anew each time, so that a task holds one sort only.
+    bought = bought.withColumn("_marks", F.lit(0))
+    for keys, depths in ((["order_month", "city", "category"], (0, 1, 2, 3)), (["city", "category", "order_month"], (1, 2)), (["category", "order_month", "city"], (1, 2))):
+        bought = bought.repartition("customer_id", *keys[: depths[0]])
+        for depth in depths:
+            first = F.row_number().over(Window.partitionBy("customer_id", *keys[:depth]).orderBy(*(keys[depth:] or ["customer_id"]))) == 1
+            choice = sum(4 >> filters.index(c) for c in keys[depth:])
+            bought = bought.withColumn("_marks", F.col("_marks") + F.when(first & F.col("customer_id").isNotNull(), 1 << choice).otherwise(0))
+    buyers = [F.count_if(F.col("_marks").bitwiseAND(1 << k) > 0).alias(f"_buyers_{k}") for k in range(8)]
+    cells = bought.groupBy(*filters).agg(*[F.sum(c).alias(c) for c in ("net", "_orders", "_in_category")], *buyers)
+    cube = cells.cube(*filters).agg(
+        F.sum("net").cast("decimal(20,2)").alias("total_revenue"),
+        F.when(F.grouping("category") == 1, F.sum("_orders")).otherwise(F.sum("_in_category")).alias("total_orders"),
+        F.element_at(F.array(*[F.sum(f"_buyers_{k}") for k in range(8)]), (F.grouping_id() + 1).cast("int")).alias("total_customers"),
     )
     average = round_money(F.try_divide("total_revenue", "total_orders"), 20)
     # An empty fact has no row for the choice without filters either.
-    return cube.where("total_orders > 0").select("order_month", "city", "category", "total_revenue", "total_orders", "total_customers", average.alias("avg_order_value"))
+    return cube.where("total_orders > 0").select(*filters, "total_revenue", "total_orders", "total_customers", average.alias("avg_order_value"))

@@ -80,3 +80,9 @@ def test_cube_counts_orders_once_per_choice(spark):
     assert len(found) == 12 and found[None, None, None] == (40, 3, 2)
     assert found[None, None, "Garden"] == (20, 2, 1) and found["2024-01", "ama", "Pets"] == (20, 2, 2)
     assert reports.dashboard_cube(fact.where("false"), products).count() == 0
+
+
+def test_dashboard_cube_copies_no_customers_for_each_choice(spark, small_dir):
+    plan = jobs.dashboard_cube_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any("customer_id" in line for line in copied)
