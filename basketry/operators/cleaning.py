@@ -226,9 +226,15 @@ def clean_orders(
     kept elsewhere.  (3) Defaults for payment, location and status.  order_ts
     becomes text ``yyyy-MM-dd HH:mm``.
     """
-    # The survivors feed several fills; write them once instead of recomputing.
-    o = materialize(first_loaded(raw_orders, ["order_id"]).drop("loaded_at"), "orders-first")
     earliest = earliest_customers if earliest_customers is not None else first_loaded(raw_customers, ["customer_id"])
+    if pairs is None:
+        pairs = place_pairs(raw_orders, earliest.select("customer_id", "city"))
+    return fill_orders(first_loaded(raw_orders, ["order_id"]), earliest, pairs)
+
+
+def fill_orders(orders: DataFrame, earliest: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Steps (1) to (3) of :func:`clean_orders` for raw orders whose ids are unique already."""
+    o = orders.drop("loaded_at")
     home = earliest.select("customer_id", F.col("city").alias("_home_city"))
     o = fill_from_lookup(
         o,
@@ -238,8 +244,6 @@ def clean_orders(
         "city",
         "_home_city",
     )
-    if pairs is None:
-        pairs = place_pairs(raw_orders, earliest.select("customer_id", "city"))
     o = fill_city_state(o, pairs)
     o = fill_order_defaults(o)
     # Render the instant as UTC wall-clock time whatever the session time zone.
@@ -279,5 +283,9 @@ def dedupe_raw_lines(raw_items: DataFrame) -> DataFrame:
 
 def clean_order_items(raw_items: DataFrame) -> DataFrame:
     """One typed line per (order_id, product_id) with parsed money."""
-    li = dedupe_raw_lines(raw_items).drop("loaded_at")
-    return _conform(parse_line_money(li), schemas.CLEAN_ORDER_ITEMS)
+    return typed_lines(dedupe_raw_lines(raw_items))
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Clean lines from raw ones that are unique by order and product already."""
+    return _conform(parse_line_money(lines.drop("loaded_at")), schemas.CLEAN_ORDER_ITEMS)

@@ -21,15 +21,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     first) rather than a window: the partial aggregation keeps one row per key
     in every map task, so even a record copied into a large share of all rows is
     reduced before the shuffle, and each value is sent once.  Rows equal in
-    ``order`` are told apart by the remaining columns.
+    ``order`` are told apart by the remaining columns.  The struct is flat, as
+    nested ones take twice the memory while Spark sorts the rows by key.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     fields = [c for c in order if c not in keys] + [c for c in rest if c not in order]
-    # (is_null, value) pairs sort nulls last under the natural struct order.
-    row = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"k{i}") for i, c in enumerate(fields)])
+    # A flag before each value sorts nulls last under the natural struct order.
+    row = F.struct(*[part for i, c in enumerate(fields) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
     first = df.groupBy(*keys).agg(F.min(row).alias("_first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.k{fields.index(c)}.v").alias(c) for c in df.columns])
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.v{fields.index(c)}").alias(c) for c in df.columns])
 
 
 def first_loaded(df: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:

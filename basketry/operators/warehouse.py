@@ -132,7 +132,8 @@ def build_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, custome
     header = valid_fact_orders(orders, customers).select(
         "order_id", "customer_id", "order_date", "city", "state", "payment_method", "order_status", "total_amount"
     )
-    line = drop_orphan_lines(lines, products, orders).select(
+    # The join with the headers below drops the lines without an order.
+    line = lines.join(products.select("product_id"), "product_id", "left_semi").select(
         "order_id", "product_id", "quantity", "unit_price", "discount", "net_amount"
     )
     fact = line.join(header, "order_id", "inner")

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from basketry import schemas
 from basketry.operators import warehouse
-from basketry.plans import etl
+from basketry.plans import etl, jobs
 from tests.factories import clean_tables
 
 
@@ -80,3 +80,9 @@ def test_customer_summary_is_merged_on_later_loads(spark):
     assert stored == full
     assert stored[2]["orders"] == 1 and stored[2]["lines"] == 2
     assert stored[1]["orders"] == 2 and stored[1]["last_order_date"] == dt.date(2024, 4, 2)
+
+
+def test_the_fact_is_built_from_one_read_of_each_table(spark, small_dir):
+    clean = jobs.clean_for(spark, small_dir)
+    fact = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
+    assert fact._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 4
