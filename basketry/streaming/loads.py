@@ -88,7 +88,6 @@ class IncrementalOrderLoader:
         self.root = root
         self.fact_path = os.path.join(root, "fact_orders")
         self.orders_path = os.path.join(root, "state", "clean_orders")
-        self.seen_path = os.path.join(root, "state", "raw_orders")
         self.places_path = os.path.join(root, "state", "place_counts")
         self.held_path = os.path.join(root, "state", "held_lines")
 
@@ -101,8 +100,9 @@ class IncrementalOrderLoader:
                 return
             customers = self.raw_customers.where(F.col("loaded_at") <= F.lit(newest))
             products = self.raw_products.where(F.col("loaded_at") <= F.lit(newest))
-            self._load_orders(spark, batch, batch_id, customers)
-            self._load_lines(spark, batch, batch_id, customers, products)
+            earliest = cleaning.first_customers(customers)
+            self._load_orders(spark, batch, batch_id, earliest)
+            self._load_lines(spark, batch, batch_id, earliest.select("customer_id"), products)
         finally:
             batch.unpersist()
 
@@ -112,20 +112,18 @@ class IncrementalOrderLoader:
         counts = raw.sparkSession.read.schema("city string, state string, n long, batch_id long").parquet(self.places_path)
         return counts.where(F.col("batch_id") <= batch_id).groupBy("city", "state").agg(F.sum("n").alias("n"))
 
-    def _load_orders(self, spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame) -> None:
+    def _load_orders(self, spark: SparkSession, batch: DataFrame, batch_id: int, earliest: DataFrame) -> None:
         raw = batch.where(F.col("kind") == "order").select("order.*")
-        seen = read_if_present(spark, self.seen_path)
-        first = materialize(warehouse.new_keys(first_loaded(raw, ["order_id"]), seen, ["order_id"]), "arrived-orders")
-        earliest = cleaning.first_customers(customers)
         places = self._places(raw, batch_id, earliest.select("customer_id", "city"))
-        clean = cleaning.clean_orders(first, customers, pairs=places, earliest_customers=earliest)
-        clean = warehouse.new_keys(clean, read_if_present(spark, self.orders_path), ["order_id"])
+        # Read twice: for the ids to look up and for the rows that are new.
+        first = materialize(first_loaded(raw, ["order_id"]), "arrived-orders")
+        fresh = warehouse.new_keys(first, read_if_present(spark, self.orders_path), ["order_id"])
+        clean = cleaning.fill_orders(fresh, earliest, places)
         # Sorted by order id inside each file, so lookups of a batch's orders skip row groups.
         write_table(clean.sortWithinPartitions("order_id"), self.orders_path, mode="append")
-        write_table(first, self.seen_path, mode="append")
 
     def _load_lines(
-        self, spark: SparkSession, batch: DataFrame, batch_id: int, customers: DataFrame, products: DataFrame
+        self, spark: SparkSession, batch: DataFrame, batch_id: int, known_customers: DataFrame, products: DataFrame
     ) -> None:
         arrived = batch.where(F.col("kind") == "line").select("line.*")
         held = read_if_present(spark, self.held_path)
@@ -137,32 +135,30 @@ class IncrementalOrderLoader:
         candidates = materialize(
             first_loaded(arrived, ["order_id", "product_id"], "order_item_id"), "arrived-lines"
         )
-        lines = cleaning.clean_order_items(candidates)
-        # Only the loaded orders that these lines refer to.
+        # Only the loaded orders that these lines refer to; the fact and the held lines both need them.
         wanted = candidates.select("order_id").distinct()
-        orders = spark.read.parquet(self.orders_path).join(wanted, "order_id", "left_semi")
-        known_products = products.select("product_id").distinct()
-        known_customers = customers.select("customer_id").distinct()
-        fact = warehouse.build_fact(lines, orders, known_products, known_customers)
+        orders = materialize(spark.read.parquet(self.orders_path).join(wanted, "order_id", "left_semi"), "wanted-orders")
+        known_products = materialize(products.select("product_id").distinct(), "known-products")
+        fact = warehouse.build_fact(cleaning.typed_lines(candidates), orders, known_products, known_customers)
+        existing = read_if_present(spark, self.fact_path)
+        if existing is not None:
+            fact = materialize(fact, "fact-candidates")  # read twice below
         write_table(
-            warehouse.new_fact_rows(fact, read_if_present(spark, self.fact_path)).hint(
-                "rebalance", schemas.FACT_PARTITION_COLUMN
-            ),
+            warehouse.new_fact_rows(fact, existing).hint("rebalance", schemas.FACT_PARTITION_COLUMN),
             self.fact_path,
             partition_by=[schemas.FACT_PARTITION_COLUMN],
             mode="append",
         )
         # Hold lines that could still land: order, product or buyer not arrived yet.
-        waiting_order = candidates.join(orders.select("order_id"), "order_id", "left_anti")
-        with_order = candidates.join(orders.select("order_id", "customer_id"), "order_id", "inner")
-        waiting_product = with_order.join(known_products, "product_id", "left_anti")
-        waiting_buyer = with_order.where(F.col("customer_id").isNotNull()).join(
-            known_customers, "customer_id", "left_anti"
+        buyers = known_customers.withColumn("_buyer", F.lit(True))
+        arrived_orders = orders.select("order_id", "customer_id").join(buyers, "customer_id", "left").select(
+            "order_id", (F.col("customer_id").isNull() | F.col("_buyer").isNotNull()).alias("_settled")
         )
         still = (
-            waiting_order.unionByName(waiting_product.drop("customer_id"))
-            .unionByName(waiting_buyer.drop("customer_id"))
-            .distinct()
+            candidates.join(arrived_orders, "order_id", "left")
+            .join(known_products.withColumn("_product", F.lit(True)), "product_id", "left")
+            .where(~F.coalesce("_settled", F.lit(False)) | F.col("_product").isNull())
+            .select(*candidates.columns)
         )
         _write_batch(still, self.held_path, batch_id)
 

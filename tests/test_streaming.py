@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.operators import cleaning
 from basketry.session import new_folder
 from basketry.streaming import loads, places
 
@@ -139,3 +140,12 @@ def test_place_counts_do_not_depend_on_batches_or_restarts(spark):
         places.start_place_counts(spark, f"{root}/landing", customers, root).awaitTermination()
         results.append({tuple(r) for r in places.read_place_counts(spark, root).collect()})
     assert results[0] == results[1] == {("Ama", "P1", 2, True, True), ("Ama", "P2", 2, False, True), ("Bex", "P2", 2, True, False)}
+
+
+def test_the_lines_of_a_batch_are_deduplicated_once(spark, setting, monkeypatch):
+    def again(_lines):
+        raise AssertionError("these lines are unique already")
+
+    monkeypatch.setattr(cleaning, "dedupe_raw_lines", again)
+    land(spark, setting, orders=[order("A", 1, 1, 1)], lines=[line(1, "A", 1, 2), line(2, "A", 1, 3)])
+    assert set(run(spark, setting)) == {("A", 1)}
