@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.session import materialize
@@ -17,20 +17,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     ``dropDuplicates`` would keep an arbitrary row; here the survivor is fixed
     by an explicit order, so reruns and recomputed tasks agree.
 
-    Written as an aggregation (the smallest row as a struct, ordering columns
-    first) rather than a window: the partial aggregation keeps one row per key
-    in every map task, so even a record copied into a large share of all rows is
-    reduced before the shuffle, and each value is sent once.  Rows equal in
-    ``order`` are told apart by the remaining columns.  The struct is flat, as
-    nested ones take twice the memory while Spark sorts the rows by key.
+    Spark keeps only the first row of each key in every map task before the
+    shuffle, so a record copied into a large share of all rows is reduced there.
+    A window sorts plain rows in compiled code; the smallest struct per key is
+    found row by row and holds nearly twice the memory, so it spills sooner.
+    Rows equal in ``order`` are told apart by the remaining columns.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    fields = [c for c in order if c not in keys] + [c for c in rest if c not in order]
-    # A flag before each value sorts nulls last under the natural struct order.
-    row = F.struct(*[part for i, c in enumerate(fields) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
-    first = df.groupBy(*keys).agg(F.min(row).alias("_first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.v{fields.index(c)}").alias(c) for c in df.columns])
+    fields = [c for c in order if c not in keys] + [c for c in df.columns if c not in keys and c not in order]
+    by_order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in fields])
+    return df.withColumn("_place", F.row_number().over(by_order)).where("_place = 1").select(*df.columns)
 
 
 def first_loaded(df: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:

@@ -211,3 +211,10 @@ def test_whole_number_imputation_stays_in_quota_bins(spark):
     assert leftover == 0
     for k in range(1, 31):
         assert after.get(k, 0) == counts_before[k - 1] + quotas[k - 1]
+
+
+def test_repeated_rows_are_reduced_before_the_shuffle_as_plain_rows(spark, small_dir):
+    lines = cleaning.dedupe_raw_lines(spark.read.parquet(f"{small_dir}/raw_order_items.parquet"))
+    plan = lines._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "Aggregate" not in plan
