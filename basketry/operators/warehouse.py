@@ -177,11 +177,6 @@ def post_load_checks(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Counts, distinct orders, orphans and duplicate keys, with a pass flag."""
     counts = [("rows_fact", fact)] + [(f"rows_{name}", df) for name, df in dims.items()]
     parts = [df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(n).alias("check_name"), "value", F.lit(True).alias("passed")) for n, df in counts]
-    parts.append(
-        fact.agg(F.count_distinct("order_id").alias("value")).select(
-            F.lit("distinct_orders").alias("check_name"), "value", F.lit(True).alias("passed")
-        )
-    )
     for name, dim, key in [
         ("orphans_customer", dims["dim_customers"], "customer_id"),
         ("orphans_product", dims["dim_products"], "product_id"),
@@ -192,14 +187,21 @@ def post_load_checks(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("value"))
             .select(F.lit(name).alias("check_name"), "value", (F.col("value") == 0).alias("passed"))
         )
-    dup = (
-        fact.groupBy("order_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("value"))
-        .select(F.lit("duplicate_keys").alias("check_name"), "value", (F.col("value") == 0).alias("passed"))
+    # Dealt by order once: pairs and orders are both counted where their rows lie.
+    pairs = fact.select("order_id", "product_id").repartition("order_id").groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = pairs.groupBy("order_id").agg(F.count_if(F.col("n") > 1).alias("repeated"))
+    found = per_order.agg(F.count("order_id").alias("orders"), F.coalesce(F.sum("repeated"), F.lit(0)).alias("repeated"))
+    check = lambda name, value, passed: F.struct(F.lit(name).alias("check_name"), value.alias("value"), passed.alias("passed"))
+    parts.append(
+        found.select(
+            F.inline(
+                F.array(
+                    check("distinct_orders", F.col("orders"), F.lit(True)),
+                    check("duplicate_keys", F.col("repeated"), F.col("repeated") == 0),
+                )
+            )
+        )
     )
-    parts.append(dup)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -86,3 +86,16 @@ def test_the_fact_is_built_from_one_read_of_each_table(spark, small_dir):
     clean = jobs.clean_for(spark, small_dir)
     fact = warehouse.build_fact(clean["order_items"], clean["orders"], clean["products"], clean["customers"])
     assert fact._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 4
+
+
+def test_repeated_keys_and_orders_are_counted_in_one_pass(spark, small_dir):
+    wh = jobs.warehouse_for(spark, small_dir)
+    rows = wh.fact_rows.limit(5)
+    found = {r.check_name: (r.value, r.passed) for r in warehouse.post_load_checks(rows.unionByName(rows), wh.dims).collect()}
+    orders = rows.select("order_id").distinct().count()
+    assert found["distinct_orders"] == (orders, True) and found["duplicate_keys"] == (5, False)
+    none = {r.check_name: (r.value, r.passed) for r in warehouse.post_load_checks(rows.where("false"), wh.dims).collect()}
+    assert none["distinct_orders"] == (0, True) and none["duplicate_keys"] == (0, True)
+    # Row count, two orphan checks, and one read for orders and keys; the six dimensions, and two of them again.
+    plan = warehouse.post_load_checks(wh.fact_rows, wh.dims)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4 + 6 + 2
