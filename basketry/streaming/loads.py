@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry import schemas
 from basketry.operators import cleaning, warehouse
 from basketry.operators.dedupe import first_loaded
+from basketry.plans.etl import run_concurrently
 from basketry.session import materialize
 from basketry.sources.tables import read_if_present, write_table
 
@@ -100,9 +101,15 @@ class IncrementalOrderLoader:
                 return
             customers = self.raw_customers.where(F.col("loaded_at") <= F.lit(newest))
             products = self.raw_products.where(F.col("loaded_at") <= F.lit(newest))
-            earliest = cleaning.first_customers(customers)
-            self._load_orders(spark, batch, batch_id, earliest)
-            self._load_lines(spark, batch, batch_id, earliest.select("customer_id"), products)
+            # None of these needs another, so they run side by side.
+            ready = run_concurrently({
+                "customers": lambda: cleaning.first_customers(customers),
+                "orders": lambda: self._first_orders(batch),
+                "lines": lambda: self._open_lines(batch, batch_id),
+                "products": lambda: materialize(products.select("product_id").distinct(), "known-products"),
+            })
+            self._load_orders(batch, batch_id, ready["orders"], ready["customers"])
+            self._load_lines(spark, batch_id, ready["lines"], ready["customers"].select("customer_id"), ready["products"])
         finally:
             batch.unpersist()
 
@@ -112,33 +119,43 @@ class IncrementalOrderLoader:
         counts = raw.sparkSession.read.schema("city string, state string, n long, batch_id long").parquet(self.places_path)
         return counts.where(F.col("batch_id") <= batch_id).groupBy("city", "state").agg(F.sum("n").alias("n"))
 
-    def _load_orders(self, spark: SparkSession, batch: DataFrame, batch_id: int, earliest: DataFrame) -> None:
+    def _first_orders(self, batch: DataFrame) -> DataFrame:
+        """The batch's first row of each order; read twice: for the ids to look up and for the rows that are new."""
+        return materialize(first_loaded(batch.where(F.col("kind") == "order").select("order.*"), ["order_id"]), "arrived-orders")
+
+    def _load_orders(self, batch: DataFrame, batch_id: int, first: DataFrame, earliest: DataFrame) -> None:
         raw = batch.where(F.col("kind") == "order").select("order.*")
         places = self._places(raw, batch_id, earliest.select("customer_id", "city"))
-        # Read twice: for the ids to look up and for the rows that are new.
-        first = materialize(first_loaded(raw, ["order_id"]), "arrived-orders")
-        fresh = warehouse.new_keys(first, read_if_present(spark, self.orders_path), ["order_id"])
+        fresh = warehouse.new_keys(first, read_if_present(batch.sparkSession, self.orders_path), ["order_id"])
         clean = cleaning.fill_orders(fresh, earliest, places)
         # Sorted by order id inside each file, so lookups of a batch's orders skip row groups.
         write_table(clean.sortWithinPartitions("order_id"), self.orders_path, mode="append")
 
-    def _load_lines(
-        self, spark: SparkSession, batch: DataFrame, batch_id: int, known_customers: DataFrame, products: DataFrame
-    ) -> None:
+    def _open_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's lines and those held so far, one per order and product."""
         arrived = batch.where(F.col("kind") == "line").select("line.*")
-        held = read_if_present(spark, self.held_path)
+        held = read_if_present(batch.sparkSession, self.held_path)
         if held is not None:
             earlier = held.where(F.col("batch_id") < batch_id)
             last = earlier.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 arrived = arrived.unionByName(earlier.where(F.col("batch_id") == last).drop("batch_id"))
-        candidates = materialize(
-            first_loaded(arrived, ["order_id", "product_id"], "order_item_id"), "arrived-lines"
-        )
+        return materialize(first_loaded(arrived, ["order_id", "product_id"], "order_item_id"), "arrived-lines")
+
+    def _load_lines(
+        self, spark: SparkSession, batch_id: int, candidates: DataFrame, known_customers: DataFrame, known_products: DataFrame
+    ) -> None:
         # Only the loaded orders that these lines refer to; the fact and the held lines both need them.
         wanted = candidates.select("order_id").distinct()
         orders = materialize(spark.read.parquet(self.orders_path).join(wanted, "order_id", "left_semi"), "wanted-orders")
-        known_products = materialize(products.select("product_id").distinct(), "known-products")
+        run_concurrently({
+            "fact": lambda: self._add_fact_rows(spark, candidates, orders, known_products, known_customers),
+            "held": lambda: self._hold_lines(batch_id, candidates, orders, known_products, known_customers),
+        })
+
+    def _add_fact_rows(
+        self, spark: SparkSession, candidates: DataFrame, orders: DataFrame, known_products: DataFrame, known_customers: DataFrame
+    ) -> None:
         fact = warehouse.build_fact(cleaning.typed_lines(candidates), orders, known_products, known_customers)
         existing = read_if_present(spark, self.fact_path)
         if existing is not None:
@@ -149,7 +166,11 @@ class IncrementalOrderLoader:
             partition_by=[schemas.FACT_PARTITION_COLUMN],
             mode="append",
         )
-        # Hold lines that could still land: order, product or buyer not arrived yet.
+
+    def _hold_lines(
+        self, batch_id: int, candidates: DataFrame, orders: DataFrame, known_products: DataFrame, known_customers: DataFrame
+    ) -> None:
+        """Hold lines that could still land: order, product or buyer not arrived yet."""
         buyers = known_customers.withColumn("_buyer", F.lit(True))
         arrived_orders = orders.select("order_id", "customer_id").join(buyers, "customer_id", "left").select(
             "order_id", (F.col("customer_id").isNull() | F.col("_buyer").isNotNull()).alias("_settled")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 from decimal import Decimal
 
 import pytest
@@ -149,3 +150,13 @@ def test_the_lines_of_a_batch_are_deduplicated_once(spark, setting, monkeypatch)
     monkeypatch.setattr(cleaning, "dedupe_raw_lines", again)
     land(spark, setting, orders=[order("A", 1, 1, 1)], lines=[line(1, "A", 1, 2), line(2, "A", 1, 3)])
     assert set(run(spark, setting)) == {("A", 1)}
+
+
+def test_independent_steps_of_a_batch_run_side_by_side(spark, setting, monkeypatch):
+    # Customers and lines wait for each other here, so one after the other would never meet.
+    both = threading.Barrier(2, timeout=60)
+    customers, lines = cleaning.first_customers, loads.IncrementalOrderLoader._open_lines
+    monkeypatch.setattr(cleaning, "first_customers", lambda rows: both.wait() * 0 or customers(rows))
+    monkeypatch.setattr(loads.IncrementalOrderLoader, "_open_lines", lambda *args: both.wait() * 0 or lines(*args))
+    land(spark, setting, orders=[order("A", 1, 1, 1)], lines=[line(1, "A", 1, 2), line(2, "B", 2, 3)])
+    assert set(run(spark, setting)) == {("A", 1)}
