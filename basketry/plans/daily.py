@@ -87,7 +87,7 @@ def load_days(spark: SparkSession, extracts: str, category_map: DataFrame, root:
     held = lines.where("land_day is null and (ready_day is null or order_date is not null)")
     run_concurrently({
         "held": lambda: store.add("held_lines", load, held.select(*LINE_COLUMNS)),
-        "reports": lambda: stored_reports.refresh(store, load, fact),
+        "reports": lambda: stored_reports.refresh(store, load),
     })
     store.add(LOG, load, _log(days, lines, load_log(spark, root) if store.loads else None))
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketry import schemas
 from basketry.functions.columns import round_money
 from basketry.operators import reports
 from basketry.operators.warehouse import new_keys
 from basketry.plans.etl import run_concurrently
-from basketry.session import materialize
 from basketry.sources.extracts import DAY
 from basketry.sources.versions import VersionedTables
 
@@ -38,9 +39,11 @@ def _added_up(keys: list[str], money: list[str], counts: list[str], *parts: Data
     return every.groupBy(*keys).agg(*[_total(m) for m in money], *[F.sum(c).cast("long").alias(c) for c in counts])
 
 
-def refresh(store: VersionedTables, load: str, new_rows: DataFrame) -> None:
-    """Bring all stored reports, the ledger of months and the monthly checks up to the fact rows of ``load``."""
-    rows = materialize(new_rows, "landed")
+def refresh(store: VersionedTables, load: str) -> None:
+    """Bring all stored reports, the ledger of months and the monthly checks up to the fact rows that ``load`` stored."""
+    # The declared schema also holds for a load on which no row landed.
+    schema = T.StructType([*schemas.FACT.fields, T.StructField(DAY, T.DateType())])
+    rows = store.spark.read.schema(schema).parquet(store.path("fact_orders", load))
     months = [r[0] for r in rows.select(MONTH).distinct().collect()]  # one value per calendar month
     earlier = store.every("fact_orders")
     known = None if earlier is None else earlier.where(F.col(MONTH).isin(months))
@@ -102,8 +105,10 @@ def _ledger(rows: DataFrame, known: DataFrame | None, earlier: DataFrame | None)
 def _checks(touched: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Rows, orders, orphans and repeated keys of each touched month."""
     lost = lambda dim, key: touched.join(dim.select(key), key, "left_anti").groupBy(MONTH).agg(F.count(F.lit(1)).alias(f"orphans_{key.removesuffix('_id')}"))
-    keys = touched.groupBy(MONTH, "order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    found = keys.groupBy(MONTH).agg(F.sum("n").alias("rows_fact"), F.count_distinct("order_id").alias("distinct_orders"), F.count_if(F.col("n") > 1).alias("duplicate_keys"))
+    # Dealt by order once: pairs and orders are both counted where their rows lie.
+    pairs = touched.select(MONTH, "order_id", "product_id").repartition(MONTH, "order_id").groupBy(MONTH, "order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = pairs.groupBy(MONTH, "order_id").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 1).alias("repeated"))
+    found = orders.groupBy(MONTH).agg(F.sum("n").alias("rows_fact"), F.count("order_id").alias("distinct_orders"), F.sum("repeated").alias("duplicate_keys"))
     return found.join(lost(customers, "customer_id"), MONTH, "left").join(lost(products, "product_id"), MONTH, "left").fillna(0)
 
 

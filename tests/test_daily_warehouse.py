@@ -104,3 +104,14 @@ def test_any_text_survives_the_extract_files(spark):
     frame = spark.createDataFrame(made, schemas.RAW_CUSTOMERS)
     write_extracts(frame.withColumn(DAY, F.to_date("loaded_at")), folder, name)
     assert rows(read_extracts(spark, folder, name).drop(DAY)) == rows(frame)
+
+
+def test_landed_rows_are_stored_once(spark, extracts, monkeypatch):
+    categories = spark.createDataFrame([("Kettle", "Cookware")], "sub_category string, category string")
+    stored = []
+    refresh = stored_reports.refresh
+    # The reports get the load's name only and read its rows where they are kept.
+    monkeypatch.setattr(stored_reports, "refresh", lambda store, load: stored.append(load) or refresh(store, load))
+    root = new_folder(spark, "landed-once")
+    daily.load_days(spark, extracts, categories, root)
+    assert len(stored) == 1 and daily.loaded_fact(spark, root).count() == 6
