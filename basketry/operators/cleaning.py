@@ -227,9 +227,12 @@ def clean_orders(
     becomes text ``yyyy-MM-dd HH:mm``.
     """
     earliest = earliest_customers if earliest_customers is not None else first_loaded(raw_customers, ["customer_id"])
+    # Only the customers of orders without a city lend theirs.
+    homeless = raw_orders.where(F.col("city").isNull()).select("customer_id").distinct()
+    home = materialize(earliest.select("customer_id", "city").join(homeless, "customer_id", "left_semi"), "home-cities")
     if pairs is None:
-        pairs = place_pairs(raw_orders, earliest.select("customer_id", "city"))
-    return fill_orders(first_loaded(raw_orders, ["order_id"]), earliest, pairs)
+        pairs = place_pairs(raw_orders, home)
+    return fill_orders(first_loaded(raw_orders, ["order_id"]), home, pairs)
 
 
 def fill_orders(orders: DataFrame, earliest: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import exact_mean, month_component, pct, period_start, round_money
 from basketry.operators.ranking import exact_quantiles, global_order, previous_in_group
-from basketry.operators.reports import as_of_default
+from basketry.operators.reports import as_of_default, distinct_orders, order_rollup, total_money
 
 SEGMENT_ORDER = ["Champions", "Loyal", "Active", "At Risk", "Lost"]
 
 
-def customer_rollup(fact: DataFrame) -> DataFrame:
+def customer_rollup(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """One row per customer of the fact.
 
     first_order_date, last_order_date, orders (distinct order_id), lines
@@ -28,15 +28,17 @@ def customer_rollup(fact: DataFrame) -> DataFrame:
     total_amount, line-weighted), net_lines (rows with a net amount).  The
     warehouse load stores it as ``customer_summary``; the customer reports
     accept it as ``rollup`` and then read it instead of the whole fact.
+    ``orders`` is the order rollup of the same fact when already stored.
     """
-    return fact.groupBy("customer_id").agg(
+    rows = order_rollup(fact, "order_date") if orders is None else orders
+    return rows.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(10,2)"))).alias("net"),
-        F.sum("total_amount").alias("order_value"),
-        F.count("net_amount").alias("net_lines"),
+        distinct_orders().alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.coalesce(total_money("net"), F.lit(0)).cast("decimal(20,2)").alias("net"),
+        total_money("value").alias("order_value"),
+        F.sum("net_lines").alias("net_lines"),
     )
 
 

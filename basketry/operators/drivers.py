@@ -10,22 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import pct
-from basketry.operators.reports import join_dimension
+from basketry.operators.reports import distinct_orders, join_dimension, order_rollup, total_money
 
 DRIVERS = ("repeat_rate", "aov", "churn_rate")
 DEFAULT_COEFFICIENTS = {"repeat_rate": 1.2, "aov": 1.0, "churn_rate": 0.8}
 
 
-def monthly_driver_metrics(fact: DataFrame, by: str | None = None) -> DataFrame:
+def monthly_driver_metrics(fact: DataFrame, by: str | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Per month (and ``by`` group): net revenue, customers, repeat rate, AOV, churn rate.
 
     From (month, customer) rollups: repeat_rate = share of customers with
     more than one order that month; aov = revenue per customer-month;
     true_aov = revenue per order; churn_rate = max(0, 100 - 1.5 x repeat_rate).
+    ``orders`` is the stored order rollup; it has the city, but no category.
     """
     group = [by] if by else []
-    per_cust = fact.groupBy(*group, F.date_format("order_date", "yyyy-MM").alias("year_month"), "customer_id").agg(
-        F.count_distinct("order_id").alias("_orders"), F.sum("net_amount").alias("_rev")
+    rows = order_rollup(fact, "order_date", *group) if orders is None else orders
+    per_cust = rows.groupBy(*group, F.date_format("order_date", "yyyy-MM").alias("year_month"), "customer_id").agg(
+        distinct_orders().alias("_orders"), total_money("net").alias("_rev")
     )
     monthly = per_cust.groupBy(*group, "year_month").agg(
         F.sum("_rev").cast("decimal(20,2)").alias("total_revenue"),
@@ -65,7 +67,9 @@ def driver_changes(monthly: DataFrame, by: str | None = None) -> DataFrame:
     return changes.where(clean)
 
 
-def driver_elasticity(fact: DataFrame, products: DataFrame | None = None, by: str | None = None) -> DataFrame:
+def driver_elasticity(
+    fact: DataFrame, products: DataFrame | None = None, by: str | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Least-squares slope of revenue change on each driver's change, per group.
 
     ``by`` is None (whole fact), 'city' or 'category'.  churn_rate's slope
@@ -78,7 +82,11 @@ def driver_elasticity(fact: DataFrame, products: DataFrame | None = None, by: st
         rows = join_dimension(fact, products.select("product_id", "category"), ["product_id"])
     elif by not in (None, "city"):
         raise ValueError("by must be None, 'city' or 'category'")
-    monthly = monthly_driver_metrics(rows, by)
+    return fitted_elasticity(monthly_driver_metrics(rows, by, None if by == "category" else orders), by)
+
+
+def fitted_elasticity(monthly: DataFrame, by: str | None = None) -> DataFrame:
+    """:func:`driver_elasticity` from the monthly metrics of each group."""
     changes = driver_changes(monthly, by)
     group = [by] if by else []
     months = monthly.groupBy(*group).agg(F.count(F.lit(1)).alias("_months"))

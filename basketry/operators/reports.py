@@ -41,6 +41,39 @@ def avg_money(col: str, precision: int = 14):
     return round_money(F.sum(col) / F.count(col), precision)
 
 
+ORDER_HEADER = ("order_date", "city", "state", "payment_method")
+
+
+def order_rollup(fact: DataFrame, *header: str) -> DataFrame:
+    """One row per order, customer and ``header`` values of the fact.
+
+    lines (fact rows), net and net_lines (sum and count of net_amount), value
+    and valued (sum and count of total_amount, line-weighted).  ``whole`` tells
+    that the order has no other row here; an order whose late lines came with
+    another header has several.  The warehouse load stores it with
+    ``ORDER_HEADER`` as ``order_summary``; reports that count orders accept it
+    as ``orders`` and then need not bring the lines of each order together again.
+    """
+    per_order = fact.repartition("order_id").groupBy("order_id", "customer_id", *header).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("net_amount").alias("net"),
+        F.count("net_amount").alias("net_lines"),
+        F.sum("total_amount").alias("value"),
+        F.count("total_amount").alias("valued"),
+    )
+    return per_order.withColumn("whole", F.count(F.lit(1)).over(Window.partitionBy("order_id")) == 1)
+
+
+def distinct_orders() -> Column:
+    """Distinct orders over rows of :func:`order_rollup`; only ids of orders with several rows are compared."""
+    return F.count_if(F.col("whole") & F.col("order_id").isNotNull()) + F.count_distinct(F.when(~F.col("whole"), F.col("order_id")))
+
+
+def total_money(col: str) -> Column:
+    """Sum of partial sums, in the type that a sum over the fact has."""
+    return F.sum(col).cast("decimal(20,2)")
+
+
 # ------------------------------------------------------------ plain rollups
 
 
@@ -103,22 +136,24 @@ def orders_by_status(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_status").agg(F.count(F.lit(1)).alias("total_orders"))
 
 
-def payment_share(fact: DataFrame) -> DataFrame:
+def payment_share(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """payment_method, total_revenue, total_orders, revenue_percentage of the whole fact."""
     total = _of_all("total_revenue").cast("decimal(20,2)")
+    rows = order_rollup(fact, "payment_method") if orders is None else orders
     return (
-        fact.groupBy("payment_method")
-        .agg(F.sum("total_amount").alias("total_revenue"), F.count_distinct("order_id").alias("total_orders"))
+        rows.groupBy("payment_method")
+        .agg(total_money("value").alias("total_revenue"), distinct_orders().alias("total_orders"))
         .select("payment_method", "total_revenue", "total_orders", pct("total_revenue", total).alias("revenue_percentage"))
     )
 
 
-def payment_analysis(fact: DataFrame) -> DataFrame:
+def payment_analysis(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """payment_method, total_orders, revenue, avg_order_value (line-weighted), unique_customers."""
-    return fact.groupBy("payment_method").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("revenue"),
-        avg_money("total_amount").alias("avg_order_value"),
+    rows = order_rollup(fact, "payment_method") if orders is None else orders
+    return rows.groupBy("payment_method").agg(
+        distinct_orders().alias("total_orders"),
+        total_money("value").alias("revenue"),
+        round_money(total_money("value") / F.sum("valued"), 14).alias("avg_order_value"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
 
@@ -132,20 +167,21 @@ def payment_view(fact: DataFrame) -> DataFrame:
     )
 
 
-def core_metrics_daily(fact: DataFrame, days: int | None = None) -> DataFrame:
+def core_metrics_daily(fact: DataFrame, days: int | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Per order_date: total_orders, active_customers, total_revenue (net), average_order_value.
 
     With ``days``, only dates after ``max(order_date) - days``.
     """
-    rows = fact
+    rows = fact if orders is None else orders
     if days is not None:
-        rows = fact.where(F.col("order_date") > F.date_sub(as_of_default(fact), days))
+        rows = rows.where(F.col("order_date") > F.date_sub(as_of_default(fact), days))
+    rows = order_rollup(rows, "order_date") if orders is None else rows
     return (
         rows.groupBy("order_date")
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            distinct_orders().alias("total_orders"),
             F.count_distinct("customer_id").alias("active_customers"),
-            F.sum("net_amount").alias("total_revenue"),
+            total_money("net").alias("total_revenue"),
         )
         .select(
             "order_date",
@@ -159,8 +195,9 @@ def core_metrics_daily(fact: DataFrame, days: int | None = None) -> DataFrame:
 
 def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per product in the fact: brand, category, orders, units, net revenue, mean line value."""
+    # An order has a product once, so each row is an order of its product.
     per = fact.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.sum("quantity").cast("long").alias("units_sold"),
         F.sum("net_amount").alias("total_revenue"),
         avg_money("net_amount").alias("avg_order_value"),
@@ -184,20 +221,22 @@ def top_products(performance: DataFrame, metric: str = "total_revenue", n: int =
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def location_analysis(fact: DataFrame) -> DataFrame:
+def location_analysis(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Per (city, state): distinct orders, net revenue, distinct customers."""
-    return fact.groupBy("city", "state").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("net_amount").alias("total_revenue"),
+    rows = order_rollup(fact, "city", "state") if orders is None else orders
+    return rows.groupBy("city", "state").agg(
+        distinct_orders().alias("total_orders"),
+        total_money("net").alias("total_revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
 
 
-def kpi_summary(fact: DataFrame) -> DataFrame:
+def kpi_summary(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """total_revenue (net, 0 if empty), total_orders, total_customers, avg_order_value."""
-    agg = fact.agg(
-        F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
+    rows = order_rollup(fact) if orders is None else orders
+    agg = rows.agg(
+        F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
+        distinct_orders().alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
     )
     return agg.select(
@@ -210,10 +249,11 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(fact: DataFrame, granularity: str = "day") -> DataFrame:
+def revenue_trend(fact: DataFrame, granularity: str = "day", orders: DataFrame | None = None) -> DataFrame:
     """period (day / Monday week / month start), revenue (net), orders (distinct)."""
-    return fact.groupBy(period_start("order_date", granularity).alias("period")).agg(
-        F.sum("net_amount").alias("revenue"), F.count_distinct("order_id").alias("orders")
+    rows = order_rollup(fact, "order_date") if orders is None else orders
+    return rows.groupBy(period_start("order_date", granularity).alias("period")).agg(
+        total_money("net").alias("revenue"), distinct_orders().alias("orders")
     )
 
 
@@ -266,9 +306,13 @@ def aov_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def aov_by_purchase_type(fact: DataFrame) -> DataFrame:
+def aov_by_purchase_type(fact: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Single-line vs multi-line orders: order count and mean order net value."""
-    per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("net_amount").alias("_net"))
+    if orders is None:
+        per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("net_amount").alias("_net"))
+    else:
+        split = orders.where("not whole").groupBy("order_id").agg(F.sum("lines").alias("_lines"), total_money("net").alias("_net"))
+        per_order = orders.where("whole").select("order_id", F.col("lines").alias("_lines"), F.col("net").alias("_net")).unionByName(split)
     kind = F.when(F.col("_lines") == 1, F.lit("Single Item")).otherwise(F.lit("Multiple Items"))
     return per_order.groupBy(kind.alias("purchase_type")).agg(
         F.count(F.lit(1)).alias("orders"), round_money(F.sum("_net") / F.count("_net"), 14).alias("avg_order_value")
@@ -277,22 +321,17 @@ def aov_by_purchase_type(fact: DataFrame) -> DataFrame:
 
 def frequency_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: distinct orders and customers, orders per customer, net value per order."""
-    joined = join_dimension(
-        fact.select("product_id", "order_id", "customer_id", "net_amount"),
-        products.select("product_id", "category"),
-        ["product_id"],
-    )
-    per = joined.groupBy("category").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("net_amount").alias("_net"),
-    )
-    return per.select(
+    return purchase_frequency(filtered_revenue_report(fact, products))
+
+
+def purchase_frequency(per_category: DataFrame) -> DataFrame:
+    """:func:`frequency_by_category` from the revenue, orders and customers of each category."""
+    return per_category.select(
         "category",
         "orders",
         "customers",
         exact_ratio("orders", "customers").alias("purchase_frequency"),
-        exact_ratio("_net", "orders").alias("avg_order_value"),
+        exact_ratio("revenue", "orders").alias("avg_order_value"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.operators.ranking import global_order
+from basketry.session import materialize
 
 DIM_CUSTOMER_COLUMNS = ["customer_id", "full_name", "gender", "age", "city", "signup_date"]
 DIM_PRODUCT_COLUMNS = ["product_id", "brand", "category", "sub_category", "mrp"]
@@ -110,17 +111,28 @@ def drop_orphan_lines(lines: DataFrame, products: DataFrame, orders: DataFrame)
     )
 
 
+def with_known(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is one of ``known``; a null key never is.
+
+    Only the distinct keys are compared with ``known``, which grows with the
+    shop.  The unknown ones are written once, so Spark knows that they are few
+    and need not shuffle the rows themselves.
+    """
+    present = rows.where(F.col(key).isNotNull())
+    unknown = materialize(present.select(key).distinct().join(known.select(key), key, "left_anti"), "unknown-keys")
+    return present.join(unknown, key, "left_anti")
+
+
 def valid_fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders that can carry fact rows: known customer and all dimensions present."""
     complete = orders.where(
-        F.col("customer_id").isNotNull()
-        & F.col("order_date").isNotNull()
+        F.col("order_date").isNotNull()
         & F.col("city").isNotNull()
         & F.col("state").isNotNull()
         & F.col("payment_method").isNotNull()
         & F.col("order_status").isNotNull()
     )
-    return complete.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return with_known(complete, "customer_id", customers)
 
 
 def build_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -133,7 +145,7 @@ def build_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, custome
         "order_id", "customer_id", "order_date", "city", "state", "payment_method", "order_status", "total_amount"
     )
     # The join with the headers below drops the lines without an order.
-    line = lines.join(products.select("product_id"), "product_id", "left_semi").select(
+    line = with_known(lines, "product_id", products).select(
         "order_id", "product_id", "quantity", "unit_price", "discount", "net_amount"
     )
     fact = line.join(header, "order_id", "inner")

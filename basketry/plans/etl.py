@@ -139,6 +139,7 @@ class Warehouse:
     dims: dict[str, DataFrame]
     clean: dict[str, DataFrame] = field(default_factory=dict)
     customer_summary: DataFrame | None = None
+    order_summary: DataFrame | None = None
     staging: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
@@ -158,7 +159,8 @@ def open_warehouse(spark: SparkSession, root: str, clean: dict[str, DataFrame] |
     summary = read_if_present(spark, os.path.join(root, "customer_summary"))
     kinds = schemas.CLEAN_TABLES | {"orders": schemas.STAGING_ORDERS}
     staging = {name: spark.read.schema(kinds[name]).parquet(os.path.join(root, "staging", f"{name}.parquet")) for name in CLEAN_NAMES}
-    return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {}, customer_summary=summary, staging=staging)
+    per_order = read_if_present(spark, os.path.join(root, "order_summary"))
+    return Warehouse(root=root, fact=fact, dims=dims, clean=clean or {}, customer_summary=summary, order_summary=per_order, staging=staging)
 
 
 def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str) -> Warehouse:
@@ -166,9 +168,10 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
     Staging tables are replaced; dimensions and the fact only get rows whose
     key is new (append mode), ids of surrogate dimensions stay stable; the
-    fact is partitioned by order month.  Afterwards the per-customer rollup
-    (``root/customer_summary``) is built or, on later loads, merged with the
-    new rows; the post-load checks are written to ``root/_checks`` and the
+    fact is partitioned by order month.  Afterwards the per-order rollup
+    (``root/order_summary``) is built anew, and the per-customer rollup
+    (``root/customer_summary``) is built from it or, on later loads, merged with
+    the new rows; the post-load checks are written to ``root/_checks`` and the
     four analytics views are registered.
     """
     staged = staging_frames(clean)
@@ -226,18 +229,21 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
     wh = open_warehouse(spark, root, clean)
     summary_path = os.path.join(root, "customer_summary")
 
-    def refresh_summary() -> None:
-        # The per-customer rollup the customer reports read, so each of them scans a
-        # table of customers, not of order lines.  The first load builds it in one pass
-        # over the fact; later loads merge the previous rollup with their new rows.
+    def refresh_summaries() -> None:
+        # The rollups the reports read, so each of them scans a table of orders or
+        # customers, not of order lines.  The first load builds that of the customers from
+        # that of the orders; later loads merge the previous one with their new rows.
+        order_path = os.path.join(root, "order_summary")
+        write_table(reports.order_rollup(wh.fact, *reports.ORDER_HEADER), order_path)
+        per_order = spark.read.parquet(order_path)
         previous = wh.customer_summary
         if previous is None or "rows" not in appended:
-            write_table(customers.customer_rollup(wh.fact), summary_path)
+            write_table(customers.customer_rollup(wh.fact, per_order), summary_path)
             return
         # A load that stopped between the fact and this step leaves the rollup behind for good.
         lines = (previous.agg(F.sum("lines")).first()[0] or 0) + appended["rows"].count()
         if lines != wh.fact.count():
-            write_table(customers.customer_rollup(wh.fact), summary_path)
+            write_table(customers.customer_rollup(wh.fact, per_order), summary_path)
             return
         merged = customers.merge_customer_rollup(previous, appended["rows"], appended["counted"])
         # Written elsewhere first: the summary cannot be replaced while it is being read.
@@ -245,7 +251,7 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
     run_concurrently(
         {
-            "customer_summary": refresh_summary,
+            "summaries": refresh_summaries,
             "checks": lambda: write_table(
                 warehouse.post_load_checks(wh.fact_rows, wh.dims), os.path.join(root, "_checks")
             ),
@@ -258,10 +264,10 @@ def load_warehouse(spark: SparkSession, clean: dict[str, DataFrame], root: str)
 
 def register_views(wh: Warehouse) -> None:
     """The four analytics views, as temporary views of this session."""
-    reports.core_metrics_daily(wh.fact).createOrReplaceTempView("core_metrics")
+    reports.core_metrics_daily(wh.fact, orders=wh.order_summary).createOrReplaceTempView("core_metrics")
     reports.payment_view(wh.fact).createOrReplaceTempView("payment_analysis")
     reports.product_performance(wh.fact, wh.dims["dim_products"]).createOrReplaceTempView("product_performance")
-    reports.location_analysis(wh.fact).createOrReplaceTempView("location_analysis")
+    reports.location_analysis(wh.fact, wh.order_summary).createOrReplaceTempView("location_analysis")
 
 
 def build_from_raw(spark: SparkSession, raw: RawTables, root: str, seed: int = cleaning.DEFAULT_SEED) -> Warehouse:

@@ -76,6 +76,10 @@ def _rollup(spark: SparkSession, input_dir: str) -> DataFrame | None:
     return warehouse_for(spark, input_dir).customer_summary
 
 
+def _orders(spark: SparkSession, input_dir: str) -> DataFrame | None:
+    return warehouse_for(spark, input_dir).order_summary
+
+
 # ------------------------------------------------------------------ cleaning
 
 
@@ -332,12 +336,12 @@ def status_distribution_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def payment_share_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Revenue, orders and revenue share per payment method."""
-    return reports.payment_share(_fact(spark, input_dir))
+    return reports.payment_share(_fact(spark, input_dir), _orders(spark, input_dir))
 
 
 def payment_analysis_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders, revenue, mean order value and buyers per payment method."""
-    return reports.payment_analysis(_fact(spark, input_dir))
+    return reports.payment_analysis(_fact(spark, input_dir), _orders(spark, input_dir))
 
 
 def orders_by_status_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -347,7 +351,7 @@ def orders_by_status_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def core_metrics_daily_job(spark: SparkSession, input_dir: str, days: int | None = None) -> DataFrame:
     """Orders, active customers, net revenue and order value per day."""
-    return reports.core_metrics_daily(_fact(spark, input_dir), days)
+    return reports.core_metrics_daily(_fact(spark, input_dir), days, _orders(spark, input_dir))
 
 
 def product_performance_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -362,17 +366,17 @@ def top_products_job(spark: SparkSession, input_dir: str, metric: str = "total_r
 
 def location_analysis_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders, net revenue and buyers per (city, state)."""
-    return reports.location_analysis(_fact(spark, input_dir))
+    return reports.location_analysis(_fact(spark, input_dir), _orders(spark, input_dir))
 
 
 def kpi_summary_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Headline numbers of the fact."""
-    return reports.kpi_summary(_fact(spark, input_dir))
+    return reports.kpi_summary(_fact(spark, input_dir), _orders(spark, input_dir))
 
 
 def revenue_trend_job(spark: SparkSession, input_dir: str, granularity: str = "day") -> DataFrame:
     """Net revenue and orders per day, week or month."""
-    return reports.revenue_trend(_fact(spark, input_dir), granularity)
+    return reports.revenue_trend(_fact(spark, input_dir), granularity, _orders(spark, input_dir))
 
 
 def data_ranges_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -397,7 +401,7 @@ def aov_by_category_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def aov_by_purchase_type_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean order value of single-line and multi-line orders."""
-    return reports.aov_by_purchase_type(_fact(spark, input_dir))
+    return reports.aov_by_purchase_type(_fact(spark, input_dir), _orders(spark, input_dir))
 
 
 def frequency_by_category_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -570,7 +574,7 @@ def top_customers_by_revenue_job(spark: SparkSession, input_dir: str, n: int = 1
 
 def monthly_driver_metrics_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly revenue drivers."""
-    return drivers.monthly_driver_metrics(_fact(spark, input_dir))
+    return drivers.monthly_driver_metrics(_fact(spark, input_dir), orders=_orders(spark, input_dir))
 
 
 def driver_changes_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -580,15 +584,17 @@ def driver_changes_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def driver_elasticity_job(spark: SparkSession, input_dir: str, by: str | None = None) -> DataFrame:
     """Sensitivity of revenue change to each driver (overall by default)."""
-    return drivers.driver_elasticity(_fact(spark, input_dir), _dim(spark, input_dir, "dim_products"), by)
+    return drivers.driver_elasticity(
+        _fact(spark, input_dir), _dim(spark, input_dir, "dim_products"), by, _orders(spark, input_dir)
+    )
 
 
 def scenario_scoring_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Revenue uplift of each what-if scenario."""
     raw = raw_for(spark, input_dir)
-    fact = _fact(spark, input_dir)
+    fact, per_order = _fact(spark, input_dir), _orders(spark, input_dir)
     return drivers.scenario_scoring(
-        raw.scenarios, drivers.driver_elasticity(fact), reports.kpi_summary(fact)
+        raw.scenarios, drivers.driver_elasticity(fact, orders=per_order), reports.kpi_summary(fact, per_order)
     )
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.columns import strip_tags
+from basketry.operators import customers, drivers, reports
 from basketry.plans import jobs
 from basketry.plans.etl import run_concurrently
 from basketry.session import new_folder
-from basketry.sources.tables import read_csv_table, write_csv
+from basketry.sources.tables import read_csv_table, write_csv, write_table
 
 ReportFn = Callable[[SparkSession, str], DataFrame]
 
@@ -81,12 +82,28 @@ REPORTS: dict[str, ReportFn] = {
     "approx_daily_active_customers": jobs.approx_daily_active_customers_job,
 }
 
+# Reports that are made from the result of another one, which a run has already written.
+FOLLOW_UPS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "top_products": ("product_performance", reports.top_products),
+    "frequency_by_category": ("filtered_revenue_report", reports.purchase_frequency),
+    "gap_stats": ("time_between_orders", customers.gap_stats),
+    "rfm_segment_summary": ("rfm_segments", customers.rfm_segment_summary),
+    "high_risk_customers": ("rfm_segments", customers.high_risk_customers),
+    "median_segments": ("rfm_segments", customers.median_segments),
+    "tier_stats": ("revenue_tiers", customers.tier_stats),
+    "cohort_matrix": ("cohort_retention", customers.cohort_matrix),
+    "retention_summary": ("cohort_retention", customers.retention_summary),
+    "driver_changes": ("monthly_driver_metrics", drivers.driver_changes),
+    "driver_elasticity": ("monthly_driver_metrics", drivers.fitted_elasticity),
+}
+
 
 def run_all_reports(spark: SparkSession, input_dir: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Compute every named report and write each to ``target/<name>``.
 
     ``fmt`` is 'parquet' or 'csv' (with a header).  Returns one row per
-    report: report_name, rows (of the written result) and path.
+    report: report_name, rows (of the written result) and path.  Of Parquet
+    results, the ``FOLLOW_UPS`` read the report they are made from as written.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError("fmt must be 'parquet' or 'csv'")
@@ -94,18 +111,25 @@ def run_all_reports(spark: SparkSession, input_dir: str, target: str, fmt: str =
     def write_one(name: str) -> Callable[[], DataFrame]:
         def run() -> DataFrame:
             path = os.path.join(target, name)
-            result = REPORTS[name](spark, input_dir)
+            if name in later:
+                source, make = FOLLOW_UPS[name]
+                result = make(written[source])
+            else:
+                result = REPORTS[name](spark, input_dir)
             if fmt == "csv":
                 write_csv(result, path)
                 return read_csv_table(spark, path, result.schema)
-            result.write.mode("overwrite").parquet(path)
+            write_table(result, path)
             return spark.read.parquet(path)
 
         return run
 
     # The warehouse is built once before the reports run side by side.
     jobs.warehouse_for(spark, input_dir)
-    written = run_concurrently({name: write_one(name) for name in REPORTS})
+    # Text in CSV files may be cut at line breaks when it is read back.
+    later = [name for name in FOLLOW_UPS if fmt == "parquet" and name in REPORTS]
+    written = run_concurrently({name: write_one(name) for name in REPORTS if name not in later})
+    written |= run_concurrently({name: write_one(name) for name in later})
     parts = [
         written[name]
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -70,7 +70,7 @@ def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
     folder is shared storage on a cluster, so a lost executor loses nothing.
     """
     path = new_folder(df.sparkSession, prefix)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -68,7 +68,7 @@ def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, replacing (default) or appending to ``path``."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

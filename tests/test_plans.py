@@ -9,6 +9,7 @@ import pytest
 
 from basketry.plans import jobs
 from basketry.operators import reports
+from tests.helpers import assert_same_rows, rows_of
 
 SKIP = {"clean_raw_extracts_job", "load_staging_job", "customer_segments_table_job"}
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction) if n.endswith("_job") and n not in SKIP)
@@ -55,3 +56,19 @@ def test_customer_reports_read_the_customer_summary(spark, folder, name):
     summary_only = ("last_order_date#", "order_value#", "orders#", "lines#")
     assert any(any(c in s for c in summary_only) for s in scans)
     assert not any("order_id#" in s or "net_amount#" in s for s in scans)
+
+
+def test_follow_ups_are_made_from_the_written_report(spark, folder, tmp_path, monkeypatch):
+    from basketry.plans import runs
+
+    first = ("revenue_tiers", "cohort_retention", "monthly_driver_metrics", "time_between_orders", "filtered_revenue_report")
+    chosen = {n: f for n, f in runs.REPORTS.items() if n in first or runs.FOLLOW_UPS.get(n, ("",))[0] in first}
+    expected = {n: f(spark, folder) for n, f in chosen.items() if n not in first}
+    expected = {n: rows_of([r.asDict() for r in df.collect()], df.columns) for n, df in expected.items()}
+    anew = lambda *_: pytest.fail("computed anew")
+    monkeypatch.setattr(runs, "REPORTS", {n: f if n in first else anew for n, f in chosen.items()})
+    runs.run_all_reports(spark, folder, str(tmp_path))
+    assert len(expected) == 7
+    for name, rows in expected.items():
+        made = spark.read.parquet(str(tmp_path / name))
+        assert_same_rows(rows_of([r.asDict() for r in made.collect()], made.columns), rows)

@@ -99,3 +99,35 @@ def test_repeated_keys_and_orders_are_counted_in_one_pass(spark, small_dir):
     # Row count, two orphan checks, and one read for orders and keys; the six dimensions, and two of them again.
     plan = warehouse.post_load_checks(wh.fact_rows, wh.dims)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 4 + 6 + 2
+
+
+def test_reports_from_the_order_summary_count_split_orders_once(spark):
+    from pyspark.sql import functions as F
+
+    from basketry.operators import customers, drivers, reports
+
+    root = tempfile.mkdtemp(prefix="wh-orders-")
+    etl.load_warehouse(spark, clean_tables(spark), root)
+    late = clean_tables(spark, extra_lines=[(11, "O2", 2, 1, Decimal("300.00"), Decimal("0.00"), Decimal("300.00"))])
+    # The late line of O2 comes with another city and payment method than its first line.
+    late["orders"] = late["orders"].withColumn("city", F.lit("Ama")).withColumn("payment_method", F.lit("Wallet"))
+    wh = etl.load_warehouse(spark, late, root)
+    assert sorted((r.order_id, r.city, r.whole, r.lines) for r in wh.order_summary.collect()) == [
+        ("O1", "Ama", True, 2), ("O2", "Ama", False, 1), ("O2", "Bex", False, 1), ("O4", "Ama", True, 1),
+    ]
+    distinct = lambda *keys: {tuple(r) for r in wh.fact.groupBy(*keys).agg(F.count_distinct("order_id")).collect()}
+    assert {(r.payment_method, r.total_orders) for r in reports.payment_share(wh.fact, wh.order_summary).collect()} == distinct("payment_method")
+    assert {(r.city, r.state, r.total_orders) for r in reports.location_analysis(wh.fact, wh.order_summary).collect()} == distinct("city", "state")
+    assert {(r.order_date, r.total_orders) for r in reports.core_metrics_daily(wh.fact, orders=wh.order_summary).collect()} == distinct("order_date")
+    assert reports.kpi_summary(wh.fact, wh.order_summary).first().total_orders == 3
+    for report in (reports.payment_analysis, reports.kpi_summary, reports.aov_by_purchase_type, customers.customer_rollup):
+        assert sorted(map(tuple, report(wh.fact, wh.order_summary).collect())) == sorted(map(tuple, report(wh.fact).collect()))
+    monthly = lambda **stored: sorted(map(tuple, drivers.monthly_driver_metrics(wh.fact, "city", **stored).collect()))
+    assert monthly(orders=wh.order_summary) == monthly()
+
+
+def test_rows_with_unknown_or_missing_keys_are_dropped(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
+    known = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long")
+    assert sorted(r.v for r in warehouse.with_known(rows, "k", known).collect()) == ["a", "b"]
+    assert warehouse.with_known(rows, "k", known.where("false")).count() == 0
