@@ -53,8 +53,8 @@ def load_days(spark: SparkSession, extracts: str, category_map: DataFrame, root:
     load = store.new_load(newest)
 
     def unseen(table: str, name: str, keys: list[str], *then: str) -> DataFrame:
-        """The first row of each key that no earlier day had."""
-        return warehouse.new_keys(first_loaded(raw[name].dropna(subset=keys), keys, *then), store.every(table), keys)
+        """The first row of each key that no earlier day had; rows of known keys are dropped before the others are compared."""
+        return first_loaded(warehouse.new_keys(raw[name].dropna(subset=keys), store.every(table), keys), keys, *then)
 
     def add_lines() -> DataFrame:
         fresh = materialize(unseen("line_keys", "raw_order_items", ["order_id", "product_id"], "order_item_id"), "new-lines")

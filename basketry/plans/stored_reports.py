@@ -18,6 +18,7 @@ from basketry.functions.columns import round_money
 from basketry.operators import reports
 from basketry.operators.warehouse import new_keys
 from basketry.plans.etl import run_concurrently
+from basketry.session import materialize
 from basketry.sources.extracts import DAY
 from basketry.sources.versions import VersionedTables
 
@@ -50,24 +51,32 @@ def refresh(store: VersionedTables, load: str) -> None:
     every = store.every("fact_orders", load)
     touched = rows if every is None else every.where(F.col(MONTH).isin(months))
 
+    # Each order of the load once, and the few of them that had rows before: the reports below share both.
+    header = [MONTH, "payment_method", "city", "state"]
+    per_order = materialize(reports.order_rollup(rows, *header), "load-orders")
+    if known is not None:
+        loaded = per_order.select(MONTH, "order_id").distinct()
+        known = materialize(known.select("order_id", *header).join(loaded, [MONTH, "order_id"], "left_semi").distinct(), "extended-orders")
+
     def counted(keys: list[str], table: str) -> DataFrame:
         """Customers of new rows that had not bought with these ``keys`` before, kept for the next load."""
-        fresh = new_keys(rows.select(*keys, "customer_id").distinct(), store.every(table), [*keys, "customer_id"])
+        fresh = new_keys(per_order.select(*keys, "customer_id").distinct(), store.every(table), [*keys, "customer_id"])
         store.add(table, load, fresh)
         return _count(store.spark.read.parquet(store.path(table, load)), keys, "unique_customers")
 
     def orders(keys: list[str]) -> DataFrame:
         columns = [MONTH, "order_id", *keys]
-        return _count(new_keys(rows.select(*columns).distinct(), known, columns), keys, "total_orders")
+        fresh = per_order if known is None else per_order.join(known, columns, "left_anti")
+        return fresh.groupBy(*keys).agg(reports.distinct_orders().alias("total_orders"))
 
     def payments() -> None:
         keys = ["payment_method"]
-        sums = rows.groupBy(*keys).agg(F.sum("total_amount").alias("revenue"), F.count("total_amount").alias("valued"))
+        sums = per_order.groupBy(*keys).agg(F.sum("value").alias("revenue"), F.sum("valued").alias("valued"))
         store.add("payment_analysis", load, _added_up(keys, ["revenue"], ["valued", "total_orders", "unique_customers"], sums, orders(keys), counted(keys, "payment_buyers"), store.latest("payment_analysis")))
 
     def places() -> None:
         keys = ["city", "state"]
-        sums = rows.groupBy(*keys).agg(F.sum("net_amount").alias("total_revenue"))
+        sums = per_order.groupBy(*keys).agg(F.sum("net").alias("total_revenue"))
         store.add("location_analysis", load, _added_up(keys, ["total_revenue"], ["total_orders", "unique_customers"], sums, orders(keys), counted(keys, "place_buyers"), store.latest("location_analysis")))
 
     def products() -> None:
@@ -88,7 +97,8 @@ def refresh(store: VersionedTables, load: str) -> None:
 def _ledger(rows: DataFrame, known: DataFrame | None, earlier: DataFrame | None) -> DataFrame:
     """One row per (load day, order month) that got rows: the new ones, and the month's totals up to that day."""
     first = rows.groupBy(MONTH, "order_id").agg(F.min(DAY).alias(DAY))
-    fresh = _count(new_keys(first, known, [MONTH, "order_id"]), [MONTH, DAY], "new_orders")
+    new = first if known is None else first.join(known, [MONTH, "order_id"], "left_anti")
+    fresh = _count(new, [MONTH, DAY], "new_orders")
     per_day = rows.groupBy(MONTH, DAY).agg(F.count(F.lit(1)).alias("new_rows"), F.sum("net_amount").alias("new_revenue")).join(fresh, [MONTH, DAY], "left")
     before = per_day.select(MONTH).distinct().withColumns({"rows": F.lit(0), "orders": F.lit(0), "revenue": F.lit(0)})
     if earlier is not None:

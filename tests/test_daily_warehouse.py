@@ -115,3 +115,20 @@ def test_landed_rows_are_stored_once(spark, extracts, monkeypatch):
     root = new_folder(spark, "landed-once")
     daily.load_days(spark, extracts, categories, root)
     assert len(stored) == 1 and daily.loaded_fact(spark, root).count() == 6
+
+
+def test_rows_of_loaded_orders_are_dropped_before_first_rows_are_chosen(spark, extracts, monkeypatch):
+    categories = spark.createDataFrame([("Kettle", "Cookware")], "sub_category string, category string")
+    compared, first_loaded = [], daily.first_loaded
+
+    def watched(frame, keys, *then):
+        if keys == ["order_id"]:
+            compared.append(sorted(r.order_id for r in frame.collect()))
+        return first_loaded(frame, keys, *then)
+
+    monkeypatch.setattr(daily, "first_loaded", watched)
+    root = new_folder(spark, "known-orders")
+    for day in (1, 2):
+        daily.load_days(spark, extracts, categories, root, dt.date(2024, 3, day))
+    # O1 came on the first day and again, with another status, on the second.
+    assert compared == [["O1"], ["O2", "O3", "O6"]]
